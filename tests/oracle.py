@@ -21,7 +21,7 @@ def duck(folder: str) -> duckdb.DuckDBPyConnection:
     return con
 
 
-def norm(v):
+def norm(v, maps: bool = True):
     if v is None:
         return None
     if isinstance(v, bool):
@@ -40,12 +40,14 @@ def norm(v):
         return v.isoformat()
     if isinstance(v, dt.date):
         return v.isoformat()
-    if isinstance(v, dict):
-        return tuple(sorted((norm(k), norm(x)) for k, x in v.items()))
     if hasattr(v, "asDict"):
-        return tuple(norm(x) for x in v)
+        return tuple(norm(x, maps) for x in v)
+    if isinstance(v, dict):
+        if maps:
+            return tuple(sorted((norm(k, maps), norm(x, maps)) for k, x in v.items()))
+        return tuple(norm(x, maps) for x in v.values())
     if isinstance(v, (list, tuple)):
-        return tuple(norm(x) for x in v)
+        return tuple(norm(x, maps) for x in v)
     return v
 
 
@@ -53,10 +55,11 @@ def spark_rows(df) -> list[tuple]:
     return [tuple(norm(x) for x in r) for r in df.collect()]
 
 
-def duck_rows(folder: str, sql: str) -> list[tuple]:
+def duck_rows(folder: str, sql: str, maps: bool = False) -> list[tuple]:
+    """DuckDB rows; its dicts are structs unless ``maps`` (Spark maps are dicts, structs Rows)."""
     con = duck(folder)
     try:
-        return [tuple(norm(x) for x in r) for r in con.execute(sql).fetchall()]
+        return [tuple(norm(x, maps) for x in r) for r in con.execute(sql).fetchall()]
     finally:
         con.close()
 
@@ -72,8 +75,8 @@ def assert_same(got: list[tuple], want: list[tuple], limit: int = 8) -> None:
     )
 
 
-def check(df, folder: str, sql: str) -> int:
+def check(df, folder: str, sql: str, maps: bool = False) -> int:
     got = spark_rows(df)
-    want = duck_rows(folder, sql)
+    want = duck_rows(folder, sql, maps)
     assert_same(got, want)
     return len(got)

@@ -1,22 +1,25 @@
-"""Running values in arrival order that survive hot keys (the prefix scan).
-
-A running aggregate written as ``agg.over(Window.partitionBy(key).orderBy(seq))``
-puts every row of a key into one task, and a global one (no key) puts the whole
-table into one task.  Both fail when one account holds a large share of rows.
-
-:func:`prefix_scan` splits the order column into ``buckets`` ranges instead:
-
-1. per (key, bucket) it aggregates the bucket's total (map-side partial
-   aggregation; a hot key becomes at most ``buckets`` small rows);
-2. over that small table it accumulates the totals of all *earlier* buckets of
-   the same key;
-3. it attaches that carry to each row and finishes with a window partitioned by
-   (key, bucket), so no task sees more than one bucket of one key.
-
-Only associative, commutative combines are allowed (sum, count, min, max; max
-and min also on structs, which gives arg-max / arg-min with tie rules).  The
-number of buckets is a parameter, so the carry table has a proven size bound
-per key: with no key it is at most ``buckets`` rows and is broadcast.
+"""Ordered computations per key that survive hot keys and global order.
+
+Written naively, a running value or a previous-row lookup is a window
+``partitionBy(key).orderBy(...)``: every row of a key lands in one task, and
+with no key the whole table lands in one task.  Both fail when one account
+holds a large share of the rows.
+
+Here the order is cut into *buckets*: ranges of the leading order column, with
+cut points taken from an approximate quantile sketch, so buckets hold about the
+same number of rows whatever the distribution (outlier device clocks included).
+Every computation then runs per (key, bucket), and a small per-bucket summary
+carries what crosses bucket edges:
+
+* :func:`prefix_scan` carries the aggregate of all earlier buckets of the key
+  (sum, count, min, max; min and max also on structs, giving arg-min/arg-max
+  with tie rules);
+* :func:`neighbours` carries the last and first few rows of adjacent buckets, so
+  each row can see the ``before`` rows preceding it and the ``after`` rows
+  following it in the key's order.
+
+The big input is shuffled once, by (key, bucket); the summaries have at most
+``buckets`` rows per key, which bounds anything broadcast.
 """
 
 from __future__ import annotations
@@ -26,8 +29,52 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-DEFAULT_BUCKETS = 256
-_BUCKET = "_scan_bucket"
+_B = "_scan_bucket"
+
+
+def default_buckets(df: DataFrame) -> int:
+    """Four buckets per shuffle partition, between 16 and 4,096."""
+    parts = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
+    return max(16, min(4096, 4 * parts))
+
+
+@dataclass(frozen=True)
+class Ordering:
+    """Rows per ``keys`` in ``order``; ``bucket`` is monotone in ``order[0]``."""
+
+    keys: tuple[str, ...]
+    order: tuple[str, ...]
+    bucket: Column
+
+
+def cut_points(df: DataFrame, column: str, buckets: int) -> list[int]:
+    """About ``buckets`` quantile cut points of an integral column (one small job)."""
+    probs = [i / buckets for i in range(1, buckets)]
+    points = df.approxQuantile(column, probs, 1.0 / (4 * buckets))
+    return sorted({int(p) for p in points})
+
+
+def ordering(df: DataFrame, keys: list[str] | tuple[str, ...], order: list[str] | tuple[str, ...],
+             buckets: int | None = None) -> Ordering:
+    """An :class:`Ordering` whose buckets split ``order[0]`` at quantiles of ``df``."""
+    buckets = buckets or default_buckets(df)
+    points = cut_points(df.select(order[0]), order[0], buckets)
+    return Ordering(tuple(keys), tuple(order), bucket_of(F.col(order[0]), points))
+
+
+def bucket_of(value: Column, points: list[int]) -> Column:
+    """Number of cut points ``<= value``, as a balanced tree of comparisons.
+
+    Plain column expressions (no lambda) keep the bucket column safe to use on
+    both sides of a self-join.
+    """
+    def tree(lo: int, hi: int) -> Column:
+        if lo == hi:
+            return F.lit(lo)
+        mid = (lo + hi + 1) // 2
+        return F.when(value < F.lit(points[mid - 1]), tree(lo, mid - 1)).otherwise(tree(mid, hi))
+
+    return tree(0, len(points)).cast("int")
 
 
 @dataclass(frozen=True)
@@ -37,14 +84,13 @@ class Running:
     kind: str
     expr: Column
 
-    def over(self, col: Column | str) -> Column:
-        c = F.col(col) if isinstance(col, str) else col
-        return {"sum": F.sum, "count": F.sum, "min": F.min, "max": F.max}[self.kind](c)
-
-    def initial(self, expr: Column) -> Column:
+    def local(self) -> Column:
         if self.kind == "count":
-            return F.count(expr)
-        return {"sum": F.sum, "min": F.min, "max": F.max}[self.kind](expr)
+            return F.count(self.expr)
+        return {"sum": F.sum, "min": F.min, "max": F.max}[self.kind](self.expr)
+
+    def merge(self, col: str) -> Column:
+        return {"sum": F.sum, "count": F.sum, "min": F.min, "max": F.max}[self.kind](F.col(col))
 
     def combine(self, carry: Column, local: Column) -> Column:
         if self.kind in ("sum", "count"):
@@ -54,65 +100,86 @@ class Running:
         return F.least(carry, local)
 
 
-def running_sum(expr: Column | str) -> Running:
+def running_sum(expr) -> Running:
     return Running("sum", F.col(expr) if isinstance(expr, str) else expr)
 
 
-def running_count(expr: Column | str = F.lit(1)) -> Running:
-    return Running("count", F.col(expr) if isinstance(expr, str) else expr)
+def running_count(expr=None) -> Running:
+    return Running("count", F.lit(1) if expr is None else (F.col(expr) if isinstance(expr, str) else expr))
 
 
-def running_max(expr: Column | str) -> Running:
+def running_max(expr) -> Running:
     return Running("max", F.col(expr) if isinstance(expr, str) else expr)
 
 
-def running_min(expr: Column | str) -> Running:
+def running_min(expr) -> Running:
     return Running("min", F.col(expr) if isinstance(expr, str) else expr)
 
 
-def default_buckets(df: DataFrame) -> int:
-    """Four buckets per shuffle partition, between 16 and 65,536."""
-    parts = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
-    return max(16, min(65536, 4 * parts))
-
+def prefix_scan(df: DataFrame, order: Ordering, values: dict[str, Running], inclusive: bool = True) -> DataFrame:
+    """Add one column per ``values`` entry: its running value per key in order.
 
-def order_bounds(df: DataFrame, order: str) -> tuple[int, int]:
-    """Least and greatest value of an integral order column (one tiny job)."""
-    row = df.select(F.min(order).alias("lo"), F.max(order).alias("hi")).first()
-    lo, hi = row["lo"], row["hi"]
-    return (0, 0) if lo is None else (int(lo), int(hi))
+    ``order.order`` must make rows of a key unique.  ``inclusive=False`` gives
+    the value over strictly earlier rows (null, or 0 for counts, at a key's
+    first row).
+    """
+    keys = list(order.keys)
+    part = [*keys, _B]
+    staged = df.withColumn(_B, order.bucket)
+    totals = staged.groupBy(*part).agg(*[v.local().alias(n) for n, v in values.items()])
+    earlier = Window.partitionBy(*keys).orderBy(_B).rowsBetween(Window.unboundedPreceding, -1)
+    carry = totals.select(*part, *[v.merge(n).over(earlier).alias(f"_carry_{n}") for n, v in values.items()])
+    if not keys:
+        carry = F.broadcast(carry)
+    upto = 0 if inclusive else -1
+    within = Window.partitionBy(*part).orderBy(*order.order).rowsBetween(Window.unboundedPreceding, upto)
+    out = staged.join(carry, part, "left")
+    for n, v in values.items():
+        out = out.withColumn(n, v.combine(F.col(f"_carry_{n}"), v.local().over(within)))
+    return out.drop(_B, *[f"_carry_{n}" for n in values])
 
 
-def with_bucket(df: DataFrame, order: str, buckets: int, bounds: tuple[int, int] | None = None) -> DataFrame:
-    """Add ``_scan_bucket``: equal-width ranges of the integral ``order`` column."""
-    lo, hi = bounds if bounds is not None else order_bounds(df, order)
-    width = max(1, -(-(hi - lo + 1) // buckets))
-    return df.withColumn(_BUCKET, F.floor((F.col(order) - F.lit(lo)) / F.lit(width)).cast("long"))
+def _last(arr: Column, k: int) -> Column:
+    return F.slice(arr, F.greatest(F.size(arr) - F.lit(k) + 1, F.lit(1)), k)
 
 
-def prefix_scan(df: DataFrame, order: str, keys: list[str], values: dict[str, Running],
-                inclusive: bool = True, buckets: int | None = None,
-                bounds: tuple[int, int] | None = None) -> DataFrame:
-    """Add one column per ``values`` entry: its running value per ``keys`` in ``order``.
+def neighbours(df: DataFrame, order: Ordering, fields: list[str], before: int = 0, after: int = 0,
+               prev_col: str = "_prev", next_col: str = "_next") -> DataFrame:
+    """Attach the ``before`` preceding and ``after`` following rows of each row.
 
-    ``order`` must be an integral column that is unique within a key (such as
-    ``seq``).  ``inclusive=False`` gives the value over strictly earlier rows,
-    null for a key's first row.
+    ``prev_col`` is an array of structs (order columns, then ``fields``), oldest
+    first, of up to ``before`` rows; ``next_col`` likewise, nearest first, of up
+    to ``after`` rows.  Neighbours never cross keys.
     """
-    buckets = buckets or default_buckets(df)
-    staged = with_bucket(df, order, buckets, bounds)
-    part = [*keys, _BUCKET]
-
-    totals = staged.groupBy(*part).agg(*[v.initial(v.expr).alias(name) for name, v in values.items()])
-    before = Window.partitionBy(*keys).orderBy(_BUCKET).rowsBetween(Window.unboundedPreceding, -1)
-    carry = totals.select(*part, *[v.over(name).over(before).alias(f"_carry_{name}") for name, v in values.items()])
-    if not keys:
-        carry = F.broadcast(carry)
-
-    upto = -0 if inclusive else -1
-    within = Window.partitionBy(*part).orderBy(order).rowsBetween(Window.unboundedPreceding, upto)
-    joined = staged.join(carry, part, "left")
-    for name, v in values.items():
-        local = v.initial(v.expr).over(within)
-        joined = joined.withColumn(name, v.combine(F.col(f"_carry_{name}"), local))
-    return joined.drop(_BUCKET, *[f"_carry_{n}" for n in values])
+    keys = list(order.keys)
+    part = [*keys, _B]
+    rec = F.struct(*[F.col(c) for c in order.order], *[F.col(c) for c in fields if c not in order.order])
+    staged = df.withColumn(_B, order.bucket).withColumn("_rec", rec)
+    w = Window.partitionBy(*part).orderBy(*order.order)
+    staged = staged.withColumn("_pos", F.row_number().over(w)).withColumn(
+        "_cnt", F.count(F.lit(1)).over(w.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)))
+    if before:
+        staged = staged.withColumn("_lp", F.collect_list("_rec").over(w.rowsBetween(-before, -1)))
+    if after:
+        staged = staged.withColumn("_ln", F.collect_list("_rec").over(w.rowsBetween(1, after)))
+
+    edge = staged.groupBy(*part).agg(
+        F.sort_array(F.collect_list(F.when(F.col("_pos") > F.col("_cnt") - before, F.col("_rec")))).alias("_tail"),
+        F.sort_array(F.collect_list(F.when(F.col("_pos") <= after, F.col("_rec")))).alias("_head"),
+    )
+    wb = Window.partitionBy(*keys).orderBy(_B)
+    carry_cols = [*part]
+    if before:
+        edge = edge.withColumn("_cp", _last(F.flatten(F.collect_list("_tail").over(wb.rowsBetween(-before, -1))),
+                                            before))
+        carry_cols.append("_cp")
+    if after:
+        edge = edge.withColumn("_cn", F.slice(F.flatten(F.collect_list("_head").over(wb.rowsBetween(1, after))),
+                                              1, after))
+        carry_cols.append("_cn")
+    out = staged.join(edge.select(*carry_cols), part, "left")
+    if before:
+        out = out.withColumn(prev_col, _last(F.concat("_cp", "_lp"), before))
+    if after:
+        out = out.withColumn(next_col, F.slice(F.concat("_ln", "_cn"), 1, after))
+    return out.drop(_B, "_rec", "_pos", "_cnt", "_lp", "_ln", "_cp", "_cn")
