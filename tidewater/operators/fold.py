@@ -53,12 +53,12 @@ def _fold_partition(factory: Callable[[], KeyedStep], keys: list[str], columns:
                     current = key
                 out.extend(machine.step(row))
             if len(out) >= 10000:
-                yield pd.DataFrame.from_records(out, columns=columns)
+                yield pd.DataFrame(out, columns=columns, dtype=object)
                 out = []
         if machine is not None:
             out.extend(machine.finish())
         if out:
-            yield pd.DataFrame.from_records(out, columns=columns)
+            yield pd.DataFrame(out, columns=columns, dtype=object)
 
     return run
 
