@@ -29,7 +29,7 @@ def norm(v, maps: bool = True):
     if isinstance(v, float):
         if math.isnan(v):
             return "nan"
-        return round(v, 6)
+        return float(f"{v:.9g}")
     if isinstance(v, decimal.Decimal):
         return round(float(v), 6) if v != v.to_integral_value() else int(v)
     if isinstance(v, int):

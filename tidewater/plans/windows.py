@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidewater.operators.scan import neighbours, ordering
 from tidewater.operators.windows import count_windows, event_time, hop, row_numbers, sessions, tumble
 from tidewater.sources.tables import actions, actions_of, read_table
 
@@ -178,3 +179,22 @@ n AS (SELECT *, (row_number() OVER (PARTITION BY user_id, window_start ORDER BY
 SELECT user_id, window_start, pane_no, list(seq ORDER BY seq) AS seqs
 FROM n WHERE action <> 'heartbeat' GROUP BY user_id, window_start, pane_no
 """
+
+
+def over_rows_window(spark: SparkSession, folder: str, preceding: int = 2) -> DataFrame:
+    """Per heartbeat, count and sum of readings over it and the user's
+    ``preceding`` previous heartbeats in event-time order."""
+    df = actions_of(spark, folder, "heartbeat").select("seq", "user_id", "ts_ms", "apm")
+    out = neighbours(df, ordering(df, ["user_id"], ["ts_ms", "seq"]), ["apm"], before=preceding)
+    values = F.filter(F.concat(F.transform("_prev", lambda r: r["apm"]), F.array(F.col("apm"))),
+                      lambda v: v.isNotNull())
+    total = F.aggregate(values, F.lit(0).cast("long"), lambda acc, v: acc + v.cast("long"))
+    return out.select("seq", "user_id", "ts_ms", (F.size("_prev") + 1).cast("long").alias("cnt"),
+                      F.when(F.size(values) > 0, total).alias("sum_apm"))
+
+
+OVER_ROWS_WINDOW_SQL = f"""
+SELECT seq, user_id, ts_ms, count(*) OVER w AS cnt, sum(apm) OVER w::BIGINT AS sum_apm
+FROM {ONCE} WHERE action = 'heartbeat'
+WINDOW w AS (PARTITION BY user_id ORDER BY ts_ms, seq ROWS BETWEEN 2 PRECEDING AND CURRENT ROW)
+"""
