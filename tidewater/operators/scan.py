@@ -47,18 +47,34 @@ class Ordering:
     bucket: Column
 
 
+_POINTS: dict[tuple[str, int, int], list[int]] = {}
+_POINTS_MAX = 256
+
+
 def cut_points(df: DataFrame, column: str, buckets: int) -> list[int]:
-    """About ``buckets`` quantile cut points of an integral column (one small job)."""
+    """About ``buckets`` quantile cut points of an integral column (one small job).
+
+    Cut points only decide how rows spread over tasks, never what a query
+    returns, so they are remembered per analysed plan within the session and
+    a repeated query skips the sampling job.
+    """
+    sel = df.select(column)
+    key = (column, sel._jdf.queryExecution().analyzed().semanticHash(), buckets)
+    if key in _POINTS:
+        return _POINTS[key]
     probs = [i / buckets for i in range(1, buckets)]
-    points = df.approxQuantile(column, probs, 1.0 / (4 * buckets))
-    return sorted({int(p) for p in points})
+    points = sorted({int(p) for p in sel.approxQuantile(column, probs, 1.0 / (4 * buckets))})
+    if len(_POINTS) >= _POINTS_MAX:
+        _POINTS.pop(next(iter(_POINTS)))
+    _POINTS[key] = points
+    return points
 
 
 def ordering(df: DataFrame, keys: list[str] | tuple[str, ...], order: list[str] | tuple[str, ...],
              buckets: int | None = None) -> Ordering:
     """An :class:`Ordering` whose buckets split ``order[0]`` at quantiles of ``df``."""
     buckets = buckets or default_buckets(df)
-    points = cut_points(df.select(order[0]), order[0], buckets)
+    points = cut_points(df, order[0], buckets)
     return Ordering(tuple(keys), tuple(order), bucket_of(F.col(order[0]), points))
 
 
