@@ -23,6 +23,7 @@ from tidewater.sinks.catalog import (
     marker_exists,
     unique_name,
     write_marker,
+    write_markers,
     write_partitioned,
 )
 from tidewater.sources.messages import is_json_object
@@ -82,8 +83,7 @@ def load_order_log(spark: SparkSession, records: DataFrame, path: str, table: st
     written = spark.read.schema(rows.schema).parquet(f"{path}/data")
     ready = ready_partitions(written)
     add_partitions(spark, table, ready)
-    for p in ready:
-        write_marker(spark, f"{path}/data/dt={p['dt']}/hr={p['hr']}")
+    write_markers(spark, [f"{path}/data/dt={p['dt']}/hr={p['hr']}" for p in ready])
     return table, ready
 
 
@@ -214,15 +214,30 @@ def read_committed(spark: SparkSession, target: str, ids: list[int]) -> DataFram
     return spark.read.option("basePath", f"{target}/data").parquet(*paths)
 
 
+def publish_batches(spark: SparkSession, rows: DataFrame, target: str, batch_col: str) -> list[int]:
+    """Publish every batch of ``rows`` (by ``batch_col``) not yet committed.
+
+    All uncommitted batches are staged in one job into their own folders by
+    dynamic partition overwrite, then committed one marker each; a batch that
+    fails before its marker stays invisible and is rewritten by the next run.
+    Returns the ids of all batches in ``rows``.
+    """
+    ids = sorted(r[0] for r in rows.select(batch_col).distinct().collect())
+    pending = [i for i in ids if not marker_exists(spark, f"{target}/_commits/{i}", "_COMMITTED")]
+    if pending:
+        staged = rows.where(F.col(batch_col).isin(pending)).withColumnRenamed(batch_col, "batch_id")
+        write_partitioned(staged, f"{target}/data", ["batch_id"])
+        write_markers(spark, [f"{target}/_commits/{i}" for i in pending], "_COMMITTED")
+    return ids
+
+
 def exactly_once_batches(spark: SparkSession, folder: str) -> DataFrame:
     """Payments published in arrival-day batches, each exactly once."""
     pays = actions_of(spark, folder, "pay").select(
         "event_id", "seq", "user_id", "item_id", "amount", "ts_ms",
         F.datediff(F.to_date("arrival_ts"), F.lit("1970-01-01").cast("date")).alias("_batch"))
     target = shared_dir(spark, "exactly_once")
-    ids = sorted(r._batch for r in pays.select("_batch").distinct().collect())
-    for batch_id in ids:
-        publish_batch(spark, pays.where(F.col("_batch") == batch_id).drop("_batch"), target, batch_id)
+    ids = publish_batches(spark, pays, target, "_batch")
     if not ids:
         return pays.drop("_batch")
     return read_committed(spark, target, ids).drop("batch_id")

@@ -26,8 +26,13 @@ def ensure_database(spark: SparkSession, name: str = DATABASE) -> None:
 
 def write_partitioned(df: DataFrame, path: str, partition_cols: list[str], max_records: int | None = None) -> None:
     """Write ``df`` under ``path`` partitioned by ``partition_cols``, replacing only
-    the partitions present in ``df``."""
-    w = df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    the partitions present in ``df``.
+
+    The rebalance hint lets adaptive execution size the write tasks by the
+    partition columns: small partitions are coalesced into few files and a
+    large one is split over several tasks instead of one.
+    """
+    w = df.hint("rebalance", *partition_cols).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
     if max_records:
         w = w.option("maxRecordsPerFile", max_records)
     w.partitionBy(*partition_cols).parquet(path)
@@ -62,10 +67,18 @@ def drop_partitions(spark: SparkSession, table: str, specs: list[dict[str, str]]
 
 def write_marker(spark: SparkSession, folder: str, name: str = "_SUCCESS") -> None:
     """Create an empty marker file in ``folder`` through the cluster file system."""
+    write_markers(spark, [folder], name)
+
+
+def write_markers(spark: SparkSession, folders: list[str], name: str = "_SUCCESS") -> None:
+    """Create an empty marker file in each folder (one file-system handle for all)."""
+    if not folders:
+        return
     jvm = spark.sparkContext._jvm
     conf = spark.sparkContext._jsc.hadoopConfiguration()
-    path = jvm.org.apache.hadoop.fs.Path(f"{folder.rstrip('/')}/{name}")
-    path.getFileSystem(conf).create(path, True).close()
+    fs = jvm.org.apache.hadoop.fs.Path(folders[0]).getFileSystem(conf)
+    for folder in folders:
+        fs.createNewFile(jvm.org.apache.hadoop.fs.Path(f"{folder.rstrip('/')}/{name}"))
 
 
 def marker_exists(spark: SparkSession, folder: str, name: str = "_SUCCESS") -> bool:
