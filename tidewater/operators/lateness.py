@@ -44,3 +44,21 @@ def first_reaching(df: DataFrame, queries: DataFrame, value: str, query: str, po
     both = markers.unionByName(asks).withColumn("_tie", F.coalesce("_p", "_qid"))
     scanned = prefix_scan(both, ordering(both, [], ["_nv", "_k", "_tie"]), {name: running_min("_p")})
     return scanned.where(F.col("_k") == 1).select("_qid", name)
+
+
+def classify_lateness(rows: DataFrame, size_ms: int, delay_ms: int, lateness_ms: int,
+                      ts_ms: str = "ts_ms", seen: str = "max_seen") -> DataFrame:
+    """Tag each row against its tumbling window as the stream would have seen it.
+
+    ``seen`` is the greatest event time before the row arrived.  A row is
+    dropped once ``seen`` reaches window end + ``delay_ms`` + ``lateness_ms``;
+    otherwise it is accepted, as a revision when ``seen`` had already reached
+    window end + ``delay_ms`` (the window had fired).  Adds ``window_start_ms``,
+    ``dropped`` and ``revision``.
+    """
+    start = F.col(ts_ms) - F.pmod(F.col(ts_ms), F.lit(size_ms))
+    end = start + size_ms
+    s = F.col(seen)
+    return rows.withColumn("window_start_ms", start) \
+        .withColumn("dropped", F.coalesce(s >= end + delay_ms + lateness_ms, F.lit(False))) \
+        .withColumn("revision", F.coalesce(s >= end + delay_ms, F.lit(False)))

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tidewater.operators.fold import KeyedStep, keyed_fold
-from tidewater.operators.lateness import first_reaching, max_seen, valid_clock
+from tidewater.operators.lateness import classify_lateness, first_reaching, max_seen, valid_clock
 from tidewater.operators.scan import ordering, prefix_scan, running_min, running_sum
 from tidewater.sources.tables import actions, actions_of
 
@@ -53,22 +53,18 @@ def window_with_lateness_parts(spark: SparkSession, folder: str, size_ms: int =
     """``(accepted, dropped)`` recharge rows classified against their window."""
     keep = (F.col("action") == "recharge") & F.col("amount").isNotNull()
     rows = _with_seen(spark, folder, keep, ["seq", "user_id", "action", "amount", "ts_ms"])
-    start = F.col("ts_ms") - F.pmod(F.col("ts_ms"), F.lit(size_ms))
-    staged = rows.withColumn("_start", start).withColumn("_end", F.col("_start") + size_ms)
-    seen = F.col("max_seen")
-    dropped = F.coalesce(seen >= F.col("_end") + delay_ms + lateness_ms, F.lit(False))
-    revision = F.coalesce(seen >= F.col("_end") + delay_ms, F.lit(False))
-    staged = staged.withColumn("_dropped", dropped).withColumn("_revision", revision)
-    return staged.where(~F.col("_dropped")), staged.where("_dropped").select("seq", "user_id", "amount", "ts_ms")
+    staged = classify_lateness(rows, size_ms, delay_ms, lateness_ms)
+    return staged.where(~F.col("dropped")), staged.where("dropped").select("seq", "user_id", "amount", "ts_ms")
 
 
 def window_with_lateness(spark: SparkSession, folder: str) -> DataFrame:
     """Per user and 10 s window: accepted recharge total, accepted rows, and revisions."""
     accepted, _ = window_with_lateness_parts(spark, folder)
-    out = accepted.groupBy("user_id", "_start").agg(
+    out = accepted.groupBy("user_id", "window_start_ms").agg(
         F.sum("amount").cast(MONEY).alias("total"), F.count(F.lit(1)).alias("accepted"),
-        F.count_if("_revision").alias("revisions"))
-    return out.select("user_id", F.timestamp_millis("_start").alias("window_start"), "total", "accepted", "revisions")
+        F.count_if("revision").alias("revisions"))
+    return out.select("user_id", F.timestamp_millis("window_start_ms").alias("window_start"), "total", "accepted",
+                      "revisions")
 
 
 WINDOW_WITH_LATENESS_SQL = f"""

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidewater.operators.activity import activity_summary, enrich, tag_events
-from tidewater.sources.messages import json_fields
+from tidewater.sources.messages import extract_fields
 from tidewater.sources.tables import log_records, newest_snapshot, read_table
 
 LOGIN_FIELDS = {"user_id": "string", "login_ms": "bigint"}
@@ -21,16 +21,14 @@ RECHARGE_FIELDS = {"user_id": "string", "kind": "int", "amount": "double", "paid
 
 def parse_logins(records: DataFrame) -> DataFrame:
     """``user_login`` records to ``(user_id, login_ms, ts)``; incomplete values skipped."""
-    msg = json_fields(F.col("value"), LOGIN_FIELDS)
-    rows = records.select(msg.alias("m")).select("m.user_id", "m.login_ms")
+    rows = extract_fields(records.select("value"), LOGIN_FIELDS).drop("value")
     rows = rows.where(F.col("user_id").isNotNull() & F.col("login_ms").isNotNull())
     return rows.withColumn("ts", F.timestamp_millis("login_ms"))
 
 
 def parse_recharges(records: DataFrame) -> DataFrame:
     """``user_recharge`` records to ``(user_id, kind, amount, paid_ms, ts)``."""
-    msg = json_fields(F.col("value"), RECHARGE_FIELDS)
-    rows = records.select(msg.alias("m")).select("m.user_id", "m.kind", "m.amount", "m.paid_ms")
+    rows = extract_fields(records.select("value"), RECHARGE_FIELDS).drop("value")
     rows = rows.where(F.col("user_id").isNotNull() & F.col("paid_ms").isNotNull())
     return rows.withColumn("ts", F.timestamp_millis("paid_ms"))
 
