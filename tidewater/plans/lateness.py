@@ -67,6 +67,22 @@ def window_with_lateness(spark: SparkSession, folder: str) -> DataFrame:
                       "revisions")
 
 
+def window_with_lateness_emissions(spark: SparkSession, folder: str) -> DataFrame:
+    """The results a stream would emit: per user and window, the on-time total
+    when the window fires, then one revised total per accepted late row."""
+    from tidewater.operators.scan import running_sum as rsum
+
+    accepted, _ = window_with_lateness_parts(spark, folder)
+    keys = ["user_id", "window_start_ms"]
+    totals = prefix_scan(accepted, ordering(accepted, keys, ["seq"]), {"total": rsum("amount")})
+    on_time = totals.where(~F.col("revision")).groupBy(*keys).agg(
+        F.max("total").alias("total"), F.max("seq").alias("seq")).withColumn("emission", F.lit("on_time"))
+    revised = totals.where("revision").select(*keys, "total", "seq", F.lit("revision").alias("emission"))
+    out = on_time.unionByName(revised)
+    return out.select("user_id", F.timestamp_millis("window_start_ms").alias("window_start"), "seq", "emission",
+                      F.col("total").cast(MONEY).alias("total"))
+
+
 WINDOW_WITH_LATENESS_SQL = f"""
 WITH v AS (SELECT *, {_SEEN} AS m FROM {VALID}),
 r AS (SELECT user_id, amount, m, ts_ms - (((ts_ms % 10000) + 10000) % 10000) AS s FROM v
@@ -175,6 +191,12 @@ FROM h a
 """
 
 
+def order_pay_outputs(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
+    """The matched, timed-out and late rows as three outputs."""
+    rows = order_pay_outcomes(spark, folder)
+    return {o: rows.where(F.col("outcome") == o) for o in ("matched", "timeout", "late")}
+
+
 def order_pay_outcomes(spark: SparkSession, folder: str, within_ms: int = 5000, delay_ms: int = 1000) -> DataFrame:
     """Each order matched with the user's first later payment, timed out, or late."""
     valid = _valid_actions(spark, folder).select("seq", "user_id", "action", "ts_ms")

@@ -59,15 +59,15 @@ def parse_order_log(records: DataFrame) -> tuple[DataFrame, DataFrame]:
 def ready_partitions(rows: DataFrame, delay_s: int = 5, commit_delay_s: int = 60) -> list[dict[str, str]]:
     """Hour partitions whose start plus ``commit_delay_s`` the watermark (greatest
     ``log_ts`` minus ``delay_s``) has passed.  Returns at most one entry per hour."""
-    wm = rows.agg(F.max("log_ts").alias("m")).first()["m"]
+    wm = rows.agg(F.unix_millis(F.max("log_ts")).alias("m")).first()["m"]
     if wm is None:
         return []
     hours = rows.select("dt", "hr").distinct().collect()
-    limit = wm - dt.timedelta(seconds=delay_s)
+    limit = wm - delay_s * 1000
     out = []
     for r in hours:
-        start = dt.datetime.strptime(f"{r.dt} {r.hr}", "%Y-%m-%d %H")
-        if start + dt.timedelta(seconds=commit_delay_s) <= limit:
+        start = dt.datetime.strptime(f"{r.dt} {r.hr}", "%Y-%m-%d %H").replace(tzinfo=dt.timezone.utc)
+        if start.timestamp() * 1000 + commit_delay_s * 1000 <= limit:
             out.append({"dt": r.dt, "hr": r.hr})
     return out
 

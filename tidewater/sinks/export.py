@@ -34,3 +34,21 @@ def write_load_files(lines: DataFrame, path: str, max_rows: int = 1_000_000) ->
     body = F.expr(f"substring(line, 1, length(line) - {len(ROW_SEP)})").alias("line")
     (lines.select(body).write.mode("overwrite").option("maxRecordsPerFile", max_rows)
      .option("lineSep", ROW_SEP).text(path))
+
+
+def write_bucketed_text(df: DataFrame, path: str, bucket: str = "bucket", value: str = "value",
+                        max_rows: int = 1_000_000) -> None:
+    """Write ``value`` as text lines in one folder per ``bucket``.
+
+    Files roll at ``max_rows`` lines; re-running replaces exactly the folders it
+    writes, so a retried run does not duplicate lines.  A null value is written
+    as an empty line.
+    """
+    (df.select(F.coalesce(F.col(value), F.lit("")).alias("value"), F.col(bucket))
+     .hint("rebalance", bucket).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .option("maxRecordsPerFile", max_rows).partitionBy(bucket).text(path))
+
+
+def write_routes(tagged: DataFrame, path: str, route: str = "route") -> None:
+    """One output table per route, written from the same input in one job."""
+    tagged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(route).parquet(path)

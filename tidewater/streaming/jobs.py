@@ -10,6 +10,8 @@ replaces its own output instead of adding to it.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -120,3 +122,59 @@ def publish_payments(spark: SparkSession, source_dir: str, target: str, checkpoi
         publish_batch(spark, batch.dropDuplicates(["seq"]), target, batch_id)
 
     return _writer(pays, checkpoint, "append", available_now).foreachBatch(write).start()
+
+
+def order_log_partitions(spark: SparkSession, source_dir: str, path: str, table: str, checkpoint: str,
+                         delay_ms: int = 5000, commit_delay_ms: int = 60_000, available_now: bool = True,
+                         max_files: int | None = None) -> StreamingQuery:
+    """Stream order-log records into ``dt``/``hr`` partitions and publish each hour
+    once the watermark (greatest ``log_ts`` so far minus ``delay_ms``) passes the
+    hour's start plus ``commit_delay_ms``.
+
+    Each micro-batch writes its rows under ``dt=/hr=/batch=`` (a replayed batch
+    replaces its own folders, so no row is written twice), quarantines bad
+    records with their offsets, and records the hours it wrote and the greatest
+    time it saw.  Publishing registers the hour's batch folders in the catalog
+    and writes a success marker in the hour folder; late rows are still
+    written, and their folders are registered at the next batch.
+    """
+    from tidewater.plans.loads import parse_order_log
+    from tidewater.sinks.catalog import (
+        add_partitions,
+        create_external_table,
+        ensure_database,
+        write_markers,
+        write_partitioned,
+    )
+    from tidewater.streaming.warehouse import LOG_RECORD_SCHEMA
+
+    reader = spark.readStream.schema(LOG_RECORD_SCHEMA)
+    if max_files:
+        reader = reader.option("maxFilesPerTrigger", max_files)
+    records = reader.parquet(source_dir).where(F.col("topic") == "order_log")
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        rows, bad = parse_order_log(batch)
+        rows = rows.withColumn("batch", F.lit(batch_id).cast("long")).persist()
+        try:
+            write_partitioned(rows, f"{path}/data", ["dt", "hr", "batch"])
+            bad.write.mode("overwrite").parquet(f"{path}/quarantine/batch={batch_id}")
+            rows.groupBy("dt", "hr", "batch").agg(F.max("log_ts").alias("max_ts")) \
+                .write.mode("overwrite").parquet(f"{path}/_written/batch_id={batch_id}")
+            ensure_database(spark)
+            create_external_table(spark, table, rows, f"{path}/data", ["dt", "hr", "batch"])
+        finally:
+            rows.unpersist()
+        written = spark.read.parquet(f"{path}/_written")
+        seen = written.agg(F.unix_millis(F.max("max_ts"))).first()[0]
+        if seen is None:
+            return
+        hours = written.select("dt", "hr", "batch").distinct().collect()
+        limit = seen - delay_ms
+        ready = [r for r in hours
+                 if dt.datetime.strptime(f"{r.dt} {r.hr}", "%Y-%m-%d %H").replace(tzinfo=dt.timezone.utc)
+                 .timestamp() * 1000 + commit_delay_ms <= limit]
+        add_partitions(spark, table, [{"dt": r.dt, "hr": r.hr, "batch": str(r.batch)} for r in ready])
+        write_markers(spark, sorted({f"{path}/data/dt={r.dt}/hr={r.hr}" for r in ready}))
+
+    return _writer(records, checkpoint, "append", available_now).foreachBatch(write).start()
