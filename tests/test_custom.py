@@ -63,7 +63,7 @@ def test_greedy_loops_four_and_six(spark):
     acts = ["view", "view", "cart", "order", "order", "view"]
     df = spark.createDataFrame([("u", i, 1000, a) for i, a in enumerate(acts)],
                                "user_id string, seq long, ts_ms long, action string")
-    with mock.patch.object(custom, "actions", lambda s, f: df):
+    with mock.patch.object(custom, "actions", lambda s, f, cols=None: df):
         greedy = custom.greedy_loops(spark, "unused", greedy=True).collect()
         lazy = custom.greedy_loops(spark, "unused", greedy=False).collect()
     assert len(greedy) == 4 and len(lazy) == 6

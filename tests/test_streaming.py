@@ -101,3 +101,30 @@ def test_rules_and_exactly_once_streams(spark, sf, tmp_path):
     got_rows = spark_rows(pub)
     assert len(got_rows) == len(set(r[1] for r in got_rows))
     assert set(got_rows) == set(spark_rows(want))
+
+
+def test_stream_fold_matches_batch_closes(spark, sf, tmp_path):
+    from tidewater.plans.stateful import CountOrTimeout, count_or_timeout
+    from tidewater.streaming.state import stream_fold
+
+    acts = read_table(spark, sf, "actions")
+    parts = _files(acts, "seq", 3, str(tmp_path / "staged"))
+    src = str(tmp_path / "src")
+    for p in parts:
+        _move_in(spark, p, src)
+    stream = jobs.read_actions(spark, src, max_files=1).withWatermark("arrival_ts", "2 days") \
+        .dropDuplicatesWithinWatermark(["seq"]) \
+        .select("user_id", "seq", F.unix_micros("arrival_ts").alias("at_us"))
+    out = stream_fold(stream, ["user_id"], ["seq"], CountOrTimeout,
+                      "user_id string, first_seq bigint, rows int, seqs array<bigint>, closed_by string")
+    (out.writeStream.format("parquet").option("path", str(tmp_path / "out"))
+     .option("checkpointLocation", str(tmp_path / "ck")).trigger(availableNow=True).start().awaitTermination())
+    got = spark_rows(spark.read.parquet(str(tmp_path / "out")))
+    batch = spark_rows(count_or_timeout(spark, sf))
+    # The stream has no end of input, so only the batch's final open batches are missing from it.
+    last = {}
+    for r in batch:
+        if r[0] not in last or r[1] > last[r[0]][1]:
+            last[r[0]] = r
+    assert set(got) <= set(batch)
+    assert set(batch) - set(got) <= {r for r in batch if r[4] == "timeout" and last[r[0]] == r}

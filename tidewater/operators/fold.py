@@ -12,8 +12,9 @@ an alert that arms and disarms).  They are written as a small class with
 * ``mapInPandas`` feeds Arrow batches; the state object lives across batch
   boundaries and is finished when the key changes.
 
-The same classes back the streaming forms, where ``transformWithStateInPandas``
-calls them per micro-batch.
+The same classes run on streams through
+:func:`tidewater.streaming.state.stream_fold`, which keeps each key's machine
+in the state store between micro-batches.
 """
 
 from __future__ import annotations

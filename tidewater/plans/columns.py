@@ -38,7 +38,7 @@ FROM profile_snapshots
 
 def time_columns(spark: SparkSession, folder: str, tz: str = "Asia/Shanghai") -> DataFrame:
     """Event-time conversions: ms and second timestamps, zoned day and hour, ms back, arrival lag."""
-    df = actions(spark, folder)
+    df = actions(spark, folder, cols=["seq", "ts_ms", "arrival_ts"])
     ts = millis_to_ts(F.col("ts_ms"))
     return df.select(
         "seq", ts.alias("event_ts"), millis_to_second_ts(F.col("ts_ms")).alias("event_ts_sec"),
@@ -58,7 +58,7 @@ FROM {ONCE}
 
 def split_stream_routes(spark: SparkSession, folder: str) -> DataFrame:
     """Money events routed by amount: le_100, gt_100 or no_amount."""
-    df = actions_of(spark, folder, "order", "pay", "recharge").select("seq", "action", "amount")
+    df = actions_of(spark, folder, "order", "pay", "recharge", cols=["seq", "action", "amount"])
     amount = F.col("amount")
     return route(df, [("no_amount", amount.isNull()), ("le_100", amount <= 100)], "gt_100")
 
@@ -81,7 +81,7 @@ DISCOUNT_RULES = [
 
 def rule_tier_discount(spark: SparkSession, folder: str) -> DataFrame:
     """Order amounts with the tiered discount and the amount after it."""
-    df = actions_of(spark, folder, "order").select("seq", "amount")
+    df = actions_of(spark, folder, "order", cols=["seq", "amount"])
     out = apply_rule_table(df, DISCOUNT_RULES, "discount", "decimal(12,2)")
     return out.select("seq", "amount", "discount",
                       (F.col("amount") - F.col("discount")).cast("decimal(13,2)").alias("final_amount"))
@@ -97,7 +97,7 @@ SELECT seq, amount, discount, CAST(amount - discount AS DECIMAL(13,2)) AS final_
 
 def dynamic_rule_labels(spark: SparkSession, folder: str, rule_name: str = "apm_level") -> DataFrame:
     """Each heartbeat labelled by the threshold rule most recently received before it arrived."""
-    beats = actions_of(spark, folder, "heartbeat").select("seq", "apm", "arrival_ts")
+    beats = actions_of(spark, folder, "heartbeat", cols=["seq", "apm", "arrival_ts"])
     rules = read_table(spark, folder, "rule_versions").where(F.col("rule_name") == rule_name)
     labelled = label_by_versioned_rule(beats, rules, F.col("apm"), F.unix_millis("arrival_ts"))
     return labelled.select("seq", "apm", "version", "label")
@@ -116,7 +116,7 @@ FROM m
 
 def iterate_until(spark: SparkSession, folder: str, limit: int = 25) -> DataFrame:
     """Each reading, then each incremented value while it stays below ``limit``."""
-    beats = actions_of(spark, folder, "heartbeat").where(F.col("apm").isNotNull()) \
+    beats = actions_of(spark, folder, "heartbeat", cols=["seq", "apm"]).where(F.col("apm").isNotNull()) \
         .select("seq", F.col("apm").alias("value"))
     return iterate(beats, step="value + 1", keep=f"value < {limit}", key="seq", max_rounds=limit + 1000)
 

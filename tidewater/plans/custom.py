@@ -20,7 +20,8 @@ ONCE = "(SELECT DISTINCT * FROM actions)"
 
 def custom_aggregate_amounts(spark: SparkSession, folder: str) -> DataFrame:
     """Per user, count and mean of non-null money amounts through a user accumulator."""
-    df = actions(spark, folder).select("user_id", F.col("amount").cast("double").alias("amount"))
+    df = actions(spark, folder, cols=["seq", "user_id", "amount"]) \
+        .select("user_id", F.col("amount").cast("double").alias("amount"))
     return custom_aggregate(df, ["user_id"], sum_count_mean(), "user_id string, amounts long, mean_amount double")
 
 
@@ -44,7 +45,7 @@ def _client_rows(pattern, pdf: pd.DataFrame) -> pd.DataFrame:
 def map_with_setup_clients(spark: SparkSession, folder: str) -> DataFrame:
     """Per event, the normalised client channel and the client's major version,
     parsed by a pattern compiled once per task."""
-    df = actions(spark, folder).select("seq", "channel", "props")
+    df = actions(spark, folder, cols=["seq", "channel", "props"])
     return map_with_setup(df, _client_setup, _client_rows, "seq bigint, channel string, client_major int")
 
 
@@ -64,7 +65,7 @@ def item_category(item_id: str | None) -> int | None:
 
 def async_enrichment(spark: SparkSession, folder: str) -> DataFrame:
     """Item events with their category looked up concurrently (100 in flight, 60 s timeout)."""
-    df = actions(spark, folder).where(F.col("item_id").isNotNull()).select("seq", "item_id")
+    df = actions(spark, folder, cols=["seq", "item_id"]).where(F.col("item_id").isNotNull())
     return enrich_async(df, item_category, "item_id", "seq bigint, item_id string, result int",
                         capacity=100, timeout_s=60.0, ordered=True) \
         .withColumnRenamed("result", "category")
@@ -93,7 +94,7 @@ class IdleAndErrors(KeyedProcessor):
 def keyed_process_idle(spark: SparkSession, folder: str) -> DataFrame:
     """Per user in event-time order: idle reports from a re-armed timer, and
     error events as a tagged side output."""
-    df = actions(spark, folder).select("user_id", "seq", "ts_ms", "action")
+    df = actions(spark, folder, cols=["user_id", "seq", "ts_ms", "action"])
     return keyed_process(df, ["user_id"], ["ts_ms", "seq"], IdleAndErrors,
                          "tag string, user_id string, at_ms bigint, seq bigint")
 
@@ -106,7 +107,7 @@ def greedy_loops(spark: SparkSession, folder: str, greedy: bool = True) -> DataF
     can (up to three), so fewer, longer matches are reported; without it every
     admissible split is a match.
     """
-    df = actions(spark, folder).select("user_id", "seq", "ts_ms", "action")
+    df = actions(spark, folder, cols=["user_id", "seq", "ts_ms", "action"])
     staged = df.withColumn("_a", F.col("action").isin("view", "cart")) \
         .withColumn("_b", F.col("action").isin("cart", "order"))
     o = ordering(staged, ["user_id"], ["ts_ms", "seq"])

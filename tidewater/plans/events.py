@@ -26,7 +26,7 @@ ONCE = "(SELECT DISTINCT * FROM actions)"
 
 def running_keyed_sum(spark: SparkSession, folder: str) -> DataFrame:
     """Rolling per-user recharge total, one row per recharge in arrival order."""
-    df = actions_of(spark, folder, "recharge").select("seq", "user_id", "amount")
+    df = actions_of(spark, folder, "recharge", cols=["seq", "user_id", "amount"])
     out = running_values(df, ["user_id"], ["seq"], {"running_total": running_sum("amount")})
     return out.select("seq", "user_id", "amount",
                       F.coalesce("running_total", F.lit(0)).cast(MONEY).alias("running_total"))
@@ -42,7 +42,7 @@ FROM {ONCE} WHERE action = 'recharge'
 
 def group_aggregate_apm(spark: SparkSession, folder: str) -> DataFrame:
     """Per user: heartbeat count, readings, min, max, sum and integer average of apm."""
-    df = actions_of(spark, folder, "heartbeat")
+    df = actions_of(spark, folder, "heartbeat", cols=["seq", "user_id", "apm"])
     out = group_aggregate(df, ["user_id"], [
         F.count(F.lit(1)).alias("heartbeats"),
         F.count("apm").alias("readings"),
@@ -63,7 +63,7 @@ FROM {ONCE} WHERE action = 'heartbeat' GROUP BY user_id
 
 def global_totals(spark: SparkSession, folder: str) -> DataFrame:
     """Event count and paid amount over all events, without a key."""
-    df = actions(spark, folder)
+    df = actions(spark, folder, cols=["seq", "action", "amount"])
     return global_aggregate(df, [
         F.count(F.lit(1)).alias("events"),
         F.coalesce(F.sum(F.when(F.col("action") == "pay", F.col("amount"))), F.lit(0)).cast(MONEY).alias("paid_amount"),
@@ -87,7 +87,7 @@ DISTINCT_VALUES_SQL = "SELECT DISTINCT user_id, channel FROM actions"
 
 def salted_sum(spark: SparkSession, folder: str) -> DataFrame:
     """Per-user event count and amount total, aggregated in two salted stages."""
-    df = actions(spark, folder).select("seq", "user_id", "amount")
+    df = actions(spark, folder, cols=["seq", "user_id", "amount"])
     return salted_aggregate(
         df, ["user_id"],
         partials={"n": F.count(F.lit(1)), "s": F.sum("amount")},
@@ -104,7 +104,7 @@ FROM {ONCE} GROUP BY user_id
 
 def running_min_record(spark: SparkSession, folder: str) -> DataFrame:
     """Per reading, the user's lowest reading so far and the earliest row holding it."""
-    df = actions_of(spark, folder, "heartbeat").where(F.col("apm").isNotNull()).select("seq", "user_id", "apm")
+    df = actions_of(spark, folder, "heartbeat", cols=["seq", "user_id", "apm"]).where(F.col("apm").isNotNull())
     out = running_values(df, ["user_id"], ["seq"], {"_m": running_min(F.struct("apm", "seq"))})
     return out.select("seq", "user_id", "apm", F.col("_m.apm").alias("min_apm"), F.col("_m.seq").alias("min_seq"))
 
@@ -121,8 +121,7 @@ FROM r
 
 def running_max_record(spark: SparkSession, folder: str) -> DataFrame:
     """Per recharge, the largest recharge so far over all users, earliest on ties."""
-    df = actions_of(spark, folder, "recharge").where(F.col("amount").isNotNull()) \
-        .select("seq", "amount", "user_id")
+    df = actions_of(spark, folder, "recharge", cols=["seq", "amount", "user_id"]).where(F.col("amount").isNotNull())
     best = F.struct(F.col("amount"), (-F.col("seq")).alias("neg_seq"), F.col("user_id"))
     out = running_values(df, [], ["seq"], {"_m": running_max(best)})
     return out.select("seq", "amount", F.col("_m.amount").alias("max_amount"),
@@ -141,7 +140,7 @@ FROM m
 
 def running_history(spark: SparkSession, folder: str, depth: int = 5) -> DataFrame:
     """Per recharge, the user's last ``depth`` recharges so far (amount, arrival time)."""
-    df = actions_of(spark, folder, "recharge").select("seq", "user_id", "amount", "arrival_ts")
+    df = actions_of(spark, folder, "recharge", cols=["seq", "user_id", "amount", "arrival_ts"])
     order = ordering(df, ["user_id"], ["seq"])
     out = neighbours(df, order, ["amount", "arrival_ts"], before=depth - 1)
     me = F.struct(F.col("seq"), F.col("amount"), F.col("arrival_ts"))
@@ -161,7 +160,7 @@ FROM r
 
 def retract_log(spark: SparkSession, folder: str) -> DataFrame:
     """Per-user recharge totals as a retract log: old result withdrawn, new added."""
-    df = actions_of(spark, folder, "recharge").select("seq", "user_id", "amount")
+    df = actions_of(spark, folder, "recharge", cols=["seq", "user_id", "amount"])
     out = running_values(df, ["user_id"], ["seq"], {"n": running_count(), "s": running_sum("amount")})
     total = F.coalesce(F.col("s"), F.lit(0))
     prev_total = total - F.coalesce(F.col("amount"), F.lit(0))
@@ -205,7 +204,7 @@ def limit_rows(spark: SparkSession, folder: str, n: int = 10) -> DataFrame:
 
 def top_payers_per_day(spark: SparkSession, folder: str, n: int = 3) -> DataFrame:
     """Per UTC day, the ``n`` users with the highest paid amount, ranked."""
-    pays = actions_of(spark, folder, "pay").where(F.col("amount").isNotNull())
+    pays = actions_of(spark, folder, "pay", cols=["seq", "user_id", "amount", "ts_ms"]).where(F.col("amount").isNotNull())
     daily = pays.groupBy(F.to_date(F.timestamp_millis("ts_ms")).alias("day"), "user_id") \
         .agg(F.sum("amount").cast(MONEY).alias("paid"))
     ranked = top_n(daily, ["day"], [F.col("paid").desc(), F.col("user_id").asc()], n)
@@ -222,7 +221,7 @@ SELECT day, rank::INT AS rank, user_id, paid FROM r WHERE rank <= 3
 
 def late_data_audit(spark: SparkSession, folder: str) -> DataFrame:
     """Per arrival hour: events on time, late, very late, and with impossible clocks."""
-    df = actions(spark, folder)
+    df = actions(spark, folder, cols=["seq", "ts_ms", "arrival_ts"])
     lag = F.unix_millis("arrival_ts") - F.col("ts_ms")
     staged = df.select(F.date_trunc("hour", "arrival_ts").alias("hour"), lag.alias("lag"))
     invalid = F.col("lag") < -86_400_000
@@ -255,7 +254,7 @@ def funnel_conversion(spark: SparkSession, folder: str) -> DataFrame:
     times, then a minimum.  Joins are on (day, user) with one row per key on the
     small side, which adaptive execution can split when one user is hot.
     """
-    df = actions_of(spark, folder, "view", "cart", "order", "pay") \
+    df = actions_of(spark, folder, "view", "cart", "order", "pay", cols=["seq", "user_id", "action", "ts_ms"]) \
         .select("user_id", "action", "ts_ms", F.to_date(F.timestamp_millis("ts_ms")).alias("day"))
     keys = ["day", "user_id"]
     reached = [df.where(F.col("action") == "view").groupBy(*keys).agg(F.min("ts_ms").alias("t"))]

@@ -16,7 +16,7 @@ ONCE = "(SELECT DISTINCT * FROM actions)"
 
 
 def _views_clicks(spark: SparkSession, folder: str, size: str | None):
-    both = actions_of(spark, folder, "view", "click").select("user_id", "seq", "ts_ms", "action")
+    both = actions_of(spark, folder, "view", "click", cols=["user_id", "seq", "ts_ms", "action"])
     if size:
         both = both.withColumn("window_start", F.window(event_time(), size).start)
     views = both.where(F.col("action") == "view").drop("action") \
@@ -75,7 +75,8 @@ FROM v JOIN c ON v.user_id = c.user_id AND c.click_ms BETWEEN v.view_ms - 1000 A
 
 def stream_join_ttl(spark: SparkSession, folder: str, ttl_ms: int = 86_400_000) -> DataFrame:
     """Orders and payments of the same user and item at most ``ttl_ms`` apart."""
-    both = actions_of(spark, folder, "order", "pay").where(F.col("item_id").isNotNull()) \
+    both = actions_of(spark, folder, "order", "pay", cols=["user_id", "item_id", "seq", "ts_ms", "action"]) \
+        .where(F.col("item_id").isNotNull()) \
         .select("user_id", "item_id", "seq", "ts_ms", "action")
     orders = both.where(F.col("action") == "order").select(
         "user_id", "item_id", F.col("seq").alias("order_seq"), F.col("ts_ms").alias("order_ms"))
@@ -95,7 +96,7 @@ FROM o a JOIN o b ON a.user_id = b.user_id AND a.item_id = b.item_id
 
 def window_aggregate_join(spark: SparkSession, folder: str) -> DataFrame:
     """Views and clicks counted per user and 3 s window, then joined on both."""
-    both = actions_of(spark, folder, "view", "click").select(
+    both = actions_of(spark, folder, "view", "click", cols=["seq", "user_id", "action", "ts_ms"]).select(
         "user_id", "action", F.window(event_time(), "3 seconds").alias("w"))
     views = both.where(F.col("action") == "view").groupBy("user_id", "w").agg(F.count(F.lit(1)).alias("views"))
     clicks = both.where(F.col("action") == "click").groupBy("user_id", "w").agg(F.count(F.lit(1)).alias("clicks"))
@@ -115,7 +116,7 @@ FROM v JOIN c ON v.user_id = c.user_id AND v.w = c.w
 
 def join_static_profiles(spark: SparkSession, folder: str) -> DataFrame:
     """Recharges inner-joined to the current (newest) profile table."""
-    pays = actions_of(spark, folder, "recharge").select("seq", "user_id", "amount")
+    pays = actions_of(spark, folder, "recharge", cols=["seq", "user_id", "amount"])
     profiles = newest_snapshot(read_table(spark, folder, "profile_snapshots")) \
         .select("user_id", "user_name", "region", "club")
     return pays.join(profiles, "user_id").select("seq", "user_id", "amount", "user_name", "region", "club")
@@ -177,7 +178,7 @@ def refreshing_dimension_lookup(spark: SparkSession, folder: str) -> DataFrame:
     The version in force is found by an as-of scan over arrival time; the
     profile row is then an equi-join on (version, user).
     """
-    pays = actions_of(spark, folder, "recharge").select("seq", "user_id", "arrival_ts")
+    pays = actions_of(spark, folder, "recharge", cols=["seq", "user_id", "arrival_ts"])
     profiles = read_table(spark, folder, "profile_snapshots")
     versioned = as_of(pays, _snapshot_versions(profiles), [], F.unix_micros("arrival_ts"),
                       F.unix_micros("snapshot_ts"), ["snapshot_ts"], "seq")
@@ -200,7 +201,8 @@ def region_revenue_rank(spark: SparkSession, folder: str, n: int = 3) -> DataFra
     time, 'unknown' when none), top ``n`` regions per day."""
     from tidewater.operators.aggregates import top_n
 
-    pays = actions_of(spark, folder, "pay").where(F.col("amount").isNotNull()) \
+    pays = actions_of(spark, folder, "pay", cols=["event_id", "seq", "user_id", "amount", "ts_ms"]) \
+        .where(F.col("amount").isNotNull()) \
         .select("event_id", "seq", "user_id", "amount", "ts_ms")
     first = pays.groupBy("event_id").agg(F.min_by(F.struct("seq", "user_id", "amount", "ts_ms"), F.col("seq")).alias("r"))
     pays = first.select("r.*")
@@ -287,7 +289,7 @@ def attach_side_file(spark: SparkSession, folder: str, prefix: str = "landing/no
     size = side.select(F.coalesce(F.length("side_text"), F.lit(0)).alias("n")).first()["n"]
     if size > max_bytes:
         raise ValueError(f"side file of {size} characters is over the {max_bytes} limit for attaching to every row")
-    errors = actions_of(spark, folder, "error").select("seq", "user_id")
+    errors = actions_of(spark, folder, "error", cols=["seq", "user_id"])
     return errors.select("seq", "user_id", side.scalar().alias("side_text"))
 
 

@@ -22,14 +22,16 @@ VALID = "(SELECT DISTINCT * FROM actions WHERE ts_ms - epoch_us(arrival_ts) // 1
 _SEEN = """max(ts_ms) OVER (ORDER BY seq ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"""
 
 
-def _valid_actions(spark: SparkSession, folder: str) -> DataFrame:
-    return actions(spark, folder).where(valid_clock())
+def _valid_actions(spark: SparkSession, folder: str, cols: list[str]) -> DataFrame:
+    """Valid events (clock at most a day ahead of arrival) with ``cols``."""
+    need = list(dict.fromkeys([*cols, "ts_ms", "arrival_ts"]))
+    return actions(spark, folder, cols=need).where(valid_clock()).select(*cols)
 
 
 def watermark_replay(spark: SparkSession, folder: str, delay_ms: int = 1000) -> DataFrame:
     """Each valid event with the watermark it met (greatest earlier time minus
     ``delay_ms``) and whether it was behind it."""
-    df = _valid_actions(spark, folder).select("seq", "ts_ms")
+    df = _valid_actions(spark, folder, cols=["seq", "ts_ms"])
     seen = max_seen(df)
     wm = F.col("max_seen") - delay_ms
     return seen.select("seq", "ts_ms", wm.alias("watermark_ms"),
@@ -44,7 +46,8 @@ SELECT seq, ts_ms, watermark_ms, coalesce(ts_ms < watermark_ms, false) AS late F
 
 def _with_seen(spark: SparkSession, folder: str, keep: F.Column, cols: list[str]) -> DataFrame:
     """Rows matching ``keep`` with ``max_seen`` taken over all valid rows."""
-    df = _valid_actions(spark, folder).select(*cols, keep.alias("_keep"))
+    df = _valid_actions(spark, folder, list(dict.fromkeys([*cols, "action", "amount"]))) \
+        .select(*cols, keep.alias("_keep"))
     return max_seen(df).where("_keep").drop("_keep")
 
 
@@ -96,8 +99,8 @@ FROM a GROUP BY user_id, s
 
 def _counted_views(spark: SparkSession, folder: str, size_ms: int, slide_ms: int, lateness_ms: int) -> DataFrame:
     """View rows exploded to the sliding windows they count in."""
-    views = actions_of(spark, folder, "view").where(F.col("item_id").isNotNull() & valid_clock()) \
-        .select("seq", "item_id", "ts_ms")
+    views = actions_of(spark, folder, "view", cols=["seq", "item_id", "ts_ms", "arrival_ts"]) \
+        .where(F.col("item_id").isNotNull() & valid_clock()).select("seq", "item_id", "ts_ms")
     seen = max_seen(views)
     last = F.col("ts_ms") - F.pmod(F.col("ts_ms"), F.lit(slide_ms))
     first = last - (size_ms // slide_ms - 1) * slide_ms
@@ -161,7 +164,7 @@ def trailing_sum(spark: SparkSession, folder: str, ttl_ms: int = 2000, delay_ms:
     reaches ``ts + ttl + delay``.  The trailing sum is then a running sum of
     +apm at each reading and -apm at its expiry, per user.
     """
-    valid = _valid_actions(spark, folder)
+    valid = _valid_actions(spark, folder, ["seq", "user_id", "action", "apm", "ts_ms"])
     beats = valid.where((F.col("action") == "heartbeat") & F.col("apm").isNotNull()) \
         .select("seq", "user_id", "apm", "ts_ms")
     asks = beats.select(F.col("seq").alias("_qid"), (F.col("ts_ms") + ttl_ms + delay_ms).alias("_q"))
@@ -199,7 +202,7 @@ def order_pay_outputs(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
 
 def order_pay_outcomes(spark: SparkSession, folder: str, within_ms: int = 5000, delay_ms: int = 1000) -> DataFrame:
     """Each order matched with the user's first later payment, timed out, or late."""
-    valid = _valid_actions(spark, folder).select("seq", "user_id", "action", "ts_ms")
+    valid = _valid_actions(spark, folder, cols=["seq", "user_id", "action", "ts_ms"])
     seen = max_seen(valid).where(F.col("action").isin("order", "pay"))
     late = F.coalesce(F.col("ts_ms") < F.col("max_seen") - delay_ms, F.lit(False))
     staged = seen.withColumn("_late", late)
@@ -282,7 +285,8 @@ def pair_with_timeout(spark: SparkSession, folder: str, ttl_ms: int = 2000) -> D
     expires, unpaired, once the greatest event time seen over all users reaches
     its time plus ``ttl_ms``; whatever is pending at the end expires too.
     """
-    rows = actions_of(spark, folder, "view", "click").where(valid_clock()).select("seq", "user_id", "action", "ts_ms")
+    rows = actions_of(spark, folder, "view", "click", cols=["seq", "user_id", "action", "ts_ms", "arrival_ts"]) \
+        .where(valid_clock()).select("seq", "user_id", "action", "ts_ms")
     seen = max_seen(rows, name="seen", inclusive=True)
 
     class Machine(PairWithTimeout):

@@ -180,7 +180,7 @@ def retain_partitions(spark: SparkSession, df: DataFrame, path: str, table: str,
 
 def partition_retention(spark: SparkSession, folder: str, as_of: str = "2026-03-16") -> DataFrame:
     """Rows per UTC event day and whether the day is kept (31 days back to 3 ahead)."""
-    df = actions(spark, folder).withColumn("dt", F.to_date(F.timestamp_millis("ts_ms")))
+    df = actions(spark, folder, cols=["seq", "ts_ms"]).withColumn("dt", F.to_date(F.timestamp_millis("ts_ms")))
     return retention_summary(df, as_of, 31, 3)
 
 
@@ -233,7 +233,8 @@ def publish_batches(spark: SparkSession, rows: DataFrame, target: str, batch_col
 
 def exactly_once_batches(spark: SparkSession, folder: str) -> DataFrame:
     """Payments published in arrival-day batches, each exactly once."""
-    pays = actions_of(spark, folder, "pay").select(
+    pays = actions_of(spark, folder, "pay", cols=["event_id", "seq", "user_id", "item_id", "amount", "ts_ms",
+                                                  "arrival_ts"]).select(
         "event_id", "seq", "user_id", "item_id", "amount", "ts_ms",
         F.datediff(F.to_date("arrival_ts"), F.lit("1970-01-01").cast("date")).alias("_batch"))
     target = shared_dir(spark, "exactly_once")
@@ -266,7 +267,7 @@ SELECT *, 'live' FROM actions WHERE arrival_ts >= TIMESTAMPTZ '2026-03-09 00:00:
 
 def resumable_keyed_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Events per (user, action); the streaming form keeps these counts across restarts."""
-    return actions(spark, folder).groupBy("user_id", "action").agg(F.count(F.lit(1)).alias("events"))
+    return actions(spark, folder, cols=["seq", "user_id", "action"]).groupBy("user_id", "action").agg(F.count(F.lit(1)).alias("events"))
 
 
 RESUMABLE_KEYED_COUNTS_SQL = f"SELECT user_id, action, count(*) AS events FROM {ONCE} GROUP BY 1, 2"

@@ -16,7 +16,7 @@ ORDER = ["ts_ms", "seq"]
 
 def login_fail_alerts(spark: SparkSession, folder: str, n: int = 3) -> DataFrame:
     """Alert on a user's ``n``-th consecutive failed login and each further one (arrival order)."""
-    df = actions(spark, folder).select("user_id", "seq", "ts_ms", "action")
+    df = actions(spark, folder, cols=["user_id", "seq", "ts_ms", "action"])
     out = streaks(df, ["user_id"], ["seq"], F.col("action") == "login_fail")
     return out.where(F.col("streak") >= n).select("user_id", "seq", "ts_ms", "streak")
 
@@ -33,7 +33,7 @@ WHERE action = 'login_fail' AND pos - coalesce(miss, 0) >= 3
 
 def status_sequence_matches(spark: SparkSession, folder: str, within_ms: int = 1000) -> DataFrame:
     """Three adjacent events login, failed login, login within ``within_ms``, per user in time order."""
-    df = actions(spark, folder).select("user_id", "seq", "ts_ms", "action")
+    df = actions(spark, folder, cols=["user_id", "seq", "ts_ms", "action"])
     a = F.col("action")
     m = adjacent_sequence(df, ["user_id"], ORDER, [a == "login", a == "login_fail", a == "login"], [])
     second, third = F.element_at("_next", 1), F.element_at("_next", 2)
@@ -54,7 +54,7 @@ FROM o WHERE action = 'login' AND a1 = 'login_fail' AND a2 = 'login' AND t2 - ts
 
 def repeated_runs(spark: SparkSession, folder: str) -> DataFrame:
     """Every contiguous part of every run of consecutive failed logins per user."""
-    df = actions(spark, folder).select("user_id", "seq", "ts_ms", "action")
+    df = actions(spark, folder, cols=["user_id", "seq", "ts_ms", "action"])
     runs = run_numbers(df, ["user_id"], ORDER, F.col("action") == "login_fail").where("_member")
     a = runs.select("user_id", "_run", F.col("_pos").alias("p1"), F.col("seq").alias("first_seq"))
     b = runs.select("user_id", "_run", F.col("_pos").alias("p2"), F.col("seq").alias("last_seq"))
@@ -75,7 +75,7 @@ FROM f a JOIN f b ON a.user_id = b.user_id AND a.run = b.run AND a.pos <= b.pos
 def loop_contiguity(spark: SparkSession, folder: str, within_ms: int = 10_000) -> DataFrame:
     """Relaxed loops of failed logins: any stretch of a user's failures (other
     events skipped) whose first and last are less than ``within_ms`` apart."""
-    fails = actions_of(spark, folder, "login_fail").select("user_id", "seq", "ts_ms")
+    fails = actions_of(spark, folder, "login_fail", cols=["user_id", "seq", "ts_ms"])
     numbered = prefix_scan(fails, ordering(fails, ["user_id"], ORDER), {"pos": running_count()})
     pairs = band_pairs(numbered, numbered, ["user_id"], "ts_ms", "seq", within_ms, strict_after=False)
     return pairs.select("user_id", F.col("l_seq").alias("first_seq"), F.col("r_seq").alias("last_seq"),
@@ -92,7 +92,7 @@ FROM f a JOIN f b ON a.user_id = b.user_id AND a.pos <= b.pos AND b.ts_ms - a.ts
 
 def followed_by_any(spark: SparkSession, folder: str, within_ms: int = 5000) -> DataFrame:
     """Each order with every later payment of the same user within ``within_ms``."""
-    both = actions_of(spark, folder, "order", "pay").select("user_id", "seq", "ts_ms", "action")
+    both = actions_of(spark, folder, "order", "pay", cols=["user_id", "seq", "ts_ms", "action"])
     orders = both.where(F.col("action") == "order").drop("action")
     pays = both.where(F.col("action") == "pay").drop("action")
     pairs = band_pairs(orders, pays, ["user_id"], "ts_ms", "seq", within_ms)
@@ -110,7 +110,7 @@ FROM o a JOIN o b ON a.user_id = b.user_id AND a.action = 'order' AND b.action =
 def negation_patterns(spark: SparkSession, folder: str, within_ms: int = 60_000) -> DataFrame:
     """Carts followed by an order within ``within_ms`` with no view between
     (``not_followed_by``), and carts not directly followed by a view (``not_next``)."""
-    df = actions(spark, folder).select("user_id", "seq", "ts_ms", "action")
+    df = actions(spark, folder, cols=["user_id", "seq", "ts_ms", "action"])
     o = ordering(df, ["user_id"], ORDER)
     a = F.col("action")
     views = prefix_scan(df, o, {"_views": running_count(F.when(a == "view", F.lit(1)))}, inclusive=False)
@@ -148,7 +148,7 @@ SELECT 'not_next', user_id, seq, NULL FROM o WHERE action = 'cart' AND next_acti
 def until_segments(spark: SparkSession, folder: str) -> DataFrame:
     """After each login, every prefix of its following views, the loop stopping
     at the next logout or login."""
-    df = actions(spark, folder).select("user_id", "seq", "ts_ms", "action")
+    df = actions(spark, folder, cols=["user_id", "seq", "ts_ms", "action"])
     o = ordering(df, ["user_id"], ORDER)
     a = F.col("action")
     counted = prefix_scan(df, o, {"_views": running_count(F.when(a == "view", F.lit(1)))})

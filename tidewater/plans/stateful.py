@@ -3,8 +3,8 @@ expiring per-key maps, timers with cancellation, de-duplication, metrics.
 
 The sequential machines here (a batch that closes on its third row or a
 deadline, an alert that arms and disarms) are :class:`KeyedStep` classes run by
-:func:`tidewater.operators.fold.keyed_fold`; the streaming forms run the same
-classes inside ``transformWithStateInPandas``.
+:func:`tidewater.operators.fold.keyed_fold`; on a stream the same classes run
+through :func:`tidewater.streaming.state.stream_fold`.
 """
 
 from __future__ import annotations
@@ -51,7 +51,8 @@ class CountOrTimeout(KeyedStep):
 
 def count_or_timeout(spark: SparkSession, folder: str) -> DataFrame:
     """Per user, batches closed at three events or five seconds after their first arrival."""
-    df = actions(spark, folder).select("user_id", "seq", F.unix_micros("arrival_ts").alias("at_us"))
+    df = actions(spark, folder, cols=["user_id", "seq", "arrival_ts"]) \
+        .select("user_id", "seq", F.unix_micros("arrival_ts").alias("at_us"))
     return keyed_fold(df, ["user_id"], ["seq"], CountOrTimeout,
                       "user_id string, first_seq bigint, rows int, seqs array<bigint>, closed_by string")
 
@@ -91,7 +92,8 @@ class RisingAlert(KeyedStep):
 
 def rising_alert(spark: SparkSession, folder: str) -> DataFrame:
     """Alert when a user's reading keeps rising without a fall for five seconds of arrival time."""
-    df = actions_of(spark, folder, "heartbeat").where(F.col("apm").isNotNull()) \
+    df = actions_of(spark, folder, "heartbeat", cols=["user_id", "seq", "apm", "arrival_ts"]) \
+        .where(F.col("apm").isNotNull()) \
         .select("user_id", "seq", "apm", F.unix_micros("arrival_ts").alias("at_us"))
     alerts = keyed_fold(df, ["user_id"], ["seq"], RisingAlert, "user_id string, start_seq bigint, alert_us bigint")
     return alerts.select("user_id", "start_seq", F.timestamp_micros("alert_us").alias("alert_ts"))
@@ -118,7 +120,7 @@ class LiveEntries(KeyedStep):
 
 def live_entries(spark: SparkSession, folder: str) -> DataFrame:
     """Per event, the user's items touched within the last three seconds of arrival time."""
-    df = actions(spark, folder).where(F.col("item_id").isNotNull()) \
+    df = actions(spark, folder, cols=["user_id", "seq", "item_id", "arrival_ts"]).where(F.col("item_id").isNotNull()) \
         .select("user_id", "seq", "item_id", F.unix_micros("arrival_ts").alias("at_us"))
     return keyed_fold(df, ["user_id"], ["seq"], LiveEntries, "seq bigint, user_id string, live_items array<string>")
 
@@ -163,7 +165,7 @@ WHERE rn = 1
 def stream_metrics(spark: SparkSession, folder: str) -> DataFrame:
     """Per arrival minute: rows, rate per second, and min, max, median and 95th
     percentile of heartbeat readings (exact, linearly interpolated)."""
-    df = actions(spark, folder)
+    df = actions(spark, folder, cols=["seq", "action", "apm", "arrival_ts"])
     apm = F.when((F.col("action") == "heartbeat"), F.col("apm"))
     out = df.groupBy(F.window("arrival_ts", "1 minute").start.alias("window_start")).agg(
         F.count(F.lit(1)).alias("rows"), F.min(apm).alias("min_apm"), F.max(apm).alias("max_apm"),

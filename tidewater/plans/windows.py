@@ -20,7 +20,7 @@ ONCE = "(SELECT DISTINCT * FROM actions)"
 
 def hop_window(spark: SparkSession, folder: str) -> DataFrame:
     """Per user, event counts and amounts in 5 s windows sliding every 2 s."""
-    df = actions(spark, folder)
+    df = actions(spark, folder, cols=["seq", "user_id", "ts_ms", "amount"])
     return hop(df, ["user_id"], event_time(), "5 seconds", "2 seconds", [
         F.count(F.lit(1)).alias("events"), F.sum("amount").cast(MONEY).alias("amount")])
 
@@ -37,7 +37,7 @@ FROM s WHERE ws + 5000 > ts_ms GROUP BY user_id, ws
 
 def session_window(spark: SparkSession, folder: str, gap_ms: int = 2000) -> DataFrame:
     """Per user, activity sessions split by gaps of more than ``gap_ms``."""
-    df = actions(spark, folder).select("user_id", "ts_ms", "seq")
+    df = actions(spark, folder, cols=["user_id", "ts_ms", "seq"])
     out = sessions(df, ["user_id"], "ts_ms", "seq", gap_ms, [F.count(F.lit(1)).alias("events")])
     return out.select("user_id", F.timestamp_millis("session_start_ms").alias("session_start"),
                       F.timestamp_millis(F.col("session_last_ms") + gap_ms).alias("session_end"), "events")
@@ -54,7 +54,7 @@ FROM g GROUP BY user_id, sid
 
 def window_reduce(spark: SparkSession, folder: str) -> DataFrame:
     """Per user and 10 s window: summed amount, other fields from the first-arrived row."""
-    df = actions(spark, folder)
+    df = actions(spark, folder, cols=["seq", "user_id", "action", "item_id", "amount", "ts_ms"])
     first = F.min_by(F.struct("seq", "action", "item_id"), F.col("seq"))
     out = tumble(df, ["user_id"], event_time(), "10 seconds",
                  [F.sum("amount").cast(MONEY).alias("amount"), first.alias("_f")])
@@ -72,7 +72,7 @@ FROM {ONCE} GROUP BY user_id, 2
 
 def window_average(spark: SparkSession, folder: str) -> DataFrame:
     """Per user, sum, count and integer average of readings in 10 s windows sliding 5 s."""
-    df = actions_of(spark, folder, "heartbeat").where(F.col("apm").isNotNull())
+    df = actions_of(spark, folder, "heartbeat", cols=["seq", "user_id", "apm", "ts_ms"]).where(F.col("apm").isNotNull())
     out = hop(df, ["user_id"], event_time(), "10 seconds", "5 seconds", [
         F.sum(F.col("apm").cast("long")).alias("sum_apm"), F.count(F.lit(1)).alias("cnt")])
     return out.select("user_id", "window_end", "sum_apm", "cnt", F.expr("sum_apm div cnt").alias("avg_apm"))
@@ -90,7 +90,7 @@ FROM s WHERE ws + 10000 > ts_ms GROUP BY user_id, ws
 
 def window_collect(spark: SparkSession, folder: str) -> DataFrame:
     """Each user's 10 s window contents, sorted by arrival, with the window bounds."""
-    df = actions(spark, folder)
+    df = actions(spark, folder, cols=["seq", "user_id", "action", "ts_ms"])
     rows = F.sort_array(F.collect_list(F.struct("seq", "action", "ts_ms")))
     return tumble(df, ["user_id"], event_time(), "10 seconds", [rows.alias("rows")])
 
@@ -105,7 +105,7 @@ FROM {ONCE} GROUP BY user_id, 2, 3
 
 def arrival_time_window(spark: SparkSession, folder: str) -> DataFrame:
     """Event counts per action in 1-minute tumbling windows of arrival time."""
-    df = actions(spark, folder)
+    df = actions(spark, folder, cols=["seq", "action", "arrival_ts"])
     out = tumble(df, ["action"], F.col("arrival_ts"), "1 minute", [F.count(F.lit(1)).alias("events")])
     return out.select("window_start", "action", "events")
 
@@ -128,7 +128,7 @@ SELECT DISTINCT epoch_ms(ts_ms - (((ts_ms % 60000) + 60000) % 60000)) AS window_
 
 def count_window(spark: SparkSession, folder: str) -> DataFrame:
     """Per user, every two consecutive events in arrival order; an odd last row is dropped."""
-    df = actions(spark, folder).select("user_id", "seq", "amount")
+    df = actions(spark, folder, cols=["user_id", "seq", "amount"])
     win = count_windows(df, ["user_id"], ["seq"], 2)
     out = win.groupBy("user_id", "window_no").agg(
         F.count(F.lit(1)).alias("_n"), F.min("seq").alias("first_seq"), F.max("seq").alias("second_seq"),
@@ -146,7 +146,8 @@ FROM n GROUP BY user_id, window_no HAVING count(*) = 2
 
 def capped_time_window(spark: SparkSession, folder: str, cap: int = 3) -> DataFrame:
     """In each 10 s arrival window over all users, groups of ``cap`` rows; the rest at window end."""
-    df = actions(spark, folder).select("seq", F.window("arrival_ts", "10 seconds").start.alias("window_start"))
+    df = actions(spark, folder, cols=["seq", "arrival_ts"]) \
+        .select("seq", F.window("arrival_ts", "10 seconds").start.alias("window_start"))
     numbered = row_numbers(df, ["window_start"], ["seq"], "_rn")
     groups = numbered.withColumn("group_no", F.floor((F.col("_rn") - 1) / cap).cast("long") + 1)
     out = groups.groupBy("window_start", "group_no").agg(
@@ -165,7 +166,7 @@ FROM n GROUP BY window_start, group_no
 
 def evicting_window(spark: SparkSession, folder: str, every: int = 2, evict: str = "heartbeat") -> DataFrame:
     """Per user and 3 s window, panes of ``every`` rows; ``evict`` rows removed after numbering."""
-    df = actions(spark, folder).select("user_id", "seq", "action",
+    df = actions(spark, folder, cols=["user_id", "seq", "action", "ts_ms"]).select("user_id", "seq", "action",
                                        F.window(event_time(), "3 seconds").start.alias("window_start"))
     numbered = row_numbers(df, ["user_id", "window_start"], ["seq"], "_rn")
     panes = numbered.withColumn("pane_no", F.floor((F.col("_rn") - 1) / every).cast("long") + 1)
@@ -184,7 +185,7 @@ FROM n WHERE action <> 'heartbeat' GROUP BY user_id, window_start, pane_no
 def over_rows_window(spark: SparkSession, folder: str, preceding: int = 2) -> DataFrame:
     """Per heartbeat, count and sum of readings over it and the user's
     ``preceding`` previous heartbeats in event-time order."""
-    df = actions_of(spark, folder, "heartbeat").select("seq", "user_id", "ts_ms", "apm")
+    df = actions_of(spark, folder, "heartbeat", cols=["seq", "user_id", "ts_ms", "apm"])
     out = neighbours(df, ordering(df, ["user_id"], ["ts_ms", "seq"]), ["apm"], before=preceding)
     values = F.filter(F.concat(F.transform("_prev", lambda r: r["apm"]), F.array(F.col("apm"))),
                       lambda v: v.isNotNull())

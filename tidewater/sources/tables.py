@@ -21,33 +21,44 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 
 def once_by(df: DataFrame, *cols: str) -> DataFrame:
-    """Drop whole-row redeliveries identified by ``cols``.
+    """Drop whole-row redeliveries identified by ``cols`` (any copy is kept).
 
-    Copies of a delivery agree on every column, so keeping any one of them is
-    exact.  The shuffle is on the delivery id, which spreads a hot account over
-    all partitions, and map-side partial de-duplication shrinks it first.
+    For tables whose columns can all be grouping keys prefer :func:`once`,
+    which de-duplicates with a hash aggregate instead of a sort.
     """
     return df.dropDuplicates(list(cols))
 
 
-def actions(spark: SparkSession, folder: str) -> DataFrame:
-    """User behaviour events, one row per delivery ``seq``."""
-    return once_by(read_table(spark, folder, "actions"), "seq")
+def once(df: DataFrame, cols: list | None = None) -> DataFrame:
+    """Drop whole-row redeliveries, keeping the ``cols`` needed downstream.
+
+    Copies of a delivery agree on every column, so ``distinct`` over any
+    projection that includes the delivery id is exact.  It runs as a hash
+    aggregate with map-side partial de-duplication, shuffles only the projected
+    columns, and gives identical subtrees wherever the same projection is used
+    twice, so Spark reuses one shuffle for both.
+    """
+    return (df.select(*cols) if cols else df).distinct()
+
+
+def actions(spark: SparkSession, folder: str, cols: list | None = None) -> DataFrame:
+    """User behaviour events, one row per delivery ``seq`` (``cols`` must include it)."""
+    return once(read_table(spark, folder, "actions"), cols)
 
 
-def actions_of(spark: SparkSession, folder: str, *kinds: str) -> DataFrame:
+def actions_of(spark: SparkSession, folder: str, *kinds: str, cols: list | None = None) -> DataFrame:
     """Events of the given ``action`` kinds, one row per ``seq``.
 
     The kind filter is applied before de-duplication so it is pushed into the
     Parquet scan.
     """
     raw = read_table(spark, folder, "actions").where(F.col("action").isin(*kinds))
-    return once_by(raw, "seq")
+    return once(raw, cols)
 
 
 def row_changes(spark: SparkSession, folder: str) -> DataFrame:
     """Decoded database changes, one row per log position ``seq``."""
-    return once_by(read_table(spark, folder, "row_changes"), "seq")
+    return once(read_table(spark, folder, "row_changes"))
 
 
 def log_records(spark: SparkSession, folder: str, topic: str | None = None,
