@@ -39,3 +39,14 @@ def test_scans_do_not_depend_on_buckets(spark):
         got = neighbours(got, order, ["v"], before=1)
         res = {r.seq: (r.s, r._prev[0].v if r._prev else None) for r in got.collect()}
         assert res == want, points
+
+
+def test_null_keys_keep_their_carry(spark):
+    # A null key spans several buckets; its running sum must not restart at each.
+    rows = [(None, i, i, 1) for i in range(40)] + [("a", i, 100 + i, 2) for i in range(10)]
+    df = spark.createDataFrame(rows, "k string, t long, seq long, v long")
+    order = Ordering(("k",), ("t", "seq"), bucket_of(F.col("t"), [5, 10, 20, 30]))
+    got = {r.seq: r.s for r in prefix_scan(df, order, {"s": running_sum("v")}).collect()}
+    assert got[39] == 40 and got[109] == 20
+    prev = {r.seq: (r._prev[0].seq if r._prev else None) for r in neighbours(df, order, [], before=1).collect()}
+    assert prev[10] == 9 and prev[0] is None and prev[100] is None

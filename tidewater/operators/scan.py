@@ -145,16 +145,31 @@ def prefix_scan(df: DataFrame, order: Ordering, values: dict[str, Running], incl
     totals = staged.groupBy(*part).agg(*[v.local().alias(n) for n, v in values.items()])
     earlier = Window.partitionBy(*keys).orderBy(_B).rowsBetween(Window.unboundedPreceding, -1)
     carry = totals.select(*part, *[v.merge(n).over(earlier).alias(f"_carry_{n}") for n, v in values.items()])
-    if not keys:
-        carry = F.broadcast(carry)
     upto = 0 if inclusive else -1
     within = Window.partitionBy(*part).orderBy(*order.order).rowsBetween(Window.unboundedPreceding, upto)
-    out = staged.join(carry, part, "left")
+    out = _join_on(staged, carry, part, broadcast=not keys)
     for n, v in values.items():
         out = out.withColumn(n, v.combine(F.col(f"_carry_{n}"), v.local().over(within)))
     return out.drop(_B, *[f"_carry_{n}" for n in values])
 
 
+def _join_on(left: DataFrame, right: DataFrame, cols: list[str], broadcast: bool = False) -> DataFrame:
+    """Left join on ``cols`` with null-safe equality, keeping one copy of them.
+
+    ``broadcast`` is for a right side whose size is bounded by construction
+    (at most one row per bucket).  Null keys form a group of their own, as they do in ``groupBy`` and window
+    partitions, so their rows still get their carry.  Null-safe keys also keep
+    Spark from inferring ``IS NOT NULL`` filters on one side only, which leaves
+    both branches over the same input identical and lets them share a shuffle.
+    """
+    renamed = right.select(*[F.col(c).alias(f"_r_{c}") for c in cols],
+                           *[F.col(c) for c in right.columns if c not in cols])
+    if broadcast:
+        renamed = F.broadcast(renamed)
+    cond = [left[c].eqNullSafe(renamed[f"_r_{c}"]) for c in cols]
+    return left.join(renamed, cond, "left").drop(*[f"_r_{c}" for c in cols])
+
+
 def _last(arr: Column, k: int) -> Column:
     return F.slice(arr, F.greatest(F.size(arr) - F.lit(k) + 1, F.lit(1)), k)
 
@@ -193,7 +208,7 @@ def neighbours(df: DataFrame, order: Ordering, fields: list[str], before: int =
         edge = edge.withColumn("_cn", F.slice(F.flatten(F.collect_list("_head").over(wb.rowsBetween(1, after))),
                                               1, after))
         carry_cols.append("_cn")
-    out = staged.join(edge.select(*carry_cols), part, "left")
+    out = _join_on(staged, edge.select(*carry_cols), part)
     if before:
         out = out.withColumn(prev_col, _last(F.concat("_cp", "_lp"), before))
     if after:
