@@ -43,3 +43,11 @@ def array_prefix(arr: Column, n: int) -> Column:
 def render_nulls(value: Column, token: str = "\\N") -> Column:
     """A value as text, null becoming ``token``."""
     return F.coalesce(value.cast("string"), F.lit(token))
+
+
+def window_bounds(window: Column, precision_ms: bool = True) -> list[Column]:
+    """Start, end and row time of a window struct; row time is end minus 1 ms
+    (millisecond event times) or minus 1 microsecond (``window_time``)."""
+    end = window["end"]
+    row_time = end - F.expr("INTERVAL 1 MILLISECOND") if precision_ms else F.window_time(window)
+    return [window["start"].alias("window_start"), end.alias("window_end"), row_time.alias("row_time")]

@@ -67,3 +67,8 @@ def split_tokens(text: Column, sep: str) -> Column:
 def words(text: Column, sep: str = " ") -> Column:
     """Pieces between single ``sep`` characters, empty pieces removed."""
     return F.filter(F.split(text, sep, -1), lambda w: w != "")
+
+
+def read_csv_table(spark, path: str, schema: str, sep: str = ",") -> DataFrame:
+    """CSV files as a typed table with a declared schema (no inference)."""
+    return spark.read.schema(schema).option("sep", sep).option("mode", "PERMISSIVE").csv(path)
