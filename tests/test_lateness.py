@@ -58,3 +58,15 @@ def test_lateness_edges_golden():
     decide = lambda seen: ("dropped" if seen >= end + delay + late else
                            "revision" if seen >= end + delay else "on_time")
     assert [decide(s) for s in (10_999, 11_000, 30_999, 31_000)] == ["on_time", "revision", "revision", "dropped"]
+
+
+def test_late_emissions_end_at_final_ranking(spark, folder):
+    from pyspark.sql import functions as F
+
+    em = lateness.window_top_items_late_emissions(spark, folder)
+    last = em.groupBy("window_start").agg(F.max("emission").alias("emission"))
+    final = em.join(last, ["window_start", "emission"]).select("window_start", "rank", "item_id", "views")
+    want = lateness.window_top_items_late(spark, folder).select("window_start", "rank", "item_id", "views")
+    assert_same(spark_rows(final), spark_rows(want))
+    dup = em.groupBy("window_start", "emission", "item_id").count().where("count > 1").count()
+    assert dup == 0

@@ -65,3 +65,22 @@ def test_retention_writes_and_drops(spark, tmp_path):
     assert sorted(r.id for r in spark.read.parquet(f"{path}/out_of_range").collect()) == [1, 4]
     loads.retain_partitions(spark, df, path, table, "2026-04-30")
     assert sorted(r.id for r in spark.table(table).collect()) == []
+
+
+def test_keyed_table_replays_and_deletes(spark, folder, tmp_path):
+    from tidewater.plans.changes import cdc_apply_primary_table
+    from tidewater.sinks.keyed_table import apply_to_table, read_table_rows
+    from tidewater.sources.tables import row_changes
+
+    ch = row_changes(spark, folder).where("database = 'shop_0' AND `table` = 'user_0'")
+    seqs = sorted(r.seq for r in ch.select("seq").collect())
+    cut = seqs[len(seqs) // 2] if seqs else 0
+    path = str(tmp_path / "pk")
+    apply_to_table(spark, path, ch.where(F.col("seq") <= cut), "id")
+    apply_to_table(spark, path, ch, "id")
+    apply_to_table(spark, path, ch.where(F.col("seq") <= cut), "id")
+    got = read_table_rows(spark, path).drop("_key")
+    want = cdc_apply_primary_table(spark, folder).drop("updated_ms")
+    from tests.oracle import assert_same, spark_rows
+
+    assert_same(spark_rows(got), spark_rows(want))

@@ -294,3 +294,46 @@ def pair_with_timeout(spark: SparkSession, folder: str, ttl_ms: int = 2000) -> D
 
     return keyed_fold(seen, ["user_id"], ["seq"], Machine,
                       "user_id string, view_seq bigint, click_seq bigint, outcome string")
+
+
+class RankingEmissions(KeyedStep):
+    """Per window: the ranking at window end, then a revised ranking per late view."""
+
+    n = 3
+
+    def start(self, key):
+        self.key = key
+        self.counts: dict[str, int] = {}
+        self.emitted = 0
+        self.fired = False
+
+    def _rank(self, seq):
+        self.emitted += 1
+        top = sorted(self.counts.items(), key=lambda kv: (-kv[1], kv[0]))[: self.n]
+        return [(self.key[0], self.emitted, seq, r, item, views) for r, (item, views) in enumerate(top, 1)]
+
+    def step(self, row):
+        out = []
+        if row.late and not self.fired:
+            out += self._rank(None)
+            self.fired = True
+        self.counts[row.item_id] = self.counts.get(row.item_id, 0) + 1
+        if row.late:
+            out += self._rank(int(row.seq))
+        return out
+
+    def finish(self):
+        return self._rank(None) if not self.fired else []
+
+
+def window_top_items_late_emissions(spark: SparkSession, folder: str) -> DataFrame:
+    """The rankings a stream with 2 s allowed lateness emits: the ranking of
+    each window when the watermark passes its end, then a revised ranking for
+    every late view counted in it (no item twice within a ranking)."""
+    counted = _counted_views(spark, folder, 20_000, 10_000, 2_000).where("_counted")
+    late = F.col("max_seen").isNotNull() & (F.col("max_seen") >= F.col("_start") + 20_000)
+    rows = counted.select("_start", "seq", "item_id", late.alias("late"))
+    out = keyed_fold(rows, ["_start"], ["late", "seq"], RankingEmissions,
+                     "window_start_ms bigint, emission int, seq bigint, rank int, item_id string, views bigint")
+    return out.select(F.timestamp_millis("window_start_ms").alias("window_start"), "emission", "seq", "rank",
+                      "item_id", "views")
