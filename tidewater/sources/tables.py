@@ -10,13 +10,20 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidewater.session import use_utc
+
 
 def table_path(folder: str, name: str) -> str:
     return f"{folder.rstrip('/')}/{name}.parquet"
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """One table of the folder, as stored."""
+    """One table of the folder, as stored.
+
+    Jobs define days and hours in UTC, so reading a table also sets the
+    session time zone to UTC.
+    """
+    use_utc(spark)
     return spark.read.parquet(table_path(folder, name))
 
 

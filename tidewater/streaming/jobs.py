@@ -139,6 +139,7 @@ def order_log_partitions(spark: SparkSession, source_dir: str, path: str, table:
     written, and their folders are registered at the next batch.
     """
     from tidewater.plans.loads import parse_order_log
+    from tidewater.session import use_utc
     from tidewater.sinks.catalog import (
         add_partitions,
         create_external_table,
@@ -148,6 +149,7 @@ def order_log_partitions(spark: SparkSession, source_dir: str, path: str, table:
     )
     from tidewater.streaming.warehouse import LOG_RECORD_SCHEMA
 
+    use_utc(spark)
     reader = spark.readStream.schema(LOG_RECORD_SCHEMA)
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
