@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tidewater.operators.scan import Running, ordering, prefix_scan
+from tidewater.operators.scan import Running, prefix_scan, prepare
 
 
 def group_aggregate(df: DataFrame, keys: list[str], aggs: list[Column]) -> DataFrame:
@@ -37,9 +37,11 @@ def salted_aggregate(df: DataFrame, keys: list[str], partials: dict[str, Column]
 
 
 def running_values(df: DataFrame, keys: list[str], order: list[str], values: dict[str, Running],
-                   inclusive: bool = True) -> DataFrame:
-    """Running aggregates per key in ``order`` (see :mod:`tidewater.operators.scan`)."""
-    return prefix_scan(df, ordering(df, keys, order), values, inclusive=inclusive)
+                   inclusive: bool = True, dedupe: bool = False) -> DataFrame:
+    """Running aggregates per key in ``order`` (see :mod:`tidewater.operators.scan`);
+    ``dedupe`` removes whole-row copies in the same shuffle."""
+    staged, o = prepare(df, keys, order, dedupe=dedupe)
+    return prefix_scan(staged, o, values, inclusive=inclusive).drop(*o.part)
 
 
 def latest_per_key(df: DataFrame, keys: list[str], order: list[str], cols: list[str]) -> DataFrame:

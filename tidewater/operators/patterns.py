@@ -25,6 +25,7 @@ from tidewater.operators.scan import (
     neighbours,
     ordering,
     prefix_scan,
+    prepare,
     running_count,
     running_max,
     running_min,
@@ -32,14 +33,14 @@ from tidewater.operators.scan import (
 )
 
 
-def streaks(df: DataFrame, keys: list[str], order: list[str], hit: Column, name: str = "streak") -> DataFrame:
+def streaks(df: DataFrame, keys: list[str], order: list[str], hit: Column, name: str = "streak",
+            dedupe: bool = False) -> DataFrame:
     """Add ``name``: how many ``hit`` rows end at each row without a miss between."""
-    staged = df.withColumn("_hit", hit)
-    o = ordering(staged, keys, order)
+    staged, o = prepare(df.withColumn("_hit", hit), keys, order, dedupe=dedupe)
     counted = prefix_scan(staged, o, {"_pos": running_count()})
     last_miss = prefix_scan(counted, o, {"_miss": running_max(F.when(~F.col("_hit"), F.col("_pos")))})
     streak = F.when(F.col("_hit"), F.col("_pos") - F.coalesce(F.col("_miss"), F.lit(0))).otherwise(F.lit(0))
-    return last_miss.withColumn(name, streak.cast("int")).drop("_hit", "_pos", "_miss")
+    return last_miss.withColumn(name, streak.cast("int")).drop("_hit", "_pos", "_miss", *o.part)
 
 
 def step_flags(steps: list[Column]) -> Column:
@@ -48,16 +49,15 @@ def step_flags(steps: list[Column]) -> Column:
 
 
 def adjacent_sequence(df: DataFrame, keys: list[str], order: list[str], steps: list[Column],
-                      fields: list[str]) -> DataFrame:
+                      fields: list[str], dedupe: bool = False) -> DataFrame:
     """Rows that start ``len(steps)`` adjacent rows meeting ``steps`` in order.
 
     Adds ``_next``: the following rows as structs of the order columns and
     ``fields``, nearest first.
     """
-    staged = df.withColumn("_m", step_flags(steps))
-    o = ordering(staged, keys, order)
+    staged, o = prepare(df.withColumn("_m", step_flags(steps)), keys, order, dedupe=dedupe)
     n = len(steps) - 1
-    with_next = neighbours(staged, o, [*fields, "_m"], after=n, next_col="_next")
+    with_next = neighbours(staged, o, [*fields, "_m"], after=n, next_col="_next").drop(*o.part)
     ok = F.col("_m")[0] & (F.size("_next") == n)
     for i in range(1, n + 1):
         ok = ok & F.element_at("_next", i)["_m"][i]
@@ -92,12 +92,12 @@ def band_pairs(left: DataFrame, right: DataFrame, keys: list[str], ts: str, tie:
     return pairs.where(after)
 
 
-def run_numbers(df: DataFrame, keys: list[str], order: list[str], member: Column) -> DataFrame:
+def run_numbers(df: DataFrame, keys: list[str], order: list[str], member: Column,
+                dedupe: bool = False) -> DataFrame:
     """Add ``_run`` (count of non-members so far) and ``_pos`` (running row count).
 
     Consecutive member rows share ``_run``; their ``_pos`` values are consecutive.
     """
-    staged = df.withColumn("_member", member)
-    o = ordering(staged, keys, order)
+    staged, o = prepare(df.withColumn("_member", member), keys, order, dedupe=dedupe)
     return prefix_scan(staged, o, {"_run": running_sum(F.when(~F.col("_member"), 1).otherwise(0)),
-                                   "_pos": running_count()})
+                                   "_pos": running_count()}).drop(*o.part)

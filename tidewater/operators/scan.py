@@ -18,8 +18,13 @@ carries what crosses bucket edges:
   each row can see the ``before`` rows preceding it and the ``after`` rows
   following it in the key's order.
 
-The big input is shuffled once, by (key, bucket); the summaries have at most
-``buckets`` rows per key, which bounds anything broadcast.
+Keys are carried as non-null surrogate columns (the value as text and a null
+flag), so null keys form a group of their own and every join is a plain
+equi-join on the partitioning columns.  :func:`prepare` shuffles the input
+once by (key, bucket) -- removing redelivered copies in the same shuffle when
+asked -- and any number of scans over that frame then add no shuffle of the
+big input; the summaries have at most ``buckets`` rows per key, which bounds
+anything broadcast.
 """
 
 from __future__ import annotations
@@ -30,6 +35,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 _B = "_scan_bucket"
+_NULL_KEY = "\u0000"
 
 
 def default_buckets(df: DataFrame) -> int:
@@ -40,11 +46,25 @@ def default_buckets(df: DataFrame) -> int:
 
 @dataclass(frozen=True)
 class Ordering:
-    """Rows per ``keys`` in ``order``; ``bucket`` is monotone in ``order[0]``."""
+    """Rows per ``keys`` in ``order``; ``bucket`` is monotone in ``order[0]``.
+
+    ``staged`` marks an ordering made by :func:`prepare`: the frame already
+    carries the key and bucket columns and is partitioned by them, so scans
+    over it add no shuffle and keep those columns for the next scan.
+    """
 
     keys: tuple[str, ...]
     order: tuple[str, ...]
     bucket: Column
+    staged: bool = False
+
+    @property
+    def key_cols(self) -> list[str]:
+        return [c for i in range(len(self.keys)) for c in (f"_scan_k{i}", f"_scan_n{i}")]
+
+    @property
+    def part(self) -> list[str]:
+        return [*self.key_cols, _B]
 
 
 _POINTS: dict[tuple[str, int, int], list[int]] = {}
@@ -93,6 +113,37 @@ def bucket_of(value: Column, points: list[int]) -> Column:
     return tree(0, len(points)).cast("int")
 
 
+def _stage(df: DataFrame, order: Ordering) -> DataFrame:
+    """Add the surrogate key columns and the bucket (a staged frame has them)."""
+    if order.staged:
+        return df
+    cols = []
+    for i, k in enumerate(order.keys):
+        cols.append(F.coalesce(F.col(k).cast("string"), F.lit(_NULL_KEY)).alias(f"_scan_k{i}"))
+        cols.append(F.col(k).isNull().alias(f"_scan_n{i}"))
+    return df.select("*", *cols, order.bucket.alias(_B))
+
+
+def _unstage(df: DataFrame, order: Ordering) -> DataFrame:
+    return df if order.staged else df.drop(*order.part)
+
+
+def prepare(df: DataFrame, keys: list[str] | tuple[str, ...], order: list[str] | tuple[str, ...],
+            dedupe: bool = False, buckets: int | None = None) -> tuple[DataFrame, Ordering]:
+    """Shuffle ``df`` once by (key, bucket) for any number of scans.
+
+    With ``dedupe`` whole-row copies are removed in the same shuffle (copies
+    share their key and bucket, so they meet in one partition).  Returns the
+    staged frame and its :class:`Ordering`; scans over it keep the staging
+    columns, which a final ``select`` drops.
+    """
+    plain = ordering(df, keys, order, buckets)
+    staged = _stage(df, plain).repartition(*plain.part)
+    if dedupe:
+        staged = staged.distinct()
+    return staged, Ordering(plain.keys, plain.order, F.col(_B), staged=True)
+
+
 @dataclass(frozen=True)
 class Running:
     """One running value: ``kind`` in sum, count, min, max over ``expr``."""
@@ -132,6 +183,18 @@ def running_min(expr) -> Running:
     return Running("min", F.col(expr) if isinstance(expr, str) else expr)
 
 
+def _join_carry(left: DataFrame, carry: DataFrame, order: Ordering) -> DataFrame:
+    """Left join of the per-(key, bucket) carry onto the rows.
+
+    The join columns are the (non-null) partitioning columns, so a staged frame
+    is not shuffled again; without keys the carry has at most one row per bucket
+    and is broadcast.
+    """
+    if not order.keys:
+        carry = F.broadcast(carry)
+    return left.join(carry, order.part, "left")
+
+
 def prefix_scan(df: DataFrame, order: Ordering, values: dict[str, Running], inclusive: bool = True) -> DataFrame:
     """Add one column per ``values`` entry: its running value per key in order.
 
@@ -139,35 +202,17 @@ def prefix_scan(df: DataFrame, order: Ordering, values: dict[str, Running], incl
     the value over strictly earlier rows (null, or 0 for counts, at a key's
     first row).
     """
-    keys = list(order.keys)
-    part = [*keys, _B]
-    staged = df.withColumn(_B, order.bucket)
+    keys, part = order.key_cols, order.part
+    staged = _stage(df, order)
     totals = staged.groupBy(*part).agg(*[v.local().alias(n) for n, v in values.items()])
     earlier = Window.partitionBy(*keys).orderBy(_B).rowsBetween(Window.unboundedPreceding, -1)
     carry = totals.select(*part, *[v.merge(n).over(earlier).alias(f"_carry_{n}") for n, v in values.items()])
     upto = 0 if inclusive else -1
     within = Window.partitionBy(*part).orderBy(*order.order).rowsBetween(Window.unboundedPreceding, upto)
-    out = _join_on(staged, carry, part, broadcast=not keys)
+    out = _join_carry(staged, carry, order)
     for n, v in values.items():
         out = out.withColumn(n, v.combine(F.col(f"_carry_{n}"), v.local().over(within)))
-    return out.drop(_B, *[f"_carry_{n}" for n in values])
-
-
-def _join_on(left: DataFrame, right: DataFrame, cols: list[str], broadcast: bool = False) -> DataFrame:
-    """Left join on ``cols`` with null-safe equality, keeping one copy of them.
-
-    ``broadcast`` is for a right side whose size is bounded by construction
-    (at most one row per bucket).  Null keys form a group of their own, as they do in ``groupBy`` and window
-    partitions, so their rows still get their carry.  Null-safe keys also keep
-    Spark from inferring ``IS NOT NULL`` filters on one side only, which leaves
-    both branches over the same input identical and lets them share a shuffle.
-    """
-    renamed = right.select(*[F.col(c).alias(f"_r_{c}") for c in cols],
-                           *[F.col(c) for c in right.columns if c not in cols])
-    if broadcast:
-        renamed = F.broadcast(renamed)
-    cond = [left[c].eqNullSafe(renamed[f"_r_{c}"]) for c in cols]
-    return left.join(renamed, cond, "left").drop(*[f"_r_{c}" for c in cols])
+    return _unstage(out.drop(*[f"_carry_{n}" for n in values]), order)
 
 
 def _last(arr: Column, k: int) -> Column:
@@ -182,10 +227,9 @@ def neighbours(df: DataFrame, order: Ordering, fields: list[str], before: int =
     first, of up to ``before`` rows; ``next_col`` likewise, nearest first, of up
     to ``after`` rows.  Neighbours never cross keys.
     """
-    keys = list(order.keys)
-    part = [*keys, _B]
+    keys, part = order.key_cols, order.part
     rec = F.struct(*[F.col(c) for c in order.order], *[F.col(c) for c in fields if c not in order.order])
-    staged = df.withColumn(_B, order.bucket).withColumn("_rec", rec)
+    staged = _stage(df, order).withColumn("_rec", rec)
     w = Window.partitionBy(*part).orderBy(*order.order)
     staged = staged.withColumn("_pos", F.row_number().over(w)).withColumn(
         "_cnt", F.count(F.lit(1)).over(w.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)))
@@ -208,9 +252,9 @@ def neighbours(df: DataFrame, order: Ordering, fields: list[str], before: int =
         edge = edge.withColumn("_cn", F.slice(F.flatten(F.collect_list("_head").over(wb.rowsBetween(1, after))),
                                               1, after))
         carry_cols.append("_cn")
-    out = _join_on(staged, edge.select(*carry_cols), part)
+    out = _join_carry(staged, edge.select(*carry_cols), order)
     if before:
         out = out.withColumn(prev_col, _last(F.concat("_cp", "_lp"), before))
     if after:
         out = out.withColumn(next_col, F.slice(F.concat("_ln", "_cn"), 1, after))
-    return out.drop(_B, "_rec", "_pos", "_cnt", "_lp", "_ln", "_cp", "_cn")
+    return _unstage(out.drop("_rec", "_pos", "_cnt", "_lp", "_ln", "_cp", "_cn"), order)

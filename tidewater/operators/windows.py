@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tidewater.operators.scan import Ordering, neighbours, ordering, prefix_scan, running_count, running_sum
+from tidewater.operators.scan import neighbours, prepare, prefix_scan, running_count, running_sum
 
 
 def event_time(ms: str = "ts_ms") -> Column:
@@ -36,35 +36,40 @@ def hop(df: DataFrame, keys: list[str], ts: Column, size: str, slide: str, aggs:
 
 
 def session_numbers(df: DataFrame, keys: list[str], ts_ms: str, tie: str, gap_ms: int,
-                    order: Ordering | None = None) -> DataFrame:
+                    dedupe: bool = False) -> DataFrame:
     """Add ``session_no``: sessions split where consecutive rows are more than ``gap_ms`` apart.
 
     A row starts a session when its predecessor in (``ts_ms``, ``tie``) order
     is missing or more than ``gap_ms`` earlier; the session number is the
-    running count of starts.
+    running count of starts.  Both steps run over one (key, bucket) shuffle;
+    ``dedupe`` removes whole-row copies in that same shuffle.
     """
-    order = order or ordering(df, keys, [ts_ms, tie])
-    with_prev = neighbours(df, order, [], before=1)
+    staged, order = prepare(df, keys, [ts_ms, tie], dedupe=dedupe)
+    with_prev = neighbours(staged, order, [], before=1)
     prev_ts = F.element_at(F.col("_prev"), -1)[ts_ms]
     flagged = with_prev.withColumn(
         "_start", F.when(F.size("_prev") == 0, 1).when(F.col(ts_ms) - prev_ts > gap_ms, 1).otherwise(0)
     ).drop("_prev")
-    return prefix_scan(flagged, order, {"session_no": running_sum("_start")}).drop("_start")
+    out = prefix_scan(flagged, order, {"session_no": running_sum("_start")})
+    return out.drop("_start", *order.part)
 
 
-def sessions(df: DataFrame, keys: list[str], ts_ms: str, tie: str, gap_ms: int, aggs: list[Column]) -> DataFrame:
+def sessions(df: DataFrame, keys: list[str], ts_ms: str, tie: str, gap_ms: int, aggs: list[Column],
+             dedupe: bool = False) -> DataFrame:
     """One row per session with ``session_start_ms``, ``session_last_ms`` and ``aggs``."""
-    numbered = session_numbers(df, keys, ts_ms, tie, gap_ms)
+    numbered = session_numbers(df, keys, ts_ms, tie, gap_ms, dedupe=dedupe)
     return numbered.groupBy(*keys, "session_no").agg(
         F.min(ts_ms).alias("session_start_ms"), F.max(ts_ms).alias("session_last_ms"), *aggs)
 
 
-def row_numbers(df: DataFrame, keys: list[str], order: list[str], name: str = "row_no") -> DataFrame:
+def row_numbers(df: DataFrame, keys: list[str], order: list[str], name: str = "row_no",
+                dedupe: bool = False) -> DataFrame:
     """``row_number()`` per key in ``order``, computed without one task per key."""
-    return prefix_scan(df, ordering(df, keys, order), {name: running_count()})
+    staged, o = prepare(df, keys, order, dedupe=dedupe)
+    return prefix_scan(staged, o, {name: running_count()}).drop(*o.part)
 
 
-def count_windows(df: DataFrame, keys: list[str], order: list[str], n: int) -> DataFrame:
+def count_windows(df: DataFrame, keys: list[str], order: list[str], n: int, dedupe: bool = False) -> DataFrame:
     """Add ``window_no``: every ``n`` consecutive rows of a key form one window."""
-    numbered = row_numbers(df, keys, order, "_rn")
+    numbered = row_numbers(df, keys, order, "_rn", dedupe=dedupe)
     return numbered.withColumn("window_no", F.floor((F.col("_rn") - 1) / n).cast("long") + 1).drop("_rn")

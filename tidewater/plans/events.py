@@ -17,8 +17,8 @@ from tidewater.operators.aggregates import (
     salted_aggregate,
     top_n,
 )
-from tidewater.operators.scan import neighbours, ordering, running_count, running_max, running_min, running_sum
-from tidewater.sources.tables import actions, actions_of, read_table
+from tidewater.operators.scan import neighbours, prepare, running_count, running_max, running_min, running_sum
+from tidewater.sources.tables import actions, actions_of, actions_rows, read_table
 
 MONEY = "decimal(22,2)"
 ONCE = "(SELECT DISTINCT * FROM actions)"
@@ -26,8 +26,8 @@ ONCE = "(SELECT DISTINCT * FROM actions)"
 
 def running_keyed_sum(spark: SparkSession, folder: str) -> DataFrame:
     """Rolling per-user recharge total, one row per recharge in arrival order."""
-    df = actions_of(spark, folder, "recharge", cols=["seq", "user_id", "amount"])
-    out = running_values(df, ["user_id"], ["seq"], {"running_total": running_sum("amount")})
+    df = actions_rows(spark, folder, "recharge", cols=["seq", "user_id", "amount"])
+    out = running_values(df, ["user_id"], ["seq"], {"running_total": running_sum("amount")}, dedupe=True)
     return out.select("seq", "user_id", "amount",
                       F.coalesce("running_total", F.lit(0)).cast(MONEY).alias("running_total"))
 
@@ -104,8 +104,8 @@ FROM {ONCE} GROUP BY user_id
 
 def running_min_record(spark: SparkSession, folder: str) -> DataFrame:
     """Per reading, the user's lowest reading so far and the earliest row holding it."""
-    df = actions_of(spark, folder, "heartbeat", cols=["seq", "user_id", "apm"]).where(F.col("apm").isNotNull())
-    out = running_values(df, ["user_id"], ["seq"], {"_m": running_min(F.struct("apm", "seq"))})
+    df = actions_rows(spark, folder, "heartbeat", cols=["seq", "user_id", "apm"]).where(F.col("apm").isNotNull())
+    out = running_values(df, ["user_id"], ["seq"], {"_m": running_min(F.struct("apm", "seq"))}, dedupe=True)
     return out.select("seq", "user_id", "apm", F.col("_m.apm").alias("min_apm"), F.col("_m.seq").alias("min_seq"))
 
 
@@ -121,9 +121,9 @@ FROM r
 
 def running_max_record(spark: SparkSession, folder: str) -> DataFrame:
     """Per recharge, the largest recharge so far over all users, earliest on ties."""
-    df = actions_of(spark, folder, "recharge", cols=["seq", "amount", "user_id"]).where(F.col("amount").isNotNull())
+    df = actions_rows(spark, folder, "recharge", cols=["seq", "amount", "user_id"]).where(F.col("amount").isNotNull())
     best = F.struct(F.col("amount"), (-F.col("seq")).alias("neg_seq"), F.col("user_id"))
-    out = running_values(df, [], ["seq"], {"_m": running_max(best)})
+    out = running_values(df, [], ["seq"], {"_m": running_max(best)}, dedupe=True)
     return out.select("seq", "amount", F.col("_m.amount").alias("max_amount"),
                       (-F.col("_m.neg_seq")).alias("max_seq"), F.col("_m.user_id").alias("max_user_id"))
 
@@ -140,9 +140,9 @@ FROM m
 
 def running_history(spark: SparkSession, folder: str, depth: int = 5) -> DataFrame:
     """Per recharge, the user's last ``depth`` recharges so far (amount, arrival time)."""
-    df = actions_of(spark, folder, "recharge", cols=["seq", "user_id", "amount", "arrival_ts"])
-    order = ordering(df, ["user_id"], ["seq"])
-    out = neighbours(df, order, ["amount", "arrival_ts"], before=depth - 1)
+    df = actions_rows(spark, folder, "recharge", cols=["seq", "user_id", "amount", "arrival_ts"])
+    staged, order = prepare(df, ["user_id"], ["seq"], dedupe=True)
+    out = neighbours(staged, order, ["amount", "arrival_ts"], before=depth - 1)
     me = F.struct(F.col("seq"), F.col("amount"), F.col("arrival_ts"))
     hist = F.transform(F.concat("_prev", F.array(me)),
                        lambda r: F.struct(r["amount"].alias("amount"), r["arrival_ts"].alias("arrival_ts")))
@@ -160,8 +160,8 @@ FROM r
 
 def retract_log(spark: SparkSession, folder: str) -> DataFrame:
     """Per-user recharge totals as a retract log: old result withdrawn, new added."""
-    df = actions_of(spark, folder, "recharge", cols=["seq", "user_id", "amount"])
-    out = running_values(df, ["user_id"], ["seq"], {"n": running_count(), "s": running_sum("amount")})
+    df = actions_rows(spark, folder, "recharge", cols=["seq", "user_id", "amount"])
+    out = running_values(df, ["user_id"], ["seq"], {"n": running_count(), "s": running_sum("amount")}, dedupe=True)
     total = F.coalesce(F.col("s"), F.lit(0))
     prev_total = total - F.coalesce(F.col("amount"), F.lit(0))
     rows = F.array(

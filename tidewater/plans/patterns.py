@@ -7,8 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidewater.operators.patterns import adjacent_sequence, band_pairs, first_later, run_numbers, streaks
-from tidewater.operators.scan import neighbours, ordering, prefix_scan, running_count, running_max
-from tidewater.sources.tables import actions, actions_of
+from tidewater.operators.scan import neighbours, prefix_scan, prepare, running_count, running_max
+from tidewater.sources.tables import actions_rows
 
 ONCE = "(SELECT DISTINCT * FROM actions)"
 ORDER = ["ts_ms", "seq"]
@@ -16,8 +16,8 @@ ORDER = ["ts_ms", "seq"]
 
 def login_fail_alerts(spark: SparkSession, folder: str, n: int = 3) -> DataFrame:
     """Alert on a user's ``n``-th consecutive failed login and each further one (arrival order)."""
-    df = actions(spark, folder, cols=["user_id", "seq", "ts_ms", "action"])
-    out = streaks(df, ["user_id"], ["seq"], F.col("action") == "login_fail")
+    df = actions_rows(spark, folder, cols=["user_id", "seq", "ts_ms", "action"])
+    out = streaks(df, ["user_id"], ["seq"], F.col("action") == "login_fail", dedupe=True)
     return out.where(F.col("streak") >= n).select("user_id", "seq", "ts_ms", "streak")
 
 
@@ -33,9 +33,9 @@ WHERE action = 'login_fail' AND pos - coalesce(miss, 0) >= 3
 
 def status_sequence_matches(spark: SparkSession, folder: str, within_ms: int = 1000) -> DataFrame:
     """Three adjacent events login, failed login, login within ``within_ms``, per user in time order."""
-    df = actions(spark, folder, cols=["user_id", "seq", "ts_ms", "action"])
+    df = actions_rows(spark, folder, cols=["user_id", "seq", "ts_ms", "action"])
     a = F.col("action")
-    m = adjacent_sequence(df, ["user_id"], ORDER, [a == "login", a == "login_fail", a == "login"], [])
+    m = adjacent_sequence(df, ["user_id"], ORDER, [a == "login", a == "login_fail", a == "login"], [], dedupe=True)
     second, third = F.element_at("_next", 1), F.element_at("_next", 2)
     m = m.where(third["ts_ms"] - F.col("ts_ms") < within_ms)
     return m.select("user_id", F.col("seq").alias("first_seq"), second["seq"].alias("second_seq"),
@@ -54,8 +54,8 @@ FROM o WHERE action = 'login' AND a1 = 'login_fail' AND a2 = 'login' AND t2 - ts
 
 def repeated_runs(spark: SparkSession, folder: str) -> DataFrame:
     """Every contiguous part of every run of consecutive failed logins per user."""
-    df = actions(spark, folder, cols=["user_id", "seq", "ts_ms", "action"])
-    runs = run_numbers(df, ["user_id"], ORDER, F.col("action") == "login_fail").where("_member")
+    df = actions_rows(spark, folder, cols=["user_id", "seq", "ts_ms", "action"])
+    runs = run_numbers(df, ["user_id"], ORDER, F.col("action") == "login_fail", dedupe=True).where("_member")
     a = runs.select("user_id", "_run", F.col("_pos").alias("p1"), F.col("seq").alias("first_seq"))
     b = runs.select("user_id", "_run", F.col("_pos").alias("p2"), F.col("seq").alias("last_seq"))
     pairs = a.join(b, ["user_id", "_run"]).where(F.col("p1") <= F.col("p2"))
@@ -75,8 +75,9 @@ FROM f a JOIN f b ON a.user_id = b.user_id AND a.run = b.run AND a.pos <= b.pos
 def loop_contiguity(spark: SparkSession, folder: str, within_ms: int = 10_000) -> DataFrame:
     """Relaxed loops of failed logins: any stretch of a user's failures (other
     events skipped) whose first and last are less than ``within_ms`` apart."""
-    fails = actions_of(spark, folder, "login_fail", cols=["user_id", "seq", "ts_ms"])
-    numbered = prefix_scan(fails, ordering(fails, ["user_id"], ORDER), {"pos": running_count()})
+    fails = actions_rows(spark, folder, "login_fail", cols=["user_id", "seq", "ts_ms"])
+    staged, order = prepare(fails, ["user_id"], ORDER, dedupe=True)
+    numbered = prefix_scan(staged, order, {"pos": running_count()}).drop(*order.part)
     pairs = band_pairs(numbered, numbered, ["user_id"], "ts_ms", "seq", within_ms, strict_after=False)
     return pairs.select("user_id", F.col("l_seq").alias("first_seq"), F.col("r_seq").alias("last_seq"),
                         (F.col("r_pos") - F.col("l_pos") + 1).cast("int").alias("length"))
@@ -92,7 +93,7 @@ FROM f a JOIN f b ON a.user_id = b.user_id AND a.pos <= b.pos AND b.ts_ms - a.ts
 
 def followed_by_any(spark: SparkSession, folder: str, within_ms: int = 5000) -> DataFrame:
     """Each order with every later payment of the same user within ``within_ms``."""
-    both = actions_of(spark, folder, "order", "pay", cols=["user_id", "seq", "ts_ms", "action"])
+    both = actions_rows(spark, folder, "order", "pay", cols=["user_id", "seq", "ts_ms", "action"]).distinct()
     orders = both.where(F.col("action") == "order").drop("action")
     pays = both.where(F.col("action") == "pay").drop("action")
     pairs = band_pairs(orders, pays, ["user_id"], "ts_ms", "seq", within_ms)
@@ -110,17 +111,17 @@ FROM o a JOIN o b ON a.user_id = b.user_id AND a.action = 'order' AND b.action =
 def negation_patterns(spark: SparkSession, folder: str, within_ms: int = 60_000) -> DataFrame:
     """Carts followed by an order within ``within_ms`` with no view between
     (``not_followed_by``), and carts not directly followed by a view (``not_next``)."""
-    df = actions(spark, folder, cols=["user_id", "seq", "ts_ms", "action"])
-    o = ordering(df, ["user_id"], ORDER)
+    df = actions_rows(spark, folder, cols=["user_id", "seq", "ts_ms", "action"])
+    staged, o = prepare(df, ["user_id"], ORDER, dedupe=True)
     a = F.col("action")
-    views = prefix_scan(df, o, {"_views": running_count(F.when(a == "view", F.lit(1)))}, inclusive=False)
-    nxt = first_later(views, ["user_id"], "ts_ms", "seq", a == "order", ["_views"])
+    views = prefix_scan(staged, o, {"_views": running_count(F.when(a == "view", F.lit(1)))}, inclusive=False)
+    nxt = first_later(views.drop(*o.part), ["user_id"], "ts_ms", "seq", a == "order", ["_views"])
     carts = nxt.where(a == "cart")
     order = F.col("_later")
     ok = order.isNotNull() & (order["ts"] - F.col("ts_ms") < within_ms) & (order["_views"] == F.col("_views"))
     nfb = carts.where(ok).select(F.lit("not_followed_by").alias("pattern"), "user_id",
                                  F.col("seq").alias("cart_seq"), order["tie"].alias("order_seq"))
-    with_next = neighbours(df, o, ["action"], after=1)
+    with_next = neighbours(staged, o, ["action"], after=1).drop(*o.part)
     follower = F.element_at("_next", 1)
     nn = with_next.where((a == "cart") & (F.size("_next") == 1) & (follower["action"] != "view")) \
         .select(F.lit("not_next").alias("pattern"), "user_id", F.col("seq").alias("cart_seq"),
@@ -148,13 +149,13 @@ SELECT 'not_next', user_id, seq, NULL FROM o WHERE action = 'cart' AND next_acti
 def until_segments(spark: SparkSession, folder: str) -> DataFrame:
     """After each login, every prefix of its following views, the loop stopping
     at the next logout or login."""
-    df = actions(spark, folder, cols=["user_id", "seq", "ts_ms", "action"])
-    o = ordering(df, ["user_id"], ORDER)
+    df = actions_rows(spark, folder, cols=["user_id", "seq", "ts_ms", "action"])
+    staged, o = prepare(df, ["user_id"], ORDER, dedupe=True)
     a = F.col("action")
-    counted = prefix_scan(df, o, {"_views": running_count(F.when(a == "view", F.lit(1)))})
+    counted = prefix_scan(staged, o, {"_views": running_count(F.when(a == "view", F.lit(1)))})
     boundary = F.when(a.isin("login", "logout"),
                       F.struct(F.col("ts_ms"), F.col("seq"), (a == "login").alias("is_login"), F.col("_views")))
-    marked = prefix_scan(counted, o, {"_last": running_max(boundary)})
+    marked = prefix_scan(counted, o, {"_last": running_max(boundary)}).drop(*o.part)
     last = F.col("_last")
     views = marked.where((a == "view") & last.isNotNull() & last["is_login"])
     return views.select("user_id", last["seq"].alias("login_seq"), F.col("seq").alias("last_view_seq"),

@@ -10,9 +10,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidewater.operators.scan import neighbours, ordering
+from tidewater.operators.scan import neighbours, prepare
 from tidewater.operators.windows import count_windows, event_time, hop, row_numbers, sessions, tumble
-from tidewater.sources.tables import actions, actions_of, read_table
+from tidewater.sources.tables import actions, actions_of, actions_rows, read_table
 
 MONEY = "decimal(22,2)"
 ONCE = "(SELECT DISTINCT * FROM actions)"
@@ -37,8 +37,8 @@ FROM s WHERE ws + 5000 > ts_ms GROUP BY user_id, ws
 
 def session_window(spark: SparkSession, folder: str, gap_ms: int = 2000) -> DataFrame:
     """Per user, activity sessions split by gaps of more than ``gap_ms``."""
-    df = actions(spark, folder, cols=["user_id", "ts_ms", "seq"])
-    out = sessions(df, ["user_id"], "ts_ms", "seq", gap_ms, [F.count(F.lit(1)).alias("events")])
+    df = actions_rows(spark, folder, cols=["user_id", "ts_ms", "seq"])
+    out = sessions(df, ["user_id"], "ts_ms", "seq", gap_ms, [F.count(F.lit(1)).alias("events")], dedupe=True)
     return out.select("user_id", F.timestamp_millis("session_start_ms").alias("session_start"),
                       F.timestamp_millis(F.col("session_last_ms") + gap_ms).alias("session_end"), "events")
 
@@ -128,8 +128,8 @@ SELECT DISTINCT epoch_ms(ts_ms - (((ts_ms % 60000) + 60000) % 60000)) AS window_
 
 def count_window(spark: SparkSession, folder: str) -> DataFrame:
     """Per user, every two consecutive events in arrival order; an odd last row is dropped."""
-    df = actions(spark, folder, cols=["user_id", "seq", "amount"])
-    win = count_windows(df, ["user_id"], ["seq"], 2)
+    df = actions_rows(spark, folder, cols=["user_id", "seq", "amount"])
+    win = count_windows(df, ["user_id"], ["seq"], 2, dedupe=True)
     out = win.groupBy("user_id", "window_no").agg(
         F.count(F.lit(1)).alias("_n"), F.min("seq").alias("first_seq"), F.max("seq").alias("second_seq"),
         F.sum("amount").cast(MONEY).alias("amount"))
@@ -146,9 +146,9 @@ FROM n GROUP BY user_id, window_no HAVING count(*) = 2
 
 def capped_time_window(spark: SparkSession, folder: str, cap: int = 3) -> DataFrame:
     """In each 10 s arrival window over all users, groups of ``cap`` rows; the rest at window end."""
-    df = actions(spark, folder, cols=["seq", "arrival_ts"]) \
+    df = actions_rows(spark, folder, cols=["seq", "arrival_ts"]) \
         .select("seq", F.window("arrival_ts", "10 seconds").start.alias("window_start"))
-    numbered = row_numbers(df, ["window_start"], ["seq"], "_rn")
+    numbered = row_numbers(df, ["window_start"], ["seq"], "_rn", dedupe=True)
     groups = numbered.withColumn("group_no", F.floor((F.col("_rn") - 1) / cap).cast("long") + 1)
     out = groups.groupBy("window_start", "group_no").agg(
         F.min("seq").alias("first_seq"), F.max("seq").alias("last_seq"), F.count(F.lit(1)).cast("int").alias("rows"))
@@ -166,9 +166,9 @@ FROM n GROUP BY window_start, group_no
 
 def evicting_window(spark: SparkSession, folder: str, every: int = 2, evict: str = "heartbeat") -> DataFrame:
     """Per user and 3 s window, panes of ``every`` rows; ``evict`` rows removed after numbering."""
-    df = actions(spark, folder, cols=["user_id", "seq", "action", "ts_ms"]).select("user_id", "seq", "action",
+    df = actions_rows(spark, folder, cols=["user_id", "seq", "action", "ts_ms"]).select("user_id", "seq", "action",
                                        F.window(event_time(), "3 seconds").start.alias("window_start"))
-    numbered = row_numbers(df, ["user_id", "window_start"], ["seq"], "_rn")
+    numbered = row_numbers(df, ["user_id", "window_start"], ["seq"], "_rn", dedupe=True)
     panes = numbered.withColumn("pane_no", F.floor((F.col("_rn") - 1) / every).cast("long") + 1)
     kept = panes.where(F.col("action") != evict)
     return kept.groupBy("user_id", "window_start", "pane_no").agg(F.sort_array(F.collect_list("seq")).alias("seqs"))
@@ -185,8 +185,9 @@ FROM n WHERE action <> 'heartbeat' GROUP BY user_id, window_start, pane_no
 def over_rows_window(spark: SparkSession, folder: str, preceding: int = 2) -> DataFrame:
     """Per heartbeat, count and sum of readings over it and the user's
     ``preceding`` previous heartbeats in event-time order."""
-    df = actions_of(spark, folder, "heartbeat", cols=["seq", "user_id", "ts_ms", "apm"])
-    out = neighbours(df, ordering(df, ["user_id"], ["ts_ms", "seq"]), ["apm"], before=preceding)
+    df = actions_rows(spark, folder, "heartbeat", cols=["seq", "user_id", "ts_ms", "apm"])
+    staged, order = prepare(df, ["user_id"], ["ts_ms", "seq"], dedupe=True)
+    out = neighbours(staged, order, ["apm"], before=preceding)
     values = F.filter(F.concat(F.transform("_prev", lambda r: r["apm"]), F.array(F.col("apm"))),
                       lambda v: v.isNotNull())
     total = F.aggregate(values, F.lit(0).cast("long"), lambda acc, v: acc + v.cast("long"))

@@ -63,6 +63,18 @@ def actions_of(spark: SparkSession, folder: str, *kinds: str, cols: list | None
     return once(raw, cols)
 
 
+def actions_rows(spark: SparkSession, folder: str, *kinds: str, cols: list | None = None) -> DataFrame:
+    """Events as delivered, copies included, optionally of some ``action`` kinds.
+
+    For jobs that remove the copies inside a later shuffle they need anyway
+    (:func:`tidewater.operators.scan.prepare` with ``dedupe``).
+    """
+    raw = read_table(spark, folder, "actions")
+    if kinds:
+        raw = raw.where(F.col("action").isin(*kinds))
+    return raw.select(*cols) if cols else raw
+
+
 def row_changes(spark: SparkSession, folder: str) -> DataFrame:
     """Decoded database changes, one row per log position ``seq``."""
     return once(read_table(spark, folder, "row_changes"))
