@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tidewater.operators.scan import ordering, prefix_scan, running_max, running_min
+from tidewater.operators.scan import ordering, prefix_scan, prepare, running_max, running_min
 
 DAY_MS = 86_400_000
 
@@ -25,9 +25,13 @@ def valid_clock(ts_ms: str = "ts_ms", arrival: str = "arrival_ts", future_ms: in
 
 
 def max_seen(df: DataFrame, ts_ms: str = "ts_ms", order: str = "seq", name: str = "max_seen",
-             inclusive: bool = False) -> DataFrame:
-    """Add the greatest ``ts_ms`` over rows before (or up to) each row in ``order``."""
-    return prefix_scan(df, ordering(df, [], [order]), {name: running_max(ts_ms)}, inclusive=inclusive)
+             inclusive: bool = False, dedupe: bool = False) -> DataFrame:
+    """Add the greatest ``ts_ms`` over rows before (or up to) each row in ``order``.
+
+    ``dedupe`` removes whole-row copies in the scan's own shuffle.
+    """
+    staged, o = prepare(df, [], [order], dedupe=dedupe)
+    return prefix_scan(staged, o, {name: running_max(ts_ms)}, inclusive=inclusive).drop(*o.part)
 
 
 def first_reaching(df: DataFrame, queries: DataFrame, value: str, query: str, pos: str, name: str) -> DataFrame:

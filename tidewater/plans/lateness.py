@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from tidewater.operators.fold import KeyedStep, keyed_fold
 from tidewater.operators.lateness import classify_lateness, first_reaching, max_seen, valid_clock
 from tidewater.operators.scan import ordering, prefix_scan, running_min, running_sum
-from tidewater.sources.tables import actions, actions_of
+from tidewater.sources.tables import actions, actions_rows
 
 MONEY = "decimal(22,2)"
 VALID = "(SELECT DISTINCT * FROM actions WHERE ts_ms - epoch_us(arrival_ts) // 1000 <= 86400000)"
@@ -22,17 +22,22 @@ VALID = "(SELECT DISTINCT * FROM actions WHERE ts_ms - epoch_us(arrival_ts) // 1
 _SEEN = """max(ts_ms) OVER (ORDER BY seq ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"""
 
 
-def _valid_actions(spark: SparkSession, folder: str, cols: list[str]) -> DataFrame:
-    """Valid events (clock at most a day ahead of arrival) with ``cols``."""
+def _valid_actions(spark: SparkSession, folder: str, cols: list[str], once: bool = True) -> DataFrame:
+    """Valid events (clock at most a day ahead of arrival) with ``cols``.
+
+    With ``once=False`` redelivered copies are kept, for jobs that remove them
+    in a later shuffle (``dedupe`` of the scans).
+    """
     need = list(dict.fromkeys([*cols, "ts_ms", "arrival_ts"]))
-    return actions(spark, folder, cols=need).where(valid_clock()).select(*cols)
+    rows = actions(spark, folder, cols=need) if once else actions_rows(spark, folder, cols=need)
+    return rows.where(valid_clock()).select(*cols)
 
 
 def watermark_replay(spark: SparkSession, folder: str, delay_ms: int = 1000) -> DataFrame:
     """Each valid event with the watermark it met (greatest earlier time minus
     ``delay_ms``) and whether it was behind it."""
-    df = _valid_actions(spark, folder, cols=["seq", "ts_ms"])
-    seen = max_seen(df)
+    df = _valid_actions(spark, folder, ["seq", "ts_ms"], once=False)
+    seen = max_seen(df, dedupe=True)
     wm = F.col("max_seen") - delay_ms
     return seen.select("seq", "ts_ms", wm.alias("watermark_ms"),
                        F.coalesce(F.col("ts_ms") < wm, F.lit(False)).alias("late"))
@@ -46,9 +51,9 @@ SELECT seq, ts_ms, watermark_ms, coalesce(ts_ms < watermark_ms, false) AS late F
 
 def _with_seen(spark: SparkSession, folder: str, keep: F.Column, cols: list[str]) -> DataFrame:
     """Rows matching ``keep`` with ``max_seen`` taken over all valid rows."""
-    df = _valid_actions(spark, folder, list(dict.fromkeys([*cols, "action", "amount"]))) \
+    df = _valid_actions(spark, folder, list(dict.fromkeys([*cols, "action", "amount"])), once=False) \
         .select(*cols, keep.alias("_keep"))
-    return max_seen(df).where("_keep").drop("_keep")
+    return max_seen(df, dedupe=True).where("_keep").drop("_keep")
 
 
 def window_with_lateness_parts(spark: SparkSession, folder: str, size_ms: int = 10_000, delay_ms: int = 1000,
@@ -99,9 +104,9 @@ FROM a GROUP BY user_id, s
 
 def _counted_views(spark: SparkSession, folder: str, size_ms: int, slide_ms: int, lateness_ms: int) -> DataFrame:
     """View rows exploded to the sliding windows they count in."""
-    views = actions_of(spark, folder, "view", cols=["seq", "item_id", "ts_ms", "arrival_ts"]) \
+    views = actions_rows(spark, folder, "view", cols=["seq", "item_id", "ts_ms", "arrival_ts"]) \
         .where(F.col("item_id").isNotNull() & valid_clock()).select("seq", "item_id", "ts_ms")
-    seen = max_seen(views)
+    seen = max_seen(views, dedupe=True)
     last = F.col("ts_ms") - F.pmod(F.col("ts_ms"), F.lit(slide_ms))
     first = last - (size_ms // slide_ms - 1) * slide_ms
     starts = F.sequence(first, last, F.lit(slide_ms))
@@ -202,8 +207,8 @@ def order_pay_outputs(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
 
 def order_pay_outcomes(spark: SparkSession, folder: str, within_ms: int = 5000, delay_ms: int = 1000) -> DataFrame:
     """Each order matched with the user's first later payment, timed out, or late."""
-    valid = _valid_actions(spark, folder, cols=["seq", "user_id", "action", "ts_ms"])
-    seen = max_seen(valid).where(F.col("action").isin("order", "pay"))
+    valid = _valid_actions(spark, folder, ["seq", "user_id", "action", "ts_ms"], once=False)
+    seen = max_seen(valid, dedupe=True).where(F.col("action").isin("order", "pay"))
     late = F.coalesce(F.col("ts_ms") < F.col("max_seen") - delay_ms, F.lit(False))
     staged = seen.withColumn("_late", late)
     live = staged.where(~F.col("_late")).select(
@@ -285,9 +290,9 @@ def pair_with_timeout(spark: SparkSession, folder: str, ttl_ms: int = 2000) -> D
     expires, unpaired, once the greatest event time seen over all users reaches
     its time plus ``ttl_ms``; whatever is pending at the end expires too.
     """
-    rows = actions_of(spark, folder, "view", "click", cols=["seq", "user_id", "action", "ts_ms", "arrival_ts"]) \
+    rows = actions_rows(spark, folder, "view", "click", cols=["seq", "user_id", "action", "ts_ms", "arrival_ts"]) \
         .where(valid_clock()).select("seq", "user_id", "action", "ts_ms")
-    seen = max_seen(rows, name="seen", inclusive=True)
+    seen = max_seen(rows, name="seen", inclusive=True, dedupe=True)
 
     class Machine(PairWithTimeout):
         ttl = ttl_ms
