@@ -143,3 +143,41 @@ def test_order_log_stream_publishes_hours(spark, sf, tmp_path):
     shown = spark.table(table).drop("batch")
     hours = spark.createDataFrame(sorted(ready), "dt string, hr string")
     assert_same(spark_rows(shown.select(*rows.columns)), spark_rows(rows.join(hours, ["dt", "hr"], "left_semi").select(*rows.columns)))
+
+
+def _sorted_with_sentinel(spark, df, folder, parts=3):
+    """Write rows in event-time order, then one far-future row that moves the
+    watermark past every real window (made up for the test)."""
+    from pyspark.sql import Row
+
+    _stream_files(spark, df, "ts_ms", parts, folder)
+    last = df.orderBy(F.col("ts_ms").desc()).limit(1).collect()[0].asDict()
+    last.update({"seq": -1, "user_id": "sentinel", "item_id": "sentinel", "ts_ms": 4_102_444_800_000})
+    spark.createDataFrame([Row(**last)], df.schema).coalesce(1).write.mode("append").parquet(folder)
+    return spark.readStream.schema(ACTION_SCHEMA).option("maxFilesPerTrigger", 1).parquet(folder)
+
+
+def test_top_items_stream_emits_each_window_once(spark, sf, tmp_path):
+    views = read_table(spark, sf, "actions").where("action = 'view' AND item_id IS NOT NULL").dropDuplicates(["seq"])
+    stream = _sorted_with_sentinel(spark, views, str(tmp_path / "src"))
+    sev.top_items_at_window_end(stream, str(tmp_path / "out"), str(tmp_path / "ck")).awaitTermination()
+    got = spark.read.parquet(str(tmp_path / "out")).drop("batch_id")
+    counts = views.groupBy(F.window(F.timestamp_millis("ts_ms"), "20 seconds", "10 seconds").alias("w"), "item_id") \
+        .agg(F.count(F.lit(1)).alias("views"))
+    w = Window.partitionBy("w").orderBy(F.col("views").desc(), F.col("item_id").asc())
+    want = counts.withColumn("rank", F.row_number().over(w)).where("rank <= 3").select(
+        F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), F.col("rank").cast("int"),
+        "item_id", "views")
+    assert_same(spark_rows(got), spark_rows(want))
+
+
+def test_sessions_stream_matches_batch(spark, sf, tmp_path):
+    from tidewater.plans.windows import session_window
+
+    acts = read_table(spark, sf, "actions").dropDuplicates(["seq"])
+    stream = _sorted_with_sentinel(spark, acts, str(tmp_path / "src"))
+    out = sev.sessions_stream(stream, ["user_id"], "2 seconds")
+    (out.writeStream.format("parquet").option("path", str(tmp_path / "out")).option("checkpointLocation", str(tmp_path / "ck"))
+     .trigger(availableNow=True).start().awaitTermination())
+    got = spark.read.parquet(str(tmp_path / "out")).where("user_id <> 'sentinel'")
+    assert_same(spark_rows(got), spark_rows(session_window(spark, sf)))

@@ -133,7 +133,8 @@ def prepare(df: DataFrame, keys: list[str] | tuple[str, ...], order: list[str] |
     """Shuffle ``df`` once by (key, bucket) for any number of scans.
 
     With ``dedupe`` whole-row copies are removed in the same shuffle (copies
-    share their key and bucket, so they meet in one partition).  Returns the
+    share their key and bucket, so they meet in one partition); every column
+    must then be groupable (no maps).  Returns the
     staged frame and its :class:`Ordering`; scans over it keep the staging
     columns, which a final ``select`` drops.
     """

@@ -100,3 +100,37 @@ def kafka_positions(topic: str, partitions: list[int], start_ms: int) -> dict[st
         "assign": json.dumps({topic: partitions}),
         "startingOffsetsByTimestamp": json.dumps({topic: {str(p): start_ms for p in partitions}}),
     }
+
+
+def top_items_at_window_end(views: DataFrame, out_dir: str, checkpoint: str, size: str = "20 seconds",
+                            slide: str = "10 seconds", delay: str = "0 seconds", n: int = 3,
+                            available_now: bool = True) -> StreamingQuery:
+    """The ``n`` most viewed items per sliding window, emitted once per window.
+
+    Counts per (window, item) run in append mode, so a window's counts leave
+    the state store exactly once, when the watermark passes its end plus
+    ``delay``; each micro-batch then ranks the windows it received (a stream
+    cannot rank with ``row_number`` itself) and writes them to its own folder.
+    """
+    from pyspark.sql import Window
+
+    timed = views.withColumn("_ts", F.timestamp_millis("ts_ms")).withWatermark("_ts", delay)
+    counts = timed.groupBy(F.window("_ts", size, slide).alias("w"), "item_id").agg(F.count(F.lit(1)).alias("views"))
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        w = Window.partitionBy("w").orderBy(F.col("views").desc(), F.col("item_id").asc())
+        ranked = batch.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= n)
+        ranked.select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"),
+                      F.col("rank").cast("int"), "item_id", "views") \
+            .write.mode("overwrite").parquet(f"{out_dir}/batch_id={batch_id}")
+
+    q = counts.writeStream.outputMode("append").option("checkpointLocation", checkpoint).foreachBatch(write)
+    return (q.trigger(availableNow=True) if available_now else q.trigger(processingTime="5 seconds")).start()
+
+
+def sessions_stream(events: DataFrame, keys: list[str], gap: str = "2 seconds", delay: str = "1 minute") -> DataFrame:
+    """Per-key sessions of a stream (events with ``ts_ms``), closed when the
+    watermark passes the last event plus ``gap``; append mode emits each once."""
+    timed = events.withColumn("_ts", F.timestamp_millis("ts_ms")).withWatermark("_ts", delay)
+    out = timed.groupBy(*keys, F.session_window("_ts", gap).alias("s")).agg(F.count(F.lit(1)).alias("events"))
+    return out.select(*keys, F.col("s.start").alias("session_start"), F.col("s.end").alias("session_end"), "events")
