@@ -70,3 +70,12 @@ def as_of(facts: DataFrame, versions: DataFrame, keys: list[str], fact_time: Col
 
 def null_struct(dtype: T.DataType) -> Column:
     return F.lit(None).cast(dtype)
+
+
+def window_cogroup(left: DataFrame, right: DataFrame, keys: list[str], window_col: str, fn, schema: str) -> DataFrame:
+    """Both sides' rows per key and window handed to ``fn(left_pdf, right_pdf) -> pdf``.
+
+    A group is one window of one key on each side, so its size is bounded by
+    the window length.
+    """
+    return left.groupBy(*keys, window_col).cogroup(right.groupBy(*keys, window_col)).applyInPandas(fn, schema)

@@ -73,3 +73,14 @@ def count_windows(df: DataFrame, keys: list[str], order: list[str], n: int, dedu
     """Add ``window_no``: every ``n`` consecutive rows of a key form one window."""
     numbered = row_numbers(df, keys, order, "_rn", dedupe=dedupe)
     return numbered.withColumn("window_no", F.floor((F.col("_rn") - 1) / n).cast("long") + 1).drop("_rn")
+
+
+def window_apply(df: DataFrame, keys: list[str], ts: Column, size: str, fn, schema: str) -> DataFrame:
+    """Hand each key's tumbling window, with its bounds, to ``fn(pdf) -> pdf``.
+
+    The group handed over is one window of one key, so its size is bounded by
+    the window length; ``window_start`` and ``window_end`` are columns of it.
+    """
+    staged = df.withColumn("_w", F.window(ts, size)).withColumn("window_start", F.col("_w.start")) \
+        .withColumn("window_end", F.col("_w.end")).drop("_w")
+    return staged.groupBy(*keys, "window_start").applyInPandas(fn, schema)
