@@ -128,3 +128,20 @@ def test_stream_fold_matches_batch_closes(spark, sf, tmp_path):
             last[r[0]] = r
     assert set(got) <= set(batch)
     assert set(batch) - set(got) <= {r for r in batch if r[4] == "timeout" and last[r[0]] == r}
+
+
+def test_retract_stream_matches_batch(spark, sf, tmp_path):
+    from tidewater.plans.events import retract_log
+    from tidewater.streaming.state import retract_stream
+
+    acts = read_table(spark, sf, "actions")
+    parts = _files(acts, "seq", 3, str(tmp_path / "staged"))
+    src = str(tmp_path / "src")
+    for p in parts:
+        _move_in(spark, p, src)
+    rech = jobs.read_actions(spark, src, max_files=1).where("action = 'recharge'") \
+        .withWatermark("arrival_ts", "2 days").dropDuplicatesWithinWatermark(["seq"])
+    (retract_stream(rech).writeStream.format("parquet").option("path", str(tmp_path / "out"))
+     .option("checkpointLocation", str(tmp_path / "ck")).trigger(availableNow=True).start().awaitTermination())
+    got = spark.read.parquet(str(tmp_path / "out"))
+    assert_same(spark_rows(got), spark_rows(retract_log(spark, sf)))

@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import pickle
 from collections.abc import Callable, Iterator
+from decimal import Decimal
 
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -42,3 +43,33 @@ def stream_fold(df: DataFrame, keys: list[str], order: list[str], factory: Calla
 
     return df.groupBy(*keys).applyInPandasWithState(
         run, schema, "machine binary", "append", GroupStateTimeout.NoTimeout)
+
+
+class RetractTotals(KeyedStep):
+    """Per key, running count and sum of ``amount``; each row withdraws the
+    previous totals and adds the new ones (a retract log)."""
+
+    def start(self, key):
+        self.key = key
+        self.n = 0
+        self.total = None
+
+    def step(self, row):
+        out = []
+        if self.n:
+            out.append((self.key[0], int(row.seq), False, self.n, self.total))
+        amount = row.amount
+        self.n += 1
+        base = self.total if self.total is not None else Decimal(0)
+        self.total = base + (amount if amount is not None else Decimal(0))
+        out.append((self.key[0], int(row.seq), True, self.n, self.total))
+        return out
+
+
+RETRACT_SCHEMA = "user_id string, seq bigint, flag boolean, recharges bigint, total_amount decimal(22,2)"
+
+
+def retract_stream(recharges: DataFrame) -> DataFrame:
+    """Retract log of per-user recharge totals from a stream of recharge rows."""
+    return stream_fold(recharges.select("user_id", "seq", "amount"), ["user_id"], ["seq"], RetractTotals,
+                       RETRACT_SCHEMA)
