@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from tidewater.operators.process import KeyedProcessor, keyed_process
 from tidewater.operators.scan import neighbours, ordering
 from tidewater.operators.udf import custom_aggregate, enrich_async, map_with_setup, sum_count_mean
-from tidewater.sources.tables import actions, actions_of
+from tidewater.sources.tables import actions
 
 ONCE = "(SELECT DISTINCT * FROM actions)"
 
