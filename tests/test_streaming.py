@@ -145,3 +145,21 @@ def test_retract_stream_matches_batch(spark, sf, tmp_path):
      .option("checkpointLocation", str(tmp_path / "ck")).trigger(availableNow=True).start().awaitTermination())
     got = spark.read.parquet(str(tmp_path / "out"))
     assert_same(spark_rows(got), spark_rows(retract_log(spark, sf)))
+
+
+def test_live_entries_stream_matches_batch(spark, sf, tmp_path):
+    from tidewater.plans.stateful import LiveEntries, live_entries
+    from tidewater.streaming.state import stream_fold
+
+    acts = read_table(spark, sf, "actions")
+    parts = _files(acts, "seq", 3, str(tmp_path / "staged"))
+    src = str(tmp_path / "src")
+    for p in parts:
+        _move_in(spark, p, src)
+    rows = jobs.read_actions(spark, src, max_files=1).where("item_id IS NOT NULL") \
+        .withWatermark("arrival_ts", "2 days").dropDuplicatesWithinWatermark(["seq"]) \
+        .select("user_id", "seq", "item_id", F.unix_micros("arrival_ts").alias("at_us"))
+    out = stream_fold(rows, ["user_id"], ["seq"], LiveEntries, "seq bigint, user_id string, live_items array<string>")
+    (out.writeStream.format("parquet").option("path", str(tmp_path / "out"))
+     .option("checkpointLocation", str(tmp_path / "ck")).trigger(availableNow=True).start().awaitTermination())
+    assert_same(spark_rows(spark.read.parquet(str(tmp_path / "out"))), spark_rows(live_entries(spark, sf)))

@@ -118,11 +118,26 @@ class LiveEntries(KeyedStep):
         return [(int(row.seq), self.key[0], live)]
 
 
-def live_entries(spark: SparkSession, folder: str) -> DataFrame:
-    """Per event, the user's items touched within the last three seconds of arrival time."""
-    df = actions(spark, folder, cols=["user_id", "seq", "item_id", "arrival_ts"]).where(F.col("item_id").isNotNull()) \
+def live_entries(spark: SparkSession, folder: str, ttl_us: int = 3_000_000) -> DataFrame:
+    """Per event, the user's items touched within the last three seconds of arrival time.
+
+    Arrival order follows seq, so an item is live at a row exactly when the
+    user wrote it at or before that row less than ``ttl_us`` earlier.  That is a
+    time-bucketed self-join of each row with the user's writes in the window
+    before it, so a busy account is split by time instead of being folded in
+    one task.  (On a stream the same state is kept by :class:`LiveEntries`.)
+    """
+    from tidewater.operators.joins import interval_join
+
+    rows = actions(spark, folder, cols=["user_id", "seq", "item_id", "arrival_ts"]).where(F.col("item_id").isNotNull()) \
         .select("user_id", "seq", "item_id", F.unix_micros("arrival_ts").alias("at_us"))
-    return keyed_fold(df, ["user_id"], ["seq"], LiveEntries, "seq bigint, user_id string, live_items array<string>")
+    at = rows.select("user_id", F.col("seq").alias("r_seq"), F.col("at_us").alias("r_us"))
+    writes = rows.select("user_id", F.col("seq").alias("w_seq"), F.col("item_id").alias("w_item"),
+                         F.col("at_us").alias("w_us"))
+    pairs = interval_join(at, writes, ["user_id"], "r_us", "w_us", -(ttl_us - 1), 0) \
+        .where(F.col("w_seq") <= F.col("r_seq"))
+    live = pairs.groupBy("r_seq", "user_id").agg(F.sort_array(F.collect_set("w_item")).alias("live_items"))
+    return live.select(F.col("r_seq").alias("seq"), "user_id", "live_items")
 
 
 LIVE_ENTRIES_SQL = f"""
