@@ -235,7 +235,7 @@ def late_data_audit(spark: SparkSession, folder: str) -> DataFrame:
 
 
 LATE_DATA_AUDIT_SQL = f"""
-WITH t AS (SELECT date_trunc('hour', arrival_ts) AS hour, epoch_us(arrival_ts) // 1000 - ts_ms AS lag FROM {ONCE})
+WITH t AS (SELECT date_trunc('hour', arrival_ts AT TIME ZONE 'UTC') AS hour, epoch_us(arrival_ts) // 1000 - ts_ms AS lag FROM {ONCE})
 SELECT hour,
        count(*) FILTER (WHERE lag >= -86400000 AND lag <= 60000) AS on_time,
        count(*) FILTER (WHERE lag > 60000 AND lag <= 3600000) AS late,

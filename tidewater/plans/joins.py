@@ -222,7 +222,7 @@ def region_revenue_rank(spark: SparkSession, folder: str, n: int = 3) -> DataFra
 REGION_REVENUE_RANK_SQL = """
 WITH p AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY event_id ORDER BY seq) AS rn
            FROM actions WHERE action = 'pay' AND amount IS NOT NULL) WHERE rn = 1),
-v AS (SELECT p.*, (SELECT max(snapshot_ts) FROM profile_snapshots s WHERE s.snapshot_ts <= epoch_ms(p.ts_ms)) AS vt FROM p),
+v AS (SELECT p.*, (SELECT max(snapshot_ts) FROM profile_snapshots s WHERE epoch_ms(s.snapshot_ts) <= p.ts_ms) AS vt FROM p),
 j AS (SELECT CAST(epoch_ms(v.ts_ms) AS DATE) AS day, coalesce(s.region, 'unknown') AS region, v.amount
       FROM v LEFT JOIN profile_snapshots s ON s.snapshot_ts = v.vt AND s.user_id = v.user_id),
 d AS (SELECT day, region, CAST(sum(amount) AS DECIMAL(22,2)) AS revenue, count(*) AS pays FROM j GROUP BY 1, 2),
@@ -267,7 +267,7 @@ s AS (SELECT user_id, sid, min(ts_ms) AS s0, max(ts_ms) AS s1, count(*) AS event
       FROM g GROUP BY user_id, sid)
 SELECT user_id, epoch_ms(s0) AS session_start, epoch_ms(s1) AS session_end, events, views, pays, paid_amount,
        (SELECT arg_max(region, snapshot_ts) FROM profile_snapshots p
-         WHERE p.user_id = s.user_id AND p.snapshot_ts <= epoch_ms(s.s0)) AS region
+         WHERE p.user_id = s.user_id AND epoch_ms(p.snapshot_ts) <= s.s0) AS region
 FROM s
 """
 
