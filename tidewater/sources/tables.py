@@ -75,9 +75,9 @@ def actions_rows(spark: SparkSession, folder: str, *kinds: str, cols: list | Non
     return raw.select(*cols) if cols else raw
 
 
-def row_changes(spark: SparkSession, folder: str) -> DataFrame:
-    """Decoded database changes, one row per log position ``seq``."""
-    return once(read_table(spark, folder, "row_changes"))
+def row_changes(spark: SparkSession, folder: str, cols: list | None = None) -> DataFrame:
+    """Decoded database changes, one row per log position ``seq`` (``cols`` must include it)."""
+    return once(read_table(spark, folder, "row_changes"), cols)
 
 
 def log_records(spark: SparkSession, folder: str, topic: str | None = None,
