@@ -60,3 +60,38 @@ def test_scans_match_sequential_replay(spark, rows, points):
             best = v if best is None else max(best, v)
             want[i] = (total, best, [x for _, x in seqs[max(0, pos - 2):pos]], [x for _, x in seqs[pos + 1:pos + 2]])
     assert got == want
+
+
+@SETTINGS
+@given(st.lists(st.tuples(st.sampled_from(["hot", "hot", "hot", "q"]), st.integers(0, 9)), min_size=1, max_size=80),
+       st.integers(1, 12))
+def test_chunked_batches_match_fold(spark, rows, buckets):
+    from tidewater.operators.batching import count_or_timeout_batches
+
+    # Arrival times grow along seq; the gaps decide timeouts (wait of 5 units).
+    data, t = [], 0
+    for i, (k, gap) in enumerate(rows):
+        t += gap
+        data.append((k, i, t))
+    want, state = [], {}
+    for k, seq, at in data:
+        cur, first = state.get(k, ([], None))
+        if cur and at >= first + 5:
+            want.append((k, cur[0], len(cur), tuple(cur), "timeout"))
+            cur = []
+        if not cur:
+            first = at
+        cur = cur + [seq]
+        if len(cur) == 3:
+            want.append((k, cur[0], 3, tuple(cur), "count"))
+            cur = []
+        state[k] = (cur, first)
+    want += [(k, c[0], len(c), tuple(c), "timeout") for k, (c, _) in state.items() if c]
+    df = spark.createDataFrame(data, "user_id string, seq long, at long")
+    spark.conf.set("spark.sql.shuffle.partitions", str(max(1, buckets // 4)))
+    try:
+        got = count_or_timeout_batches(df, "user_id", 3, 5)
+        rows_got = sorted((r.user_id, r.first_seq, r.rows, tuple(r.seqs), r.closed_by) for r in got.collect())
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", "4")
+    assert rows_got == sorted(want)

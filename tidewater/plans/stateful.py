@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidewater.operators.fold import KeyedStep, keyed_fold
-from tidewater.sources.tables import actions, actions_of, read_table
+from tidewater.sources.tables import actions, actions_of, actions_rows, read_table
 
 ONCE = "(SELECT DISTINCT * FROM actions)"
 
@@ -50,11 +50,17 @@ class CountOrTimeout(KeyedStep):
 
 
 def count_or_timeout(spark: SparkSession, folder: str) -> DataFrame:
-    """Per user, batches closed at three events or five seconds after their first arrival."""
-    df = actions(spark, folder, cols=["user_id", "seq", "arrival_ts"]) \
-        .select("user_id", "seq", F.unix_micros("arrival_ts").alias("at_us"))
-    return keyed_fold(df, ["user_id"], ["seq"], CountOrTimeout,
-                      "user_id string, first_seq bigint, rows int, seqs array<bigint>, closed_by string")
+    """Per user, batches closed at three events or five seconds after their first arrival.
+
+    Run per (user, bucket) chunk and chained over a small summary, so a busy
+    account is split across tasks (:mod:`tidewater.operators.batching`); the
+    :class:`CountOrTimeout` machine is the same rule for streams.
+    """
+    from tidewater.operators.batching import count_or_timeout_batches
+
+    df = actions_rows(spark, folder, cols=["user_id", "seq", "arrival_ts"]) \
+        .select("user_id", "seq", F.unix_micros("arrival_ts").alias("at"))
+    return count_or_timeout_batches(df, "user_id", CountOrTimeout.size, CountOrTimeout.wait_us)
 
 
 class RisingAlert(KeyedStep):
