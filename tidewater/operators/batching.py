@@ -21,6 +21,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tidewater.operators.fold import KeyedStep, keyed_fold
 from tidewater.operators.scan import _B, prepare
 from tidewater.session import ensure_checkpoint_dir
 
@@ -40,60 +41,80 @@ def _simulate(seqs: list[int], ats: list[int], start: int, size: int, wait: int)
     return done, cur, first
 
 
-def _chunk_runs(size: int, wait: int, key: str):
-    def run(pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf = pdf.sort_values("seq", kind="stable")
-        seqs, ats = [int(x) for x in pdf["seq"]], [int(x) for x in pdf["at"]]
-        user, bucket = pdf[key].iloc[0], int(pdf[_B].iloc[0])
-        recs = [(user, bucket, -1, "head", None, seqs[:size], ats[:size], len(seqs))]
-        for start in range(min(size, len(seqs) + 1)):
-            done, cur, first = _simulate(seqs, ats, start, size, wait)
-            recs += [(user, bucket, start, how, None, batch, None, None) for batch, how in done]
-            recs.append((user, bucket, start, "open", first, cur, None, None))
-        return pd.DataFrame(recs, columns=[key, "bucket", "start", "kind", "first_at", "seqs", "ats", "n"],
-                            dtype=object)
-
-    return run
-
-
-CHUNK = "bucket int, start int, kind string, first_at bigint, seqs array<bigint>, ats array<bigint>, n int"
-
-
-def _chain(size: int, wait: int, key: str):
-    def run(pdf: pd.DataFrame) -> pd.DataFrame:
-        user = pdf[key].iloc[0]
-        out, chosen = [], []
-        cur, first = [], None
-        for bucket in sorted(set(int(b) for b in pdf["bucket"])):
-            part = pdf[pdf["bucket"] == bucket]
-            head = part[part["kind"] == "head"].iloc[0]
-            hseqs, hats, n = list(head["seqs"]), list(head["ats"]), int(head["n"])
+class _ChunkRuns(KeyedStep):
+    """Collect one (key, bucket) chunk, then simulate it from each fresh start."""
+
+    size = 3
+    wait = 5_000_000
+
+    def start(self, key):
+        self.key = key
+        self.rows: list[tuple[int, int]] = []
+        self.user = None
+        self.bucket = None
+
+    def step(self, row):
+        self.user, self.bucket = row.key, int(row.bucket)
+        self.rows.append((int(row.seq), int(row.at)))
+        return []
+
+    def finish(self):
+        seqs, ats = [r[0] for r in self.rows], [r[1] for r in self.rows]
+        recs = [(self.user, self.bucket, -1, "head", None, seqs[:self.size], ats[:self.size], len(seqs))]
+        for begin in range(min(self.size, len(seqs) + 1)):
+            done, cur, first = _simulate(seqs, ats, begin, self.size, self.wait)
+            recs += [(self.user, self.bucket, begin, how, None, batch, None, None) for batch, how in done]
+            recs.append((self.user, self.bucket, begin, "open", first, cur, None, None))
+        return recs
+
+
+class _Chain(KeyedStep):
+    """Walk one key's chunk summaries in bucket order and pick each chunk's start."""
+
+    size = 3
+    wait = 5_000_000
+
+    def start(self, key):
+        self.key = key
+        self.parts: dict[int, dict] = {}
+
+    def step(self, row):
+        part = self.parts.setdefault(int(row.bucket), {"open": {}})
+        if row.kind == "head":
+            part["head"] = (list(row.seqs), list(row.ats), int(row.n))
+        else:
+            first = None if row.first_at is None or pd.isna(row.first_at) else int(row.first_at)
+            part["open"][int(row.start)] = ([int(x) for x in row.seqs], first)
+        return []
+
+    def finish(self):
+        user = self.key[0]
+        out, cur, first = [], [], None
+        for bucket in sorted(self.parts):
+            hseqs, hats, n = self.parts[bucket]["head"]
             i = 0
             while cur and i < n:
-                s, t = int(hseqs[i]), int(hats[i])
-                if t >= first + wait:
-                    out.append((user, cur[0], len(cur), list(cur), "timeout"))
+                if int(hats[i]) >= first + self.wait:
+                    out.append((user, cur[0], len(cur), list(cur), "timeout", None))
                     cur = []
                     break
-                cur.append(s)
+                cur.append(int(hseqs[i]))
                 i += 1
-                if len(cur) == size:
-                    out.append((user, cur[0], len(cur), list(cur), "count"))
+                if len(cur) == self.size:
+                    out.append((user, cur[0], len(cur), list(cur), "count", None))
                     cur = []
                     break
             if cur:
                 continue
-            chosen.append((user, bucket, i))
-            opened = part[(part["kind"] == "open") & (part["start"] == i)].iloc[0]
-            cur = [int(x) for x in opened["seqs"]]
-            first = None if opened["first_at"] is None or pd.isna(opened["first_at"]) else int(opened["first_at"])
+            out.append((user, None, None, None, "chosen", bucket * 16 + i))
+            cur, first = self.parts[bucket]["open"][i]
         if cur:
-            out.append((user, cur[0], len(cur), list(cur), "timeout"))
-        rows = [(u, fs, r, sq, how, None) for u, fs, r, sq, how in out]
-        rows += [(u, None, None, None, "chosen", b * 16 + st) for u, b, st in chosen]
-        return pd.DataFrame(rows, columns=[key, "first_seq", "rows", "seqs", "closed_by", "pick"], dtype=object)
+            out.append((user, cur[0], len(cur), list(cur), "timeout", None))
+        return out
 
-    return run
+
+CHUNK = "key string, bucket int, start int, kind string, first_at bigint, seqs array<bigint>, ats array<bigint>, n int"
+CHAIN = "key string, first_seq bigint, rows int, seqs array<bigint>, closed_by string, pick int"
 
 
 def count_or_timeout_batches(df: DataFrame, key: str = "user_id", size: int = 3, wait: int = 5_000_000,
@@ -101,22 +122,33 @@ def count_or_timeout_batches(df: DataFrame, key: str = "user_id", size: int = 3,
     """Batches of ``df`` (string ``key``, ``seq``, ``at``) closed by count or deadline.
 
     Whole-row copies are removed in the same shuffle that splits each key into
-    chunks; a chunk is at most one bucket of one key.
+    chunks; a chunk is at most one bucket of one key.  Both passes stream
+    through sorted partitions (no Python call per group).
     """
-    staged, _ = prepare(df.select(key, "seq", F.col(at).alias("at")), [key], ["seq"], dedupe=True)
-    chunks = staged.groupBy(key, _B).applyInPandas(_chunk_runs(size, wait, key), f"{key} string, {CHUNK}")
+    rows = df.select(F.col(key).cast("string").alias("key"), "seq", F.col(at).alias("at"))
+    staged, order = prepare(rows, ["key"], ["seq"], dedupe=True)
+    staged = staged.withColumnRenamed(_B, "bucket")
+
+    class Runs(_ChunkRuns):
+        pass
+
+    class Chain(_Chain):
+        pass
+
+    Runs.size = Chain.size = size
+    Runs.wait = Chain.wait = wait
+    part = [*order.key_cols, "bucket"]
+    chunks = keyed_fold(staged, part, ["seq"], Runs, CHUNK, partitioned=True)
     # The chunk runs feed both the chain and the final batches; a reliable
     # checkpoint on the shared folder keeps them from being simulated twice.
     ensure_checkpoint_dir(df.sparkSession)
     chunks = chunks.checkpoint()
     summary = chunks.where(F.col("kind").isin("head", "open"))
-    chain = summary.groupBy(key).applyInPandas(
-        _chain(size, wait, key), f"{key} string, first_seq bigint, rows int, seqs array<bigint>, "
-                                 f"closed_by string, pick int")
-    edges = chain.where(F.col("closed_by") != "chosen").select(key, "first_seq", "rows", "seqs", "closed_by")
+    chain = keyed_fold(summary, ["key"], ["bucket", "start"], Chain, CHAIN)
+    edges = chain.where(F.col("closed_by") != "chosen").select("key", "first_seq", "rows", "seqs", "closed_by")
     picks = chain.where(F.col("closed_by") == "chosen").select(
-        key, (F.col("pick") / 16).cast("int").alias("bucket"), (F.col("pick") % 16).alias("start"))
-    inner = chunks.where(F.col("kind").isin("count", "timeout")).join(picks, [key, "bucket", "start"]) \
-        .select(key, F.element_at("seqs", 1).alias("first_seq"), F.size("seqs").alias("rows"), "seqs",
+        "key", (F.col("pick") / 16).cast("int").alias("bucket"), (F.col("pick") % 16).alias("start"))
+    inner = chunks.where(F.col("kind").isin("count", "timeout")).join(picks, ["key", "bucket", "start"]) \
+        .select("key", F.element_at("seqs", 1).alias("first_seq"), F.size("seqs").alias("rows"), "seqs",
                 F.col("kind").alias("closed_by"))
-    return inner.unionByName(edges)
+    return inner.unionByName(edges).withColumnRenamed("key", key)

@@ -65,15 +65,17 @@ def _fold_partition(factory: Callable[[], KeyedStep], keys: list[str], columns:
 
 
 def keyed_fold(df: DataFrame, keys: list[str], order: list[str], factory: Callable[[], KeyedStep],
-               schema: str, columns: list[str] | None = None) -> DataFrame:
+               schema: str, columns: list[str] | None = None, partitioned: bool = False) -> DataFrame:
     """Run ``factory()`` machines over each key's rows in ``order``.
 
     ``schema`` is the DDL of the rows the machines emit; ``columns`` their names
-    (taken from the schema when omitted).
+    (taken from the schema when omitted).  ``partitioned`` says ``df`` is
+    already hash-partitioned by ``keys``, so only the sort is added.
     """
     if columns is None:
         columns = [part.strip().split(" ")[0] for part in _split_ddl(schema)]
-    ordered = df.repartition(*keys).sortWithinPartitions(*keys, *order)
+    spread = df if partitioned else df.repartition(*keys)
+    ordered = spread.sortWithinPartitions(*keys, *order)
     return ordered.mapInPandas(_fold_partition(factory, keys, columns), schema)
 
 
