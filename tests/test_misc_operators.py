@@ -81,3 +81,31 @@ def test_read_csv_table(spark, tmp_path):
     rows = [tuple(r) for r in read_csv_table(spark, str(path), "name string, n int").collect()]
     assert rows == [("a", 1), ("b", None)]
     assert os.path.exists(path)
+
+
+def test_last_changes_for_upserts(spark, folder):
+    from tidewater.plans.changes import IMAGE
+    from tidewater.sinks.jdbc import last_changes
+    from tidewater.sources.tables import row_changes
+
+    ch = row_changes(spark, folder).where("database = 'shop_0' AND `table` = 'user_0'")
+    got = {r.id: (r._delete, r.name) for r in last_changes(ch, "id", IMAGE).collect()}
+    want = {}
+    for r in sorted(ch.collect(), key=lambda r: r.seq):
+        if r.op == "DELETE" and r.before is not None:
+            want[r.before.id] = (True, None)
+            continue
+        if r.op == "UPDATE" and r.before is not None and r.after is not None and r.before.id != r.after.id:
+            want[r.before.id] = (True, None)
+        if r.op in ("READ", "CREATE", "UPDATE") and r.after is not None and r.after.id is not None:
+            want[r.after.id] = (False, r.after.name)
+    want = {k: v for k, v in want.items() if k is not None}
+    assert got == want
+
+
+def test_observed_metrics_pass_rows_through(spark, folder):
+    from tidewater.plans.stateful import observe_metrics
+    from tidewater.sources.tables import read_table
+
+    df = read_table(spark, folder, "actions")
+    assert observe_metrics(df).count() == df.count()
