@@ -26,7 +26,7 @@ from tidewater.sinks.catalog import (
     write_markers,
     write_partitioned,
 )
-from tidewater.sources.messages import is_json_object
+from tidewater.sources.messages import extract_fields, is_json_object
 from tidewater.sources.tables import actions, actions_of, log_records, read_table
 
 ORDER_LOG_TS = r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}\.\d{3}$"
@@ -38,19 +38,18 @@ def parse_order_log(records: DataFrame) -> tuple[DataFrame, DataFrame]:
 
     A row needs a JSON object value with ``log_ts`` as ``yyyy-MM-dd
     HH:mm:ss.SSS`` UTC text; ``user_id`` and ``order_amount`` may be missing
-    (null), and a non-numeric amount is null.
+    (null), and a non-numeric amount is null.  The top-level fields are read
+    with one ``json_tuple`` pass.
     """
-    v = F.col("value")
-    ts_text = F.get_json_object(v, "$.log_ts")
+    fields = extract_fields(records.withColumn("_ok", is_json_object(F.col("value"))),
+                            {"user_id": "string", "order_amount": "double", "log_ts": "string"})
+    ts_text = F.col("log_ts")
     ts = F.try_to_timestamp(ts_text, F.lit("yyyy-MM-dd HH:mm:ss.SSS"))
-    ok = is_json_object(v) & F.coalesce(ts_text.rlike(ORDER_LOG_TS), F.lit(False)) & ts.isNotNull()
-    staged = records.withColumn("_ok", ok)
+    ok = F.col("_ok") & F.coalesce(ts_text.rlike(ORDER_LOG_TS), F.lit(False)) & ts.isNotNull()
+    staged = fields.withColumn("_ts", ts).withColumn("_ok", ok)
     rows = staged.where("_ok").select(
-        "topic", "partition", "offset",
-        F.get_json_object(v, "$.user_id").alias("user_id"),
-        F.get_json_object(v, "$.order_amount").try_cast("double").alias("order_amount"),
-        ts.alias("log_ts"),
-        F.date_format(ts, "yyyy-MM-dd").alias("dt"), F.date_format(ts, "HH").alias("hr"),
+        "topic", "partition", "offset", "user_id", "order_amount", F.col("_ts").alias("log_ts"),
+        F.date_format("_ts", "yyyy-MM-dd").alias("dt"), F.date_format("_ts", "HH").alias("hr"),
     )
     quarantine = staged.where(~F.col("_ok")).select("topic", "partition", "offset", "value")
     return rows, quarantine
