@@ -109,3 +109,16 @@ def test_observed_metrics_pass_rows_through(spark, folder):
 
     df = read_table(spark, folder, "actions")
     assert observe_metrics(df).count() == df.count()
+
+
+def test_upsert_log_deletes_are_null_values(spark):
+    import json
+
+    from tidewater.sinks.topics import to_messages, to_upsert_log
+
+    # Made-up totals: one live key and one deleted key (all values null).
+    df = spark.createDataFrame([("u1", 2, 10.5), ("u2", None, None)], "user_id string, n int, total double")
+    got = {json.loads(r.key)["user_id"]: r.value for r in to_upsert_log(df, ["user_id"], ["n", "total"]).collect()}
+    assert json.loads(got["u1"]) == {"n": 2, "total": 10.5} and got["u2"] is None
+    msgs = to_messages(df, "t", F.col("user_id"), F.col("total"), keep=["n"])
+    assert [r.partition for r in msgs.collect()] == [None, None]
