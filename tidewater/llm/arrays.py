@@ -17,6 +17,8 @@ import pyarrow as pa
 BLOCK_BYTES = 1 << 21
 SPACE = np.zeros(256, dtype=bool)
 SPACE[[9, 10, 11, 12, 13, 32]] = True
+#: Bytes between words when only letters and digits count; every byte of a non-ASCII character counts as a letter.
+MARK = np.array([b < 128 and not chr(b).isalnum() for b in range(256)])
 LOWER = np.arange(256, dtype=np.uint8)
 LOWER[65:91] += 32
 
@@ -50,7 +52,8 @@ def mix(x: np.ndarray) -> np.ndarray:
 
 
 @lru_cache(maxsize=2)
-def _powers(size: int) -> tuple[np.ndarray, np.ndarray]:
+def powers(size: int) -> tuple[np.ndarray, np.ndarray]:
+    """The powers of the hash base modulo 2**64, and those of its inverse."""
     up, down = np.full(size, _BASE, np.uint64), np.full(size, pow(_BASE, -1, 1 << 64), np.uint64)
     up[0] = down[0] = 1
     return np.multiply.accumulate(up), np.multiply.accumulate(down)
@@ -58,7 +61,7 @@ def _powers(size: int) -> tuple[np.ndarray, np.ndarray]:
 
 def byte_sums(data: np.ndarray) -> np.ndarray:
     """Running polynomial sums modulo 2**64; ``span_hashes`` reads the hash of any span from them."""
-    up, _ = _powers(1 << max(21, int(len(data)).bit_length()))
+    up, _ = powers(1 << max(21, int(len(data)).bit_length()))
     sums = np.zeros(len(data) + 1, np.uint64)
     np.cumsum((data.astype(np.uint64) + np.uint64(1)) * up[:len(data)], out=sums[1:])
     return sums
@@ -66,7 +69,7 @@ def byte_sums(data: np.ndarray) -> np.ndarray:
 
 def span_hashes(sums: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarray:
     """A 64-bit hash of the bytes of each span; equal bytes give equal hashes wherever they lie."""
-    _, down = _powers(1 << max(21, int(len(sums) - 1).bit_length()))
+    _, down = powers(1 << max(21, int(len(sums) - 1).bit_length()))
     return mix((sums[end] - sums[start]) * down[start] + (end - start).astype(np.uint64) * _ROW)
 
 
@@ -81,8 +84,3 @@ def word_spans(data: np.ndarray, offsets: np.ndarray, gap: np.ndarray | None = N
     start = np.flatnonzero(before & ~gap)
     end = np.flatnonzero(after & ~gap) + 1
     return start, end, np.searchsorted(offsets, start, "right") - 1
-
-
-def binary_column(parts: list[np.ndarray]) -> pa.Array:
-    """One binary value for each array, holding its little-endian bytes."""
-    return pa.array([p.tobytes() for p in parts], pa.binary())

@@ -7,11 +7,19 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidewater.llm import language_id, pieces, toxicity
+from tidewater.llm.licences import licences
 from tidewater.llm.line_dedup import without_repeated_lines
 from tidewater.llm.near_dups import near_duplicates
 from tidewater.llm.packing import packed
 from tidewater.llm.quality import quality
 from tidewater.llm.secret_scan import BASE_KINDS, without_secrets
+from tidewater.llm.spotsigs import compared_with_next
+
+#: A third of the documents, by id, which no model learns from.
+HELD_OUT = "crc32(cast(cast(doc_id as string) as binary)) % 3 = 1"
+#: Scores from here on count as toxic.
+TOXIC = 0.7
 
 
 def _documents(spark: SparkSession, folder: str) -> DataFrame:
@@ -23,6 +31,11 @@ def word_tokenizer() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
 
 
+def piece_model() -> str:
+    """The SentencePiece model in the folder that TOKENIZER_DIR names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+
+
 def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
     """Where each piece of each document lies in the packed sequences of 4,096 tokens."""
     return packed(_documents(spark, folder), word_tokenizer()).drop("ids")
@@ -52,3 +65,34 @@ def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
 def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
     """The group of near duplicates of each document, and the one document of it to keep."""
     return near_duplicates(_documents(spark, folder))
+
+
+def languages(spark: SparkSession, folder: str) -> DataFrame:
+    """The language of each document, by profiles of two thirds of the documents; the rest is held out."""
+    docs = _documents(spark, folder)
+    known = language_id.profiles(docs.where(f"coalesce(not ({HELD_OUT}), true)"))
+    return language_id.predicted(docs.select("doc_id", "text"), known).select("doc_id", F.expr(f"coalesce({HELD_OUT}, false)").alias("held_out"), "lang_pred", "score")
+
+
+def edited_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's fingerprint, and how like it is to that of an edited copy and of the next document."""
+    return compared_with_next(_documents(spark, folder))
+
+
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """How likely each document is toxic, learned from two thirds of the documents; the rest is held out."""
+    docs, labels = _documents(spark, folder).select("doc_id", "text"), spark.read.parquet(f"{folder}/labels.parquet")
+    weights = toxicity.classifier(docs.where(f"not ({HELD_OUT})"), labels.where(f"not ({HELD_OUT})"))
+    return toxicity.scored(docs, weights).select(
+        "doc_id", F.expr(f"coalesce({HELD_OUT}, false)").alias("held_out"), "score", F.expr(f"cast(score >= {TOXIC} as int)").alias("predicted"))
+
+
+def licences_found(spark: SparkSession, folder: str) -> DataFrame:
+    """The licence notices in each document, with their spans and coverage."""
+    return licences(_documents(spark, folder).select("doc_id", "text")).select("doc_id", F.size("licences").cast("long").alias("n_licences"), "licences")
+
+
+def sampled_pieces(spark: SparkSession, folder: str) -> DataFrame:
+    """A sampled segmentation of each document, and a digest of the text decoded from it."""
+    found = pieces.encoded(_documents(spark, folder), piece_model())
+    return found.select("doc_id", "pieces", F.sha2(pieces.decoded("pieces", piece_model()), 256).alias("decoded_sha256"))
