@@ -20,13 +20,20 @@ from pyspark.sql import functions as F
 from tidewater.llm.tables import saved
 
 #: Most different words whose ids a worker remembers.
-REMEMBERED = 400_000
+REMEMBERED = 600_000
+
+
+#: The printable character that byte-level vocabularies write for each byte.
+_SHOWN = [*range(33, 127), *range(161, 173), *range(174, 256)]
+_BYTE_CHARS = dict(zip(_SHOWN, _SHOWN)) | {b: 256 + i for i, b in enumerate(b for b in range(256) if b not in _SHOWN)}
 
 
 class _WordIds(dict):
     """The encoded ids of each word, as little-endian bytes.
 
-    The tokenizer drops white space and never joins what it separates, so a text's ids are those of its words in turn.
+    The tokenizer lower-cases, drops white space and never joins what it separates,
+    so a text's ids are those of its words in turn, and those of a word with a
+    closing mark are the word's and the mark's.
     """
 
     def __init__(self, path: str):
@@ -34,12 +41,21 @@ class _WordIds(dict):
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
+        self.tokens = self.tokenizer.model.tokenize
         self.kind = np.dtype("<u2" if self.tokenizer.get_vocab_size() <= 1 << 16 else "<u4")
 
     def __missing__(self, word: bytes) -> bytes:
         if len(self) >= REMEMBERED:
             self.clear()
-        ids = self[word] = np.array(self.tokenizer.encode(word.decode(), add_special_tokens=False).ids, self.kind).tobytes()
+        text = word.decode()
+        if text[-1] in ".," and text[-2:-1].isalpha():
+            ids = self[word[:-1]] + self[word[-1:]]
+        elif text.isalpha() and max(text) < "\u0130":
+            # Letters of western languages need no rules but lower case, which saves most of the time.
+            ids = np.array([t.id for t in self.tokens(text.lower().encode().decode("latin-1").translate(_BYTE_CHARS))], self.kind).tobytes()
+        else:
+            ids = np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, self.kind).tobytes()
+        self[word] = ids
         return ids
 
 
