@@ -11,6 +11,7 @@ similarity; pairs that may reach the threshold are then confirmed on full sets.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -22,7 +23,7 @@ from tidewater.llm.components import components
 from tidewater.llm.tables import saved
 
 SHINGLE = 5
-BANDS, ROWS = 42, 6
+BANDS, ROWS = 50, 7
 MANTISSA = 26
 #: Most documents, and most shingles, of a group that one task compares at once.
 GROUP_DOCS, GROUP_SHINGLES = 2000, 3_000_000
@@ -68,13 +69,35 @@ def registers(shingles: np.ndarray, buckets: int = BANDS * ROWS, mantissa: int =
     return out
 
 
+@lru_cache(maxsize=2)
+def _lenders(buckets: int) -> np.ndarray:
+    """For each bucket, all buckets in an order of its own."""
+    return np.argsort(np.random.default_rng(buckets).random((buckets, buckets)), axis=1)
+
+
+def filled(sketch: np.ndarray) -> np.ndarray:
+    """``sketch`` with each empty register lent by the first filled bucket in that register's order.
+
+    Small sets leave most registers empty.  Without loans, two of them could agree in a
+    band by the one shingle that both have in it.
+    """
+    has = sketch > 0
+    if has.all() or not has.any():
+        return sketch
+    order = _lenders(len(sketch))[~has]
+    out = sketch.copy()
+    out[~has] = sketch[order[np.arange(len(order)), np.argmax(has[order], axis=1)]]
+    return out
+
+
 def band_keys(sketch: np.ndarray, bands: int = BANDS) -> np.ndarray:
-    """A 64-bit key for each band with a filled register."""
+    """A 64-bit key for each band of the filled sketch."""
+    sketch = filled(sketch)
     rows = sketch.reshape(bands, -1).astype(np.uint64)
     key = np.arange(1, bands + 1, dtype=np.uint64)
     for k in range(rows.shape[1]):
         key = mix(key * np.uint64(0x9E3779B97F4A7C15) + rows[:, k])
-    return key[rows.any(axis=1)]
+    return key
 
 
 def _sketched(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -182,7 +205,7 @@ def near_duplicates(docs: DataFrame, percent: int = 75) -> DataFrame:
     same = ["n_shingles", "low", "high"]
     filled = sketch.where("n_shingles > 0 and doc_id is not null")
     first = filled.groupBy(*same).agg(F.min("doc_id").alias("first_id"))
-    bands = filled.join(first.select(F.col("first_id").alias("doc_id")), "doc_id", "left_semi").select("doc_id", "n_shingles", F.explode("bands").alias("band"))
+    bands = filled.join(first.select(F.col("first_id").alias("doc_id")), "doc_id", "left_semi").select("doc_id", F.explode("bands").alias("band")).repartition("band")
     meeting = bands.groupBy("band").agg(F.min("doc_id").alias("b"), F.max("doc_id").alias("last")).where("last > b")
     groups = components(bands.join(meeting, "band").select(F.col("doc_id").alias("a"), "b"))
 
