@@ -5,6 +5,10 @@ Lines are compared in lower case, by their letters and digits, with every digit
 seven bits agree in one block at least, and lines that agree in a block are
 candidates.  Candidates are linked if their edit similarity is high enough, and of
 each connected group the first occurrence stays.
+
+Only words of five bytes or more count in a SimHash, since lines of any content share
+the short ones.  Lines with fewer than six such words repeat only if they are equal
+in the normalised form.
 """
 
 from __future__ import annotations
@@ -18,18 +22,18 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidewater.llm.arrays import _powers, blocks, byte_sums, mix, span_hashes, word_spans
+from tidewater.llm.arrays import MARK, blocks, byte_sums, mix, powers, span_hashes, word_spans
 from tidewater.llm.components import components
 from tidewater.llm.tables import saved
 
 BLOCKS = 8
+LONG_WORD, LONG_WORDS = 5, 6
 SIMILAR = 0.9
 #: Most lines of a group of candidates that one task compares with each other.
 GROUP_LINES = 2000
 
 _DIGITS = np.arange(256, dtype=np.uint8)
 _DIGITS[48:58] = 48
-_GAP = np.array([b < 128 and not chr(b).isalnum() for b in range(256)])
 #: Each bit of a byte as a byte of its own, so that one addition counts eight bits.
 _LANES = np.unpackbits(np.arange(256, dtype=np.uint8)[:, None], axis=1, bitorder="little").view(np.uint64).ravel()
 _LANE_MAX = 255
@@ -52,7 +56,7 @@ def _lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     names = ["doc_id", "line_no", "line", *(f"block{k}" for k in range(BLOCKS))]
     for batch in batches:
         for at, data, offsets in blocks(pc.utf8_lower(batch.column("text").cast(pa.string())), 1 << 20):
-            start, end, row = word_spans(data, offsets, _GAP[data])
+            start, end, row = word_spans(data, offsets, MARK[data])
             if not len(start):
                 continue
             breaks = np.concatenate(([0], np.cumsum(data == 10)))
@@ -60,12 +64,18 @@ def _lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             first = np.flatnonzero((np.diff(row, prepend=-1) != 0) | (np.diff(number, prepend=-1) != 0))
             counts = np.diff(np.append(first, len(start)))
             words = span_hashes(byte_sums(_DIGITS[data]), start, end)
-            up, down = _powers(1 << max(21, len(words).bit_length()))
+            up, down = powers(1 << max(21, len(words).bit_length()))
             key = mix(np.add.reduceat(words * up[:len(words)], first) * down[first] + counts.astype(np.uint64))
-            hashes = simhashes(words, first, counts)
+            long = end - start >= LONG_WORD
+            longs = np.add.reduceat(long.astype(np.int64), first)
+            fuzzy = longs >= LONG_WORDS
+            kept = words[long & np.repeat(fuzzy, counts)]
+            hashes = np.zeros((len(first), BLOCKS), np.int32)
+            if len(kept):
+                hashes[fuzzy] = simhashes(kept, np.cumsum(longs[fuzzy]) - longs[fuzzy], longs[fuzzy])
             yield pa.RecordBatch.from_arrays(
                 [batch.column("doc_id").take(pa.array(row[first] + at)), pa.array(number[first].astype(np.int32)), pa.array(key.view(np.int64)),
-                 *(pa.array(np.ascontiguousarray(hashes[:, k])) for k in range(BLOCKS))], names)
+                 *(pa.array(np.ascontiguousarray(hashes[:, k]), mask=~fuzzy) for k in range(BLOCKS))], names)
 
 
 def normalised(line: str) -> str:
@@ -73,18 +83,27 @@ def normalised(line: str) -> str:
     return " ".join(re.sub("[0-9]", "0", re.sub(r"[\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+", " ", line.lower())).split(" ")).strip()
 
 
+def _common(a: str, b: str) -> int:
+    """The length of the beginning that two texts share, by halving."""
+    low, high = 0, min(len(a), len(b))
+    while low < high:
+        mid = (low + high + 1) // 2
+        if a[low:mid] == b[low:mid]:
+            low = mid
+        else:
+            high = mid - 1
+    return low
+
+
 def similar(a: str, b: str, least: float = SIMILAR) -> bool:
     """Whether twice the longest common subsequence is at least ``least`` of both lengths together."""
     total = len(a) + len(b)
     if 2 * min(len(a), len(b)) < least * total:
         return False
-    i, n = 0, min(len(a), len(b))
-    while i < n and a[i] == b[i]:
-        i += 1
-    j = 0
-    while j < n - i and a[-1 - j] == b[-1 - j]:
-        j += 1
-    a, b = a[i:len(a) - j], b[i:len(b) - j]
+    i = _common(a, b)
+    a, b = a[i:], b[i:]
+    j = _common(a[::-1], b[::-1])
+    a, b = a[:len(a) - j], b[:len(b) - j]
     places: dict[str, int] = {}
     for k, c in enumerate(a):
         places[c] = places.get(c, 0) | 1 << k
@@ -123,19 +142,20 @@ def repeated_lines(docs: DataFrame, least: float = SIMILAR) -> DataFrame:
     """
     docs = docs.where("doc_id is not null").select(F.col("doc_id").cast("long"), "text")
     lines = saved(docs.mapInArrow(_lines, "doc_id long, line_no int, line long, " + ", ".join(f"block{k} int" for k in range(BLOCKS))), "lines")
-    parts = ", ".join(f"{k}, block{k}" for k in range(BLOCKS))
-    cut = lines.drop("doc_id", "line_no").distinct().select("line", F.expr(f"stack({BLOCKS}, {parts}) as (block, value)"))
-    meeting = cut.groupBy("block", "value").agg(F.min("line").alias("b"), F.max("line").alias("last")).where("last > b")
-    groups = components(cut.join(meeting, ["block", "value"]).select(F.col("line").alias("a"), "b")).select(F.col("node").alias("line"), "component")
+    # A block's number stands above its bits, so that one value names both.
+    values = F.array(*(F.lit(k << 32) + F.col(f"block{k}") for k in range(BLOCKS)))
+    cut = lines.where("block0 is not null").drop("doc_id", "line_no").distinct().select("line", F.explode(values).alias("value")).repartition("value")
+    meeting = cut.groupBy("value").agg(F.min("line").alias("b"), F.max("line").alias("last")).where("last > b")
+    groups = components(cut.join(meeting, "value").select(F.col("line").alias("a"), "b")).select(F.col("node").alias("line"), "component")
 
-    # One occurrence of each candidate line is read again for its text.
-    shown = lines.join(groups, "line").groupBy("line", "component").agg(F.min(F.struct("doc_id", "line_no")).alias("at"))
+    # One occurrence of each candidate line is read again for its text, and sent to each task that compares it.
     tiles = groups.groupBy("component").agg(F.ceil(F.count("*") / (GROUP_LINES / 2)).alias("tiles"))
     tiles = tiles.withColumn("tiles", F.when(F.col("tiles") <= 2, 1).otherwise(F.col("tiles")))
-    wanted = shown.groupBy("at.doc_id").agg(F.collect_list(F.struct("line", "component", "at.line_no")).alias("wanted"))
-    texts = docs.join(wanted, "doc_id").select(F.split("text", "\n").alias("lines"), F.explode("wanted").alias("w")).select("w.line", "w.component", F.expr("get(lines, w.line_no)").alias("text"))
+    shown = lines.join(groups.join(tiles, "component"), "line").groupBy("line", "component", "tiles").agg(F.min(F.struct("doc_id", "line_no")).alias("at"))
+    wanted = shown.groupBy("at.doc_id").agg(F.collect_list(F.struct("line", "component", "tiles", "at.line_no")).alias("wanted"))
+    texts = docs.join(wanted, "doc_id").select(F.split("text", "\n").alias("lines"), F.explode("wanted").alias("w")).select("w.*", F.expr("get(lines, w.line_no)").alias("text"))
     own = F.pmod(F.xxhash64("line"), F.col("tiles"))
-    placed = texts.join(tiles, "component").select("line", "component", "text", "tiles", own.alias("own"), F.explode(F.sequence(F.lit(0), F.col("tiles") - 1)).alias("other")).where("tiles = 1 or own <> other")
+    placed = texts.select("line", "component", "text", "tiles", own.alias("own"), F.explode(F.sequence(F.lit(0), F.col("tiles") - 1)).alias("other")).where("tiles = 1 or own <> other")
     links = placed.groupBy("component", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j")).applyInArrow(_linked(least), "a long, b long")
     same = components(links).select(F.col("node").alias("line"), "component")
 
