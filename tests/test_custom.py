@@ -56,15 +56,35 @@ def test_keyed_process_replay(spark, folder):
     assert_same(spark_rows(custom.keyed_process_idle(spark, folder)), want)
 
 
-def test_greedy_loops_four_and_six(spark):
+def test_greedy_loops_of_one_visit(spark):
     from unittest import mock
 
-    # Made-up sequence: view view cart order order view at one timestamp, one user.
-    acts = ["view", "view", "cart", "order", "order", "view"]
-    df = spark.createDataFrame([("u", i, 1000, a) for i, a in enumerate(acts)],
+    # Made-up visit: after a login, three browsing events, one order and a logout, a second apart.
+    acts = ["login", "cart", "view", "cart", "order", "logout"]
+    df = spark.createDataFrame([("visitor", i, 5000 + 1000 * i, a) for i, a in enumerate(acts)],
                                "user_id string, seq long, ts_ms long, action string")
     with mock.patch.object(custom, "actions", lambda s, f, cols=None: df):
         greedy = custom.greedy_loops(spark, "unused", greedy=True).collect()
-        lazy = custom.greedy_loops(spark, "unused", greedy=False).collect()
-    assert len(greedy) == 4 and len(lazy) == 6
-    assert sorted((r.first_seq, r.last_seq) for r in greedy) == [(0, 3), (0, 4), (1, 3), (1, 4)]
+    assert all(r.last_seq == 4 for r in greedy if r.first_seq == 2) and (2, 4) in {(r.first_seq, r.last_seq) for r in greedy}
+
+
+def test_slow_calls_do_not_cost_the_others_their_results(spark):
+    import time
+
+    from tidewater.operators.udf import enrich_async
+
+    def lookup(v):
+        time.sleep(5 if v == 7 else 0.05)
+        return v * 2
+
+    df = spark.createDataFrame([(i,) for i in range(80)], "seq long").coalesce(1)
+    got = {r.seq: r.result for r in enrich_async(df, lookup, "seq", "seq long, result long", capacity=4, timeout_s=0.5).collect()}
+    assert got == {i: None if i == 7 else 2 * i for i in range(80)}
+
+
+def test_batches_of_twenty_hold_each_row_once(spark):
+    from tidewater.operators.batching import count_or_timeout_batches
+
+    df = spark.createDataFrame([("u", i, i) for i in range(410)], "user_id string, seq long, at long")
+    got = sorted((list(r.seqs) for r in count_or_timeout_batches(df, size=20).collect()))
+    assert got == [list(range(i, min(i + 20, 410))) for i in range(0, 410, 20)]

@@ -1,28 +1,33 @@
 """Small hand-checked traces: lateness edges and order-independence of the scans."""
 
+import pytest
 from pyspark.sql import functions as F
 from pyspark.sql import Window
 
 from tidewater.operators.lateness import classify_lateness, max_seen
 from tidewater.operators.scan import Ordering, bucket_of, neighbours, prefix_scan, running_sum
 
-# Spending trace: (event ms, value) in arrival order; window 10 s, delay 1 s, lateness 20 s.
-TRACE = [(1000, 1), (8000, 5), (2000, 2), (10999, 9), (3000, 3), (11000, 9), (3000, 1), (3000, 1),
-         (25000, 9), (3000, 4), (30000, 9), (3000, 1), (30001, 9), (3000, 1), (30999, 9), (3000, 1),
-         (31000, 9), (3000, 1)]
+# Made-up readings of (event ms, value) in arrival order.  Windows of 60 s, 5 s delay, 30 s lateness:
+# the window at 0 fires once 65,000 has been seen and closes once 95,000 has.
+READINGS = [(12_000, 7), (64_999, 1), (40_000, 5), (65_000, 2), (59_999, 11), (94_999, 3), (5_000, 13), (95_000, 4), (30_000, 100)]
 
 
-def test_lateness_trace(spark):
-    df = spark.createDataFrame([(i, t, v) for i, (t, v) in enumerate(TRACE)], "seq long, ts_ms long, v long")
-    tagged = classify_lateness(max_seen(df), 10_000, 1_000, 20_000)
+def test_lateness_edges(spark):
+    df = spark.createDataFrame([(i, t, v) for i, (t, v) in enumerate(READINGS)], "seq long, ts_ms long, v long")
+    tagged = classify_lateness(max_seen(df), 60_000, 5_000, 30_000)
     rows = {r.seq: r for r in tagged.collect()}
-    assert [s for s, r in rows.items() if r.dropped] == [17]
-    accepted = tagged.where(~F.col("dropped")).groupBy("window_start_ms").agg(
-        F.sum("v").alias("total"), F.count(F.lit(1)).alias("n"), F.count_if("revision").alias("rev"))
-    got = sorted(tuple(r) for r in accepted.collect())
-    assert got == [(0, 20, 10, 6), (10_000, 18, 2, 0), (20_000, 9, 1, 0), (30_000, 36, 4, 0)]
-    # The fourth 3000 ms row is the first revision, arriving once 11 000 ms has been seen.
-    assert rows[4].revision is False and rows[6].revision is True
+    assert [s for s, r in rows.items() if r.dropped] == [8]
+    assert [s for s, r in rows.items() if r.revision and not r.dropped] == [4, 6]
+    totals = tagged.where(~F.col("dropped")).groupBy("window_start_ms").agg(F.sum("v").alias("total"))
+    assert sorted(tuple(r) for r in totals.collect()) == [(0, 36), (60_000, 10)]
+
+
+@pytest.mark.parametrize("count", [0, 1, 63, 64, 65, 130, 4096])
+def test_bucket_counts_the_cut_points_up_to_a_value(spark, count):
+    points = [i * 7 - 50 for i in range(count)]
+    values = [-10**12, -51, -50, -49, 0, 6, 7, 13, 400, count * 7 - 58, count * 7 - 57, count * 7 - 56, 10**12]
+    out = spark.createDataFrame([(v,) for v in values] + [(None,)], "v long").select("v", bucket_of(F.col("v"), points).alias("b")).collect()
+    assert all(r.b == (count if r.v is None else sum(p <= r.v for p in points)) for r in out)
 
 
 def test_scans_do_not_depend_on_buckets(spark):

@@ -70,3 +70,28 @@ def test_late_emissions_end_at_final_ranking(spark, folder):
     assert_same(spark_rows(final), spark_rows(want))
     dup = em.groupBy("window_start", "emission", "item_id").count().where("count > 1").count()
     assert dup == 0
+
+
+def _folder_of(spark, tmp_path, rows):
+    """A folder with an actions table made up for the test: (seq, action, apm, amount, ts_ms) of one user."""
+    import datetime as dt
+
+    at = dt.datetime(2026, 3, 3)
+    full = [(s, s, "u", a, None, m, p, "web", None, t, at) for s, a, p, m, t in rows]
+    spark.createDataFrame(full, "event_id long, seq long, user_id string, action string, item_id string, amount decimal(12,2), apm int, channel string,"
+                                " props string, ts_ms long, arrival_ts timestamp").write.parquet(f"{tmp_path}/actions.parquet")
+    return str(tmp_path)
+
+
+def test_trailing_sum_keeps_readings_that_never_expire(spark, tmp_path):
+    base = 1_772_500_000_000
+    folder = _folder_of(spark, tmp_path, [(i, "heartbeat", v, None, base + 300 * i) for i, v in enumerate((10, 20, 30))])
+    assert sorted(r.trailing_apm for r in lateness.trailing_sum(spark, folder).collect()) == [10, 30, 60]
+
+
+def test_on_time_result_counts_refunds(spark, tmp_path):
+    from decimal import Decimal
+
+    base = 1_772_500_000_000
+    folder = _folder_of(spark, tmp_path, [(i, "recharge", None, Decimal(v), base + i) for i, v in enumerate((10, -4))])
+    assert [(r.emission, r.total) for r in lateness.window_with_lateness_emissions(spark, folder).collect()] == [("on_time", Decimal(6))]

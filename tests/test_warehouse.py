@@ -13,25 +13,17 @@ def test_activity_summary_matches_oracle(spark, folder):
     assert check(df, folder, warehouse.DW_ACTIVITY_SUMMARY_SQL) > 0
 
 
-def test_activity_summary_golden_case(spark):
-    # Logins and payments a few seconds after a 5 s boundary.
-    base = 1_700_000_000_000
-    logins = [("1001", 0), ("1001", 1), ("1001", 9), ("1002", 3), ("1002", 7), ("1003", 5)]
-    pays = [("1001", 100.0, 0), ("1001", 500.0, 7), ("1003", 200.0, 1), ("1005", 300.0, 3), ("1007", 400.0, 5)]
-    login_df = spark.createDataFrame([(u, base + s * 1000) for u, s in logins], "user_id string, login_ms long") \
+def test_activity_summary_of_a_few_rows(spark):
+    # Made-up users: ann logs in twice and pays in one window, ben only pays, and cas comes back two windows later.
+    base = 1_772_500_000_000
+    logins = [("ann", 2_100), ("ann", 4_999), ("cas", 5_000), ("cas", 17_400)]
+    pays = [("ann", 12.5, 3_000), ("ben", 40.0, 9_999), ("ben", 2.0, 6_000), ("cas", 7.25, 15_000)]
+    login_df = spark.createDataFrame([(u, base + ms) for u, ms in logins], "user_id string, login_ms long") \
         .withColumn("ts", F.timestamp_millis("login_ms"))
-    pay_df = spark.createDataFrame([(u, a, base + s * 1000) for u, a, s in pays],
-                                   "user_id string, amount double, paid_ms long") \
+    pay_df = spark.createDataFrame([(u, a, base + ms) for u, a, ms in pays], "user_id string, amount double, paid_ms long") \
         .withColumn("ts", F.timestamp_millis("paid_ms"))
     from tidewater.operators.activity import activity_summary, tag_events
 
-    out = activity_summary(tag_events(login_df, pay_df))
-    got = sorted(
-        (r.user_id, int((r.window_end.timestamp() * 1000 - base) // 1000), r.logins, r.recharges, r.recharge_amount)
-        for r in out.collect()
-    )
-    want = sorted([
-        ("1001", 5, 2, 1, 100.0), ("1002", 5, 1, 0, 0.0), ("1003", 5, 0, 1, 200.0), ("1005", 5, 0, 1, 300.0),
-        ("1001", 10, 1, 1, 500.0), ("1002", 10, 1, 0, 0.0), ("1003", 10, 1, 0, 0.0), ("1007", 10, 0, 1, 400.0),
-    ])
-    assert got == want
+    out = activity_summary(tag_events(login_df, pay_df)).collect()
+    got = sorted((r.user_id, round(r.window_end.timestamp() * 1000) - base, r.logins, r.recharges, r.recharge_amount) for r in out)
+    assert got == [("ann", 5_000, 2, 1, 12.5), ("ben", 10_000, 0, 2, 42.0), ("cas", 10_000, 1, 0, 0.0), ("cas", 20_000, 1, 1, 7.25)]

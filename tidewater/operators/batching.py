@@ -95,26 +95,26 @@ class _Chain(KeyedStep):
             i = 0
             while cur and i < n:
                 if int(hats[i]) >= first + self.wait:
-                    out.append((user, cur[0], len(cur), list(cur), "timeout", None))
+                    out.append((user, cur[0], len(cur), list(cur), "timeout", None, None))
                     cur = []
                     break
                 cur.append(int(hseqs[i]))
                 i += 1
                 if len(cur) == self.size:
-                    out.append((user, cur[0], len(cur), list(cur), "count", None))
+                    out.append((user, cur[0], len(cur), list(cur), "count", None, None))
                     cur = []
                     break
             if cur:
                 continue
-            out.append((user, None, None, None, "chosen", bucket * 16 + i))
+            out.append((user, None, None, None, "chosen", bucket, i))
             cur, first = self.parts[bucket]["open"][i]
         if cur:
-            out.append((user, cur[0], len(cur), list(cur), "timeout", None))
+            out.append((user, cur[0], len(cur), list(cur), "timeout", None, None))
         return out
 
 
 CHUNK = "key string, bucket int, start int, kind string, first_at bigint, seqs array<bigint>, ats array<bigint>, n int"
-CHAIN = "key string, first_seq bigint, rows int, seqs array<bigint>, closed_by string, pick int"
+CHAIN = "key string, first_seq bigint, rows int, seqs array<bigint>, closed_by string, bucket int, start int"
 
 
 def count_or_timeout_batches(df: DataFrame, key: str = "user_id", size: int = 3, wait: int = 5_000_000,
@@ -147,7 +147,7 @@ def count_or_timeout_batches(df: DataFrame, key: str = "user_id", size: int = 3,
     chain = keyed_fold(summary, ["key"], ["bucket", "start"], Chain, CHAIN)
     edges = chain.where(F.col("closed_by") != "chosen").select("key", "first_seq", "rows", "seqs", "closed_by")
     picks = chain.where(F.col("closed_by") == "chosen").select(
-        "key", (F.col("pick") / 16).cast("int").alias("bucket"), (F.col("pick") % 16).alias("start"))
+        "key", "bucket", "start")
     inner = chunks.where(F.col("kind").isin("count", "timeout")).join(picks, ["key", "bucket", "start"]) \
         .select("key", F.element_at("seqs", 1).alias("first_seq"), F.size("seqs").alias("rows"), "seqs",
                 F.col("kind").alias("closed_by"))

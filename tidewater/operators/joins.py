@@ -25,7 +25,7 @@ def window_join(left: DataFrame, right: DataFrame, keys: list[str], window_col:
 
 
 def interval_join(left: DataFrame, right: DataFrame, keys: list[str], left_ms: str, right_ms: str,
-                  lower_ms: int, upper_ms: int, bucket_ms: int | None = None, how: str = "inner") -> DataFrame:
+                  lower_ms: int, upper_ms: int, bucket_ms: int | None = None) -> DataFrame:
     """Pairs with equal keys and ``left + lower <= right <= left + upper`` (both inclusive).
 
     Columns other than ``keys`` must not collide between the sides.
@@ -40,7 +40,7 @@ def interval_join(left: DataFrame, right: DataFrame, keys: list[str], left_ms: s
         rb[right_ms] >= lb[left_ms] + lower_ms,
         rb[right_ms] <= lb[left_ms] + upper_ms,
     ]
-    joined = lb.join(rb, cond, how)
+    joined = lb.join(rb, cond)
     cols = [lb[k].alias(k) for k in keys] + [lb[c] for c in left.columns if c not in keys] + \
         [rb[c] for c in right.columns if c not in keys]
     return joined.select(*cols)

@@ -39,9 +39,9 @@ _NULL_KEY = "\u0000"
 
 
 def default_buckets(df: DataFrame) -> int:
-    """Four buckets per shuffle partition, between 16 and 4,096."""
+    """Four buckets per shuffle partition, and 16 at least."""
     parts = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
-    return max(16, min(4096, 4 * parts))
+    return max(16, 4 * parts)
 
 
 @dataclass(frozen=True)
@@ -99,18 +99,30 @@ def ordering(df: DataFrame, keys: list[str] | tuple[str, ...], order: list[str]
 
 
 def bucket_of(value: Column, points: list[int]) -> Column:
-    """Number of cut points ``<= value``, as a balanced tree of comparisons.
+    """Number of cut points ``<= value``; all of them for a null.
 
-    Plain column expressions (no lambda) keep the bucket column safe to use on
-    both sides of a self-join.
+    A balanced tree of at most 64 comparisons picks a stretch of the cut points, and
+    the place that the value would take in that sorted stretch gives the rest, so the
+    generated code stays small for any number of buckets.  Plain column expressions
+    (no lambda) keep the bucket column safe to use on both sides of a self-join.
     """
+    size = -(-len(points) // 64) or 1
+
+    def stretch(at: int) -> Column:
+        if size == 1:
+            return F.lit(at)
+        # A point is <= the value exactly if the number before it is less.
+        before = F.lit([p - 1 for p in points[at:at + size]]).cast("array<bigint>")
+        place = F.array_position(F.sort_array(F.array_append(before, value.cast("long"))), value.cast("long"))
+        return F.coalesce(F.lit(at - 1) + place, F.lit(len(points)))
+
     def tree(lo: int, hi: int) -> Column:
         if lo == hi:
-            return F.lit(lo)
+            return stretch(lo * size)
         mid = (lo + hi + 1) // 2
-        return F.when(value < F.lit(points[mid - 1]), tree(lo, mid - 1)).otherwise(tree(mid, hi))
+        return F.when(value < F.lit(points[mid * size - (size == 1)]), tree(lo, mid - 1)).otherwise(tree(mid, hi))
 
-    return tree(0, len(points)).cast("int")
+    return tree(0, len(points) if size == 1 else -(-len(points) // size) - 1).cast("int")
 
 
 def _stage(df: DataFrame, order: Ordering) -> DataFrame:

@@ -81,37 +81,41 @@ def enrich_async(df: DataFrame, lookup: Callable, key: str, schema: str, capacit
     """Per-row lookups with at most ``capacity`` calls in flight per task.
 
     ``lookup(value) -> result`` is called for ``key`` of every row; a call that
-    does not finish within ``timeout_s`` gives a null result.  With
-    ``ordered`` results leave in input order, otherwise in completion order
-    (a column such as ``seq`` carries the order downstream).  Output rows are
+    fails, or runs for longer than ``timeout_s`` from its own start, gives a null
+    result.  With ``ordered`` results leave in input order, otherwise in completion
+    order (a column such as ``seq`` carries the order downstream).  Output rows are
     the input columns plus ``result``.
     """
     cols = df.columns
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        pool = cf.ThreadPoolExecutor(max_workers=capacity)
-        try:
-            for pdf in batches:
-                futures = [pool.submit(lookup, v) for v in pdf[key]]
-                deadline = time.monotonic() + timeout_s
-                results = [None] * len(futures)
-                index = {f: i for i, f in enumerate(futures)}
-                done_order = []
-                try:
-                    for f in cf.as_completed(futures, timeout=max(0.0, deadline - time.monotonic())):
-                        i = index[f]
+        for pdf in batches:
+            values, results, finished = pdf[key].tolist(), [None] * len(pdf), []
+            running: dict[cf.Future, tuple[int, float]] = {}
+            pool, todo = cf.ThreadPoolExecutor(max_workers=capacity), iter(range(len(values)))
+            stuck = 0
+            try:
+                while len(finished) < len(values):
+                    while len(running) < capacity and (i := next(todo, None)) is not None:
+                        running[pool.submit(lookup, values[i])] = i, time.monotonic()
+                    first = min(at for _, at in running.values())
+                    done, _ = cf.wait(running, timeout=max(0.0, first + timeout_s - time.monotonic()), return_when=cf.FIRST_COMPLETED)
+                    for f in done:
+                        i, _ = running.pop(f)
                         results[i] = f.result() if f.exception() is None else None
-                        done_order.append(i)
-                except cf.TimeoutError:
-                    for f in futures:
-                        f.cancel()
-                seq = range(len(futures)) if ordered else done_order + [i for i in range(len(futures))
-                                                                          if i not in set(done_order)]
-                out = pdf.iloc[list(seq)].copy()
-                out["result"] = [results[i] for i in seq]
-                yield out[[*cols, "result"]]
-        finally:
-            pool.shutdown(wait=False, cancel_futures=True)
+                        finished.append(i)
+                    for f in [f for f, (_, at) in running.items() if at + timeout_s <= time.monotonic()]:
+                        finished.append(running.pop(f)[0])
+                        stuck += 1
+                    if stuck >= capacity:
+                        # Calls that never return hold their threads, so the next ones get new threads.
+                        pool.shutdown(wait=False, cancel_futures=False)
+                        pool, stuck = cf.ThreadPoolExecutor(max_workers=capacity), 0
+            finally:
+                pool.shutdown(wait=False, cancel_futures=True)
+            out = pdf.copy() if ordered else pdf.iloc[finished].copy()
+            out["result"] = results if ordered else [results[i] for i in finished]
+            yield out[[*cols, "result"]]
 
     return df.mapInPandas(run, schema)
 

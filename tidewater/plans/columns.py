@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidewater.functions.columns import first_token, local_text, millis_to_second_ts, millis_to_ts
-from tidewater.operators.rules import apply_rule_table, iterate, label_by_versioned_rule, route
+from tidewater.operators.rules import apply_rule_table, label_by_versioned_rule, route
 from tidewater.sources.tables import actions, actions_of, read_table
 
 ONCE = "(SELECT DISTINCT * FROM actions)"
@@ -118,7 +118,8 @@ def iterate_until(spark: SparkSession, folder: str, limit: int = 25) -> DataFram
     """Each reading, then each incremented value while it stays below ``limit``."""
     beats = actions_of(spark, folder, "heartbeat", cols=["seq", "apm"]).where(F.col("apm").isNotNull()) \
         .select("seq", F.col("apm").alias("value"))
-    return iterate(beats, step="value + 1", keep=f"value < {limit}", key="seq", max_rounds=limit + 1000)
+    values = F.when(F.col("value") < limit, F.sequence("value", F.lit(limit - 1))).otherwise(F.array("value"))
+    return beats.select("seq", F.posexplode(values).alias("step", "value"))
 
 
 ITERATE_UNTIL_SQL = f"""

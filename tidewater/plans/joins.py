@@ -272,25 +272,21 @@ FROM s
 """
 
 
-def attach_side_file(spark: SparkSession, folder: str, prefix: str = "landing/notes/",
-                     max_bytes: int = 64 * 1024 * 1024) -> DataFrame:
-    """Error events with the whole content of a small shared text file attached.
+def attach_side_file(spark: SparkSession, folder: str, prefix: str = "landing/notes/") -> DataFrame:
+    """Error events with the whole content of a shared text file attached.
 
-    The side file is the least-named file under ``prefix``; its lines are
-    joined in order into one value, evaluated once as a scalar subquery and
-    shipped to every task; its size is checked first, since every row carries it.
+    The side file is the least-named file under ``prefix``; its lines are joined in
+    order into one value.  Events meet it by its name, so the content is broadcast
+    only if its measured size allows.
     """
     lines = read_table(spark, folder, "text_lines").where(F.col("file_name").startswith(prefix))
-    chosen = lines.agg(F.min("file_name").alias("f"))
+    chosen = lines.agg(F.min("file_name").alias("side_name"))
     content = F.array_join(F.transform(F.sort_array(F.collect_list(F.struct("line_no", "line"))),
                                        lambda r: r["line"]), "\n")
-    side = lines.join(chosen, lines["file_name"] == chosen["f"], "left_semi").agg(
-        F.when(F.count(F.lit(1)) > 0, content).alias("side_text"))
-    size = side.select(F.coalesce(F.length("side_text"), F.lit(0)).alias("n")).first()["n"]
-    if size > max_bytes:
-        raise ValueError(f"side file of {size} characters is over the {max_bytes} limit for attaching to every row")
-    errors = actions_of(spark, folder, "error", cols=["seq", "user_id"])
-    return errors.select("seq", "user_id", side.scalar().alias("side_text"))
+    side = lines.join(chosen, lines["file_name"] == chosen["side_name"], "left_semi") \
+        .groupBy(F.col("file_name").alias("side_name")).agg(content.alias("side_text"))
+    errors = actions_of(spark, folder, "error", cols=["seq", "user_id"]).withColumn("side_name", chosen.scalar())
+    return errors.join(side, "side_name", "left").select("seq", "user_id", "side_text")
 
 
 ATTACH_SIDE_FILE_SQL = f"""

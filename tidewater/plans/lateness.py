@@ -84,7 +84,7 @@ def window_with_lateness_emissions(spark: SparkSession, folder: str) -> DataFram
     keys = ["user_id", "window_start_ms"]
     totals = prefix_scan(accepted, ordering(accepted, keys, ["seq"]), {"total": rsum("amount")})
     on_time = totals.where(~F.col("revision")).groupBy(*keys).agg(
-        F.max("total").alias("total"), F.max("seq").alias("seq")).withColumn("emission", F.lit("on_time"))
+        F.max_by("total", "seq").alias("total"), F.max("seq").alias("seq")).withColumn("emission", F.lit("on_time"))
     revised = totals.where("revision").select(*keys, "total", "seq", F.lit("revision").alias("emission"))
     out = on_time.unionByName(revised)
     return out.select("user_id", F.timestamp_millis("window_start_ms").alias("window_start"), "seq", "emission",
@@ -175,7 +175,7 @@ def trailing_sum(spark: SparkSession, folder: str, ttl_ms: int = 2000, delay_ms:
     asks = beats.select(F.col("seq").alias("_qid"), (F.col("ts_ms") + ttl_ms + delay_ms).alias("_q"))
     expiry = first_reaching(valid.select("seq", "ts_ms"), asks, "ts_ms", "_q", "seq", "_exp")
     beats = beats.join(expiry, beats["seq"] == expiry["_qid"], "left").drop("_qid") \
-        .withColumn("_eff", F.greatest(F.col("seq"), F.col("_exp")))
+        .withColumn("_eff", F.when(F.col("_exp").isNotNull(), F.greatest("seq", "_exp")))
     adds = beats.select("user_id", F.col("seq").alias("_pos"), F.lit(1).alias("_k"), F.col("seq").alias("_id"),
                         F.col("apm").cast("long").alias("_d"))
     removes = beats.where(F.col("_eff").isNotNull()).select(

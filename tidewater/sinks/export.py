@@ -37,16 +37,16 @@ def write_load_files(lines: DataFrame, path: str, max_rows: int = 1_000_000) ->
 
 
 def write_bucketed_text(df: DataFrame, path: str, bucket: str = "bucket", value: str = "value",
-                        max_rows: int = 1_000_000) -> None:
-    """Write ``value`` as text lines in one folder per ``bucket``.
+                        max_rows: int = 1_000_000, batch: int = 0) -> None:
+    """Write ``value`` as text lines in one folder per ``bucket`` and, below it, per ``batch``.
 
-    Files roll at ``max_rows`` lines; re-running replaces exactly the folders it
-    writes, so a retried run does not duplicate lines.  A null value is written
-    as an empty line.
+    Files roll at ``max_rows`` lines.  A later batch adds to a bucket; re-running a
+    batch replaces exactly the folders it wrote, so a retried run does not duplicate
+    lines.  A null value is written as an empty line.
     """
-    (df.select(F.coalesce(F.col(value), F.lit("")).alias("value"), F.col(bucket))
+    (df.select(F.coalesce(F.col(value), F.lit("")).alias("value"), F.col(bucket), F.lit(batch).alias("batch"))
      .hint("rebalance", bucket).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .option("maxRecordsPerFile", max_rows).partitionBy(bucket).text(path))
+     .option("maxRecordsPerFile", max_rows).partitionBy(bucket, "batch").text(path))
 
 
 def write_routes(tagged: DataFrame, path: str, route: str = "route") -> None:

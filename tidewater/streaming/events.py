@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import json
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -29,23 +29,28 @@ def dedupe_events(events: DataFrame, bound: str = "3 days", ts_ms: str = "ts_ms"
     after arrival: a broken clock neither stalls nor races the watermark, and
     an event with a clock at zero is not discarded as late.
     """
-    at = F.unix_millis(F.col(arrival))
-    clamped = F.least(F.greatest(F.col(ts_ms), at - late_ms), at + ahead_ms)
-    timed = events.withColumn("_event_ts", F.timestamp_millis(clamped))
+    timed = events.withColumn("_event_ts", steady_time(ts_ms, arrival, late_ms, ahead_ms))
     return timed.withWatermark("_event_ts", bound).dropDuplicatesWithinWatermark(["event_id"]).drop("_event_ts")
 
 
+def steady_time(ts_ms: str = "ts_ms", arrival: str = "arrival_ts", late_ms: int = 2 * 86_400_000, ahead_ms: int = 86_400_000) -> Column:
+    """Event time kept within ``late_ms`` before and ``ahead_ms`` after arrival, so that a broken clock cannot move the watermark."""
+    at = F.unix_millis(F.col(arrival))
+    return F.timestamp_millis(F.least(F.greatest(F.col(ts_ms), at - late_ms), at + ahead_ms))
+
+
 def join_within(orders: DataFrame, pays: DataFrame, ttl: str = "24 hours", ttl_ms: int = 86_400_000) -> DataFrame:
     """Stream-stream join of orders and payments of the same user and item whose
     event times differ by at most ``ttl``; each side's state expires once the
-    watermark is ``ttl`` past it."""
+    watermark is ``ttl`` past it.  The watermark follows the steady time of each row."""
     o = orders.select("user_id", "item_id", F.col("seq").alias("order_seq"), F.col("ts_ms").alias("order_ms"),
-                      F.timestamp_millis("ts_ms").alias("order_ts")).withWatermark("order_ts", ttl)
+                      steady_time().alias("order_ts")).withWatermark("order_ts", ttl)
     p = pays.select(F.col("user_id").alias("p_user"), F.col("item_id").alias("p_item"), F.col("seq").alias("pay_seq"),
-                    F.col("ts_ms").alias("pay_ms"), F.timestamp_millis("ts_ms").alias("pay_ts")).withWatermark("pay_ts", ttl)
+                    F.col("ts_ms").alias("pay_ms"), steady_time().alias("pay_ts")).withWatermark("pay_ts", ttl)
+    span = F.expr(f"INTERVAL {ttl_ms} MILLISECONDS")
     cond = (o["user_id"] == p["p_user"]) & (o["item_id"] == p["p_item"]) & \
-        (p["pay_ts"] >= o["order_ts"] - F.expr(f"INTERVAL {ttl_ms} MILLISECONDS")) & \
-        (p["pay_ts"] <= o["order_ts"] + F.expr(f"INTERVAL {ttl_ms} MILLISECONDS"))
+        (p["pay_ts"] >= o["order_ts"] - span) & (p["pay_ts"] <= o["order_ts"] + span) & \
+        (F.abs(p["pay_ms"] - o["order_ms"]) <= ttl_ms)
     return o.join(p, cond).select("user_id", "item_id", "order_seq", "pay_seq", "order_ms", "pay_ms")
 
 

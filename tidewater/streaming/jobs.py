@@ -112,14 +112,16 @@ def label_readings(spark: SparkSession, source_dir: str, rules_path: str, rule_n
 def publish_payments(spark: SparkSession, source_dir: str, target: str, checkpoint: str,
                      available_now: bool = True, max_files: int | None = None) -> StreamingQuery:
     """Payments published batch by batch, each exactly once (see
-    :func:`tidewater.plans.loads.publish_batch`)."""
+    :func:`tidewater.plans.loads.publish_batch`).  Positions are remembered for
+    three days of arrival time, so a copy in a later file is dropped too."""
     from tidewater.plans.loads import publish_batch
 
     pays = read_actions(spark, source_dir, max_files).where(F.col("action") == "pay") \
+        .withWatermark("arrival_ts", "3 days").dropDuplicatesWithinWatermark(["seq"]) \
         .select("event_id", "seq", "user_id", "item_id", "amount", "ts_ms")
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        publish_batch(spark, batch.dropDuplicates(["seq"]), target, batch_id)
+        publish_batch(spark, batch, target, batch_id)
 
     return _writer(pays, checkpoint, "append", available_now).foreachBatch(write).start()
 
