@@ -25,7 +25,7 @@ from tidewater.llm.arrays import blocks, byte_sums, mix, span_hashes
 
 #: Longer words are cut into parts of this many bytes, between characters.
 LONGEST = 256
-_BLOCK = 1 << 22
+_BLOCK = 3 << 19
 
 
 class Vocabulary:
@@ -49,11 +49,14 @@ class Vocabulary:
         starts = np.concatenate(([0], ends[:-1]))
         sums = byte_sums(data)
         hashes = span_hashes(sums, starts, ends)
-        order = np.argsort(hashes)
-        self.hashes, self.ids = hashes[order], np.array(plain)[order]
-        sizes = ends - starts
-        #: For each length, the hashes of all beginnings of longer or equal pieces.
-        self.begins = [np.unique(span_hashes(sums, starts[sizes >= n], starts[sizes >= n] + n)) for n in range(1, int(sizes.max()) + 1)]
+        sizes, ids = ends - starts, np.array(plain)
+        #: For each length, the hashes of all beginnings of pieces, and the piece that ends there or -1.
+        self.begins = []
+        for n in range(1, int(sizes.max()) + 1):
+            known = np.unique(span_hashes(sums, starts[sizes >= n], starts[sizes >= n] + n))
+            whole = np.full(len(known), -1)
+            whole[np.searchsorted(known, hashes[sizes == n])] = ids[sizes == n]
+            self.begins.append((known, whole))
 
 
 @lru_cache(maxsize=2)
@@ -61,8 +64,9 @@ def vocabulary(path: str) -> Vocabulary:
     return Vocabulary(path)
 
 
-def _within(values: np.ndarray, known: np.ndarray) -> np.ndarray:
-    return known[np.minimum(np.searchsorted(known, values), len(known) - 1)] == values
+def _order(values: np.ndarray) -> np.ndarray:
+    """A stable order of small values; sorting them with their places packed in is much faster than ``argsort``."""
+    return np.sort(values << 32 | np.arange(len(values))) & (1 << 32) - 1
 
 
 def lattice(data: np.ndarray, first: np.ndarray, last: np.ndarray, pieces: Vocabulary, power: float) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
@@ -78,16 +82,17 @@ def lattice(data: np.ndarray, first: np.ndarray, last: np.ndarray, pieces: Vocab
     live, limit = at, last[word]
     number = word
     single = np.zeros(len(data) + 1, dtype=bool)
-    for n, begins in enumerate(pieces.begins, 1):
+    for n, (begins, ids) in enumerate(pieces.begins, 1):
         fits = live + n <= limit
         live, limit, number = live[fits], limit[fits], number[fits]
         hashes = span_hashes(sums, live, live + n)
-        fits = _within(hashes, begins)
-        live, limit, number, hashes = live[fits], limit[fits], number[fits], hashes[fits]
-        whole = _within(hashes, pieces.hashes)
+        at_hash = np.minimum(np.searchsorted(begins, hashes), len(begins) - 1)
+        fits = begins[at_hash] == hashes
+        live, limit, number, piece = live[fits], limit[fits], number[fits], ids[at_hash[fits]]
+        whole = piece >= 0
         starts.append(live[whole] + number[whole])
         ends.append(live[whole] + number[whole] + n)
-        found.append(pieces.ids[np.searchsorted(pieces.hashes, hashes[whole])])
+        found.append(piece[whole])
         single[live[whole][_chars(data, live[whole]) == n]] = True
         if not len(live):
             break
@@ -104,13 +109,15 @@ def lattice(data: np.ndarray, first: np.ndarray, last: np.ndarray, pieces: Vocab
     size = len(data) + len(first) + 1
     total = np.zeros(size)
     total[first + np.arange(len(first))] = 1
-    step = start - (first + np.arange(len(first)))[np.searchsorted(first + np.arange(len(first)), start, "right") - 1]
-    order = np.argsort(step, kind="stable")
+    origin = np.zeros(size, np.int64)
+    origin[first + np.arange(len(first))] = first + np.arange(len(first))
+    step = start - np.maximum.accumulate(origin)[start]
+    order = _order(step)
     bounds = np.searchsorted(step[order], np.arange(step.max(initial=0) + 2))
     for i, j in zip(bounds[:-1], bounds[1:]):
         now = order[i:j]
         np.add.at(total, end[now], total[start[now]] * weight[now])
-    order = np.lexsort((piece, end))
+    order = _order(end)
     start, end, piece, weight = start[order], end[order], piece[order], weight[order]
     share = total[start] * weight / total[end]
     into = np.searchsorted(end, np.arange(size + 1))
