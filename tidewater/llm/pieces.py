@@ -25,7 +25,7 @@ from tidewater.llm.arrays import blocks, byte_sums, mix, span_hashes
 
 #: Longer words are cut into parts of this many bytes, between characters.
 LONGEST = 256
-_BLOCK = 3 << 19
+_BLOCK = 1 << 20
 
 
 class Vocabulary:
