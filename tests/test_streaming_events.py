@@ -1,5 +1,6 @@
 """Streaming event jobs and writers compared with their batch forms."""
 
+import datetime as dt
 import glob
 import os
 
@@ -152,7 +153,8 @@ def _sorted_with_sentinel(spark, df, folder, parts=3):
 
     _stream_files(spark, df, "ts_ms", parts, folder)
     last = df.orderBy(F.col("ts_ms").desc()).limit(1).collect()[0].asDict()
-    last.update({"seq": -1, "user_id": "sentinel", "item_id": "sentinel", "ts_ms": 4_102_444_800_000})
+    last.update({"seq": -1, "user_id": "sentinel", "item_id": "sentinel", "ts_ms": 4_102_444_800_000,
+                 "arrival_ts": dt.datetime(2100, 1, 1)})
     spark.createDataFrame([Row(**last)], df.schema).coalesce(1).write.mode("append").parquet(folder)
     return spark.readStream.schema(ACTION_SCHEMA).option("maxFilesPerTrigger", 1).parquet(folder)
 
@@ -162,7 +164,7 @@ def test_top_items_stream_emits_each_window_once(spark, sf, tmp_path):
     stream = _sorted_with_sentinel(spark, views, str(tmp_path / "src"))
     sev.top_items_at_window_end(stream, str(tmp_path / "out"), str(tmp_path / "ck")).awaitTermination()
     got = spark.read.parquet(str(tmp_path / "out")).drop("batch_id")
-    counts = views.groupBy(F.window(F.timestamp_millis("ts_ms"), "20 seconds", "10 seconds").alias("w"), "item_id") \
+    counts = sev.with_possible_times(views).groupBy(F.window(F.timestamp_millis("ts_ms"), "20 seconds", "10 seconds").alias("w"), "item_id") \
         .agg(F.count(F.lit(1)).alias("views"))
     w = Window.partitionBy("w").orderBy(F.col("views").desc(), F.col("item_id").asc())
     want = counts.withColumn("rank", F.row_number().over(w)).where("rank <= 3").select(
@@ -180,4 +182,46 @@ def test_sessions_stream_matches_batch(spark, sf, tmp_path):
     (out.writeStream.format("parquet").option("path", str(tmp_path / "out")).option("checkpointLocation", str(tmp_path / "ck"))
      .trigger(availableNow=True).start().awaitTermination())
     got = spark.read.parquet(str(tmp_path / "out")).where("user_id <> 'sentinel'")
-    assert_same(spark_rows(got), spark_rows(session_window(spark, sf)))
+    # An event dated a year ahead is a session of its own in the batch result.
+    want = session_window(spark, sf).where("session_start < timestamp'2026-06-01'")
+    assert_same(spark_rows(got), spark_rows(want))
+
+
+YEAR_MS = 365 * 86_400_000
+
+
+def _arriving(spark, folder, files):
+    """A stream of made-up actions ``(seq, action, ts_ms)`` of one user and item, each file arriving a day after the one before."""
+    for day, rows in enumerate(files):
+        at = 1_772_500_000_000 + day * 86_400_000
+        shaped = [(seq, seq, "ann", action, "sku-1", None, None, None, at + ts, dt.datetime.fromtimestamp(at / 1000 + 60, dt.timezone.utc), None)
+                  for seq, action, ts in rows]
+        spark.createDataFrame(shaped, ACTION_SCHEMA).coalesce(1).write.mode("append").parquet(folder)
+    return spark.readStream.schema(ACTION_SCHEMA).option("maxFilesPerTrigger", 1).parquet(folder)
+
+
+def test_a_clock_a_year_ahead_closes_no_window(spark, tmp_path):
+    files = [[(1, "view", YEAR_MS), (2, "view", 0)], [(3, "view", 0), (4, "view", 500)], [(5, "view", 0)]]
+    stream = _arriving(spark, str(tmp_path / "src"), files)
+    sev.top_items_at_window_end(stream, str(tmp_path / "top"), str(tmp_path / "ck1")).awaitTermination()
+    assert sorted(r.views for r in spark.read.parquet(str(tmp_path / "top")).collect()) == [1, 1, 2, 2]
+    _run(sev.sessions_stream(stream, ["user_id"]), str(tmp_path / "sessions"), str(tmp_path / "ck2"))
+    assert sorted(r.events for r in spark.read.parquet(str(tmp_path / "sessions")).collect()) == [1, 2]
+
+
+def test_a_clock_a_year_ahead_costs_no_later_pair(spark, tmp_path):
+    files = [[(1, "order", YEAR_MS), (2, "pay", YEAR_MS)], [(3, "order", 0)], [(4, "pay", -80_000_000)], [(5, "order", 0)]]
+    stream = _arriving(spark, str(tmp_path / "src"), files)
+    _run(sev.join_within(stream.where("action = 'order'"), stream.where("action = 'pay'")), str(tmp_path / "out"), str(tmp_path / "ck"))
+    assert {(r.order_seq, r.pay_seq) for r in spark.read.parquet(str(tmp_path / "out")).collect()} == {(1, 2), (3, 4)}
+
+
+def test_a_copy_in_a_later_file_is_not_published_again(spark, tmp_path):
+    from tidewater.plans.loads import read_committed
+    from tidewater.streaming.jobs import publish_payments
+
+    _arriving(spark, str(tmp_path / "src"), [[(1, "pay", YEAR_MS), (2, "pay", 0)], [(2, "pay", -86_400_000), (3, "pay", 0)]])
+    target = str(tmp_path / "target")
+    publish_payments(spark, str(tmp_path / "src"), target, str(tmp_path / "ck"), max_files=1).awaitTermination()
+    ids = [int(d.split("=")[1]) for d in os.listdir(f"{target}/data") if d.startswith("batch_id=")]
+    assert sorted(r.seq for r in read_committed(spark, target, ids).collect()) == [1, 2, 3]

@@ -39,6 +39,15 @@ def steady_time(ts_ms: str = "ts_ms", arrival: str = "arrival_ts", late_ms: int
     return F.timestamp_millis(F.least(F.greatest(F.col(ts_ms), at - late_ms), at + ahead_ms))
 
 
+def with_possible_times(events: DataFrame, ahead_ms: int = 60_000) -> DataFrame:
+    """Events dated at most ``ahead_ms`` after their arrival.
+
+    A single event from a clock that runs a year ahead would otherwise move the
+    watermark past every open window, and all later events would be dropped.
+    """
+    return events.where(F.col("ts_ms") <= F.unix_millis("arrival_ts") + ahead_ms)
+
+
 def join_within(orders: DataFrame, pays: DataFrame, ttl: str = "24 hours", ttl_ms: int = 86_400_000) -> DataFrame:
     """Stream-stream join of orders and payments of the same user and item whose
     event times differ by at most ``ttl``; each side's state expires once the
@@ -116,10 +125,11 @@ def top_items_at_window_end(views: DataFrame, out_dir: str, checkpoint: str, siz
     the state store exactly once, when the watermark passes its end plus
     ``delay``; each micro-batch then ranks the windows it received (a stream
     cannot rank with ``row_number`` itself) and writes them to its own folder.
+    Views dated after their arrival are left out (:func:`with_possible_times`).
     """
     from pyspark.sql import Window
 
-    timed = views.withColumn("_ts", F.timestamp_millis("ts_ms")).withWatermark("_ts", delay)
+    timed = with_possible_times(views).withColumn("_ts", F.timestamp_millis("ts_ms")).withWatermark("_ts", delay)
     counts = timed.groupBy(F.window("_ts", size, slide).alias("w"), "item_id").agg(F.count(F.lit(1)).alias("views"))
 
     def write(batch: DataFrame, batch_id: int) -> None:
@@ -134,8 +144,9 @@ def top_items_at_window_end(views: DataFrame, out_dir: str, checkpoint: str, siz
 
 
 def sessions_stream(events: DataFrame, keys: list[str], gap: str = "2 seconds", delay: str = "1 minute") -> DataFrame:
-    """Per-key sessions of a stream (events with ``ts_ms``), closed when the
-    watermark passes the last event plus ``gap``; append mode emits each once."""
-    timed = events.withColumn("_ts", F.timestamp_millis("ts_ms")).withWatermark("_ts", delay)
+    """Per-key sessions of a stream (events with ``ts_ms`` and ``arrival_ts``), closed
+    when the watermark passes the last event plus ``gap``; append mode emits each once.
+    Events dated after their arrival are left out (:func:`with_possible_times`)."""
+    timed = with_possible_times(events).withColumn("_ts", F.timestamp_millis("ts_ms")).withWatermark("_ts", delay)
     out = timed.groupBy(*keys, F.session_window("_ts", gap).alias("s")).agg(F.count(F.lit(1)).alias("events"))
     return out.select(*keys, F.col("s.start").alias("session_start"), F.col("s.end").alias("session_end"), "events")

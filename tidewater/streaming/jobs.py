@@ -10,8 +10,6 @@ replaces its own output instead of adding to it.
 
 from __future__ import annotations
 
-import datetime as dt
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -170,14 +168,14 @@ def order_log_partitions(spark: SparkSession, source_dir: str, path: str, table:
         finally:
             rows.unpersist()
         written = spark.read.parquet(f"{path}/_written")
-        seen = written.agg(F.unix_millis(F.max("max_ts"))).first()[0]
-        if seen is None:
+        earlier = F.when(F.col("batch_id") < batch_id, F.col("max_ts"))
+        seen = written.agg(F.unix_millis(F.max("max_ts")).alias("now"), F.unix_millis(F.max(earlier)).alias("before")).first()
+        if seen.now is None:
             return
-        hours = written.select("dt", "hr", "batch").distinct().collect()
-        limit = seen - delay_ms
-        ready = [r for r in hours
-                 if dt.datetime.strptime(f"{r.dt} {r.hr}", "%Y-%m-%d %H").replace(tzinfo=dt.timezone.utc)
-                 .timestamp() * 1000 + commit_delay_ms <= limit]
+        due = F.unix_millis(F.to_timestamp(F.concat_ws(" ", "dt", "hr"), "yyyy-MM-dd HH")) + commit_delay_ms + delay_ms
+        # What was due before this batch is published already, unless this batch has added to it.
+        new = (F.col("batch_id") == batch_id) | (F.lit(True) if seen.before is None else due > seen.before)
+        ready = written.where((due <= seen.now) & new).select("dt", "hr", "batch").distinct().collect()
         add_partitions(spark, table, [{"dt": r.dt, "hr": r.hr, "batch": str(r.batch)} for r in ready])
         write_markers(spark, sorted({f"{path}/data/dt={r.dt}/hr={r.hr}" for r in ready}))
 
