@@ -88,3 +88,12 @@ def test_batches_of_twenty_hold_each_row_once(spark):
     df = spark.createDataFrame([("u", i, i) for i in range(410)], "user_id string, seq long, at long")
     got = sorted((list(r.seqs) for r in count_or_timeout_batches(df, size=20).collect()))
     assert got == [list(range(i, min(i + 20, 410))) for i in range(0, 410, 20)]
+
+
+def test_accumulators_of_many_keys_are_passed_on_in_parts(spark):
+    from tidewater.operators.udf import Accumulator, custom_aggregate
+
+    total = Accumulator(lambda: 0, lambda a, r: a + r.v, lambda a, b: a + b, lambda a: (a,))
+    df = spark.createDataFrame([(i % 50, i) for i in range(1000)], "k long, v long").coalesce(1)
+    got = {r.k: r.total for r in custom_aggregate(df, ["k"], total, "k long, total long", held_keys=7).collect()}
+    assert got == {k: sum(range(k, 1000, 50)) for k in range(50)}

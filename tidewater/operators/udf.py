@@ -29,25 +29,32 @@ class Accumulator:
     result: Callable
 
 
-def custom_aggregate(df: DataFrame, keys: list[str], acc: Accumulator, schema: str) -> DataFrame:
+def custom_aggregate(df: DataFrame, keys: list[str], acc: Accumulator, schema: str, held_keys: int = 100_000) -> DataFrame:
     """Per-key aggregation with a user accumulator, combined on the map side.
 
     Each task folds its rows into one accumulator per key (``mapInPandas``);
     only those partial accumulators are shuffled, so a hot key sends one small
-    record per task.  ``applyInPandas`` then merges the partials of each key
+    record per task.  A task that meets more than ``held_keys`` keys passes its
+    accumulators on and starts anew, so its memory does not grow with the number of
+    keys.  ``applyInPandas`` then merges the partials of each key
     and emits ``keys + result`` rows matching ``schema``.
     """
     cols = df.columns
 
     def partial(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        def partials() -> pd.DataFrame:
+            return pd.DataFrame([(*k, pickle.dumps(a)) for k, a in state.items()], columns=[*keys, "_acc"], dtype=object)
+
         state: dict = {}
         for pdf in batches:
             for row in pdf[cols].itertuples(index=False):
                 k = tuple(getattr(row, c) for c in keys)
+                if k not in state and len(state) >= held_keys:
+                    yield partials()
+                    state.clear()
                 state[k] = acc.add(state.get(k, acc.create()), row)
         if state:
-            recs = [(*k, pickle.dumps(a)) for k, a in state.items()]
-            yield pd.DataFrame(recs, columns=[*keys, "_acc"], dtype=object)
+            yield partials()
 
     key_schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in df.select(*keys).schema.fields)
     partials = df.mapInPandas(partial, f"{key_schema}, _acc binary")

@@ -35,7 +35,8 @@ def cell_multi_get(spark: SparkSession, folder: str) -> DataFrame:
     """Newest cells of the users in the newest profile snapshot, as family:qualifier maps."""
     users = newest_snapshot(read_table(spark, folder, "profile_snapshots"))
     keys = users.select(F.trim("user_id").alias("rowkey")).where(F.length("rowkey") > 0).distinct()
-    return multi_get(keys, live_cells(spark, folder))
+    asked = read_table(spark, folder, "cell_ops").join(keys, "rowkey", "left_semi")
+    return multi_get(keys, apply_cell_mutations(asked))
 
 
 def cell_versions_top3(spark: SparkSession, folder: str) -> DataFrame:

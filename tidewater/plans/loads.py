@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from tidewater.session import shared_dir
@@ -55,10 +55,11 @@ def parse_order_log(records: DataFrame) -> tuple[DataFrame, DataFrame]:
     return rows, quarantine
 
 
-def ready_partitions(rows: DataFrame, delay_s: int = 5, commit_delay_s: int = 60) -> list[dict[str, str]]:
+def ready_partitions(rows: DataFrame, delay_s: int = 5, commit_delay_s: int = 60, seen_ms: int | None = None) -> list[dict[str, str]]:
     """Hour partitions whose start plus ``commit_delay_s`` the watermark (greatest
-    ``log_ts`` minus ``delay_s``) has passed.  Returns at most one entry per hour."""
-    wm = rows.agg(F.unix_millis(F.max("log_ts")).alias("m")).first()["m"]
+    ``log_ts`` minus ``delay_s``) has passed.  Returns at most one entry per hour.
+    ``seen_ms`` gives the greatest time if it is already known."""
+    wm = rows.agg(F.unix_millis(F.max("log_ts")).alias("m")).first()["m"] if seen_ms is None else seen_ms
     if wm is None:
         return []
     hours = rows.select("dt", "hr").distinct().collect()
@@ -75,12 +76,14 @@ def load_order_log(spark: SparkSession, records: DataFrame, path: str, table: st
     """Write order-log rows into ``dt``/``hr`` partitions, quarantine bad records,
     and publish ready partitions (catalog entry and success marker)."""
     rows, quarantine = parse_order_log(records)
-    write_partitioned(rows, f"{path}/data", ["dt", "hr"])
+    # The greatest time is noted while the rows are written, so they are not read again for it.
+    greatest = Observation()
+    write_partitioned(rows.observe(greatest, F.unix_millis(F.max("log_ts")).alias("ms")), f"{path}/data", ["dt", "hr"])
     quarantine.write.mode("overwrite").parquet(f"{path}/quarantine")
     ensure_database(spark)
     create_external_table(spark, table, rows, f"{path}/data", ["dt", "hr"])
     written = spark.read.schema(rows.schema).parquet(f"{path}/data")
-    ready = ready_partitions(written)
+    ready = ready_partitions(written, seen_ms=greatest.get["ms"])
     add_partitions(spark, table, ready)
     write_markers(spark, [f"{path}/data/dt={p['dt']}/hr={p['hr']}" for p in ready])
     return table, ready
@@ -125,8 +128,10 @@ CATALOG_PARTITION_SCAN_SQL = (
 def insert_catalog_partition(spark: SparkSession, folder: str, day: str = "2026-03-05") -> DataFrame:
     """Append one UTC day of payments into a static partition of a new catalog
     table (Parquet, snappy) and read the partition back."""
+    start = int(dt.datetime.fromisoformat(f"{day}T00:00:00+00:00").timestamp() * 1000)
+    # Bounds on the stored column reach the Parquet scan, which a date worked out from it would not.
     pays = read_table(spark, folder, "actions").where(
-        (F.col("action") == "pay") & (F.to_date(F.timestamp_millis("ts_ms")) == F.lit(day)))
+        (F.col("action") == "pay") & (F.col("ts_ms") >= start) & (F.col("ts_ms") < start + 86_400_000))
     ensure_database(spark)
     table = f"{DATABASE}.{unique_name('pay_events')}"
     spark.sql(f"CREATE TABLE IF NOT EXISTS {table} (seq bigint, user_id string, item_id string, "

@@ -19,16 +19,16 @@ LOGIN_FIELDS = {"user_id": "string", "login_ms": "bigint"}
 RECHARGE_FIELDS = {"user_id": "string", "kind": "int", "amount": "double", "paid_ms": "bigint"}
 
 
-def parse_logins(records: DataFrame) -> DataFrame:
-    """``user_login`` records to ``(user_id, login_ms, ts)``; incomplete values skipped."""
-    rows = extract_fields(records.select("value"), LOGIN_FIELDS).drop("value")
+def parse_logins(records: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """``user_login`` records to ``(user_id, login_ms, ts)`` and the record columns in ``keep``; incomplete values skipped."""
+    rows = extract_fields(records.select("value", *keep), LOGIN_FIELDS).drop("value")
     rows = rows.where(F.col("user_id").isNotNull() & F.col("login_ms").isNotNull())
     return rows.withColumn("ts", F.timestamp_millis("login_ms"))
 
 
-def parse_recharges(records: DataFrame) -> DataFrame:
-    """``user_recharge`` records to ``(user_id, kind, amount, paid_ms, ts)``."""
-    rows = extract_fields(records.select("value"), RECHARGE_FIELDS).drop("value")
+def parse_recharges(records: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """``user_recharge`` records to ``(user_id, kind, amount, paid_ms, ts)`` and the record columns in ``keep``."""
+    rows = extract_fields(records.select("value", *keep), RECHARGE_FIELDS).drop("value")
     rows = rows.where(F.col("user_id").isNotNull() & F.col("paid_ms").isNotNull())
     return rows.withColumn("ts", F.timestamp_millis("paid_ms"))
 

@@ -32,13 +32,20 @@ LOG_RECORD_SCHEMA = T.StructType([
     T.StructField("value", T.StringType()), T.StructField("ts_ms", T.LongType()),
 ])
 KEYS = ["user_id", "window_start"]
+AHEAD_MS = 60_000
 
 
 def stream_summary(records: DataFrame, lateness: str = "3 days") -> DataFrame:
-    """Streaming summary: event-time watermark ``lateness`` behind the latest record."""
+    """Streaming summary: event-time watermark ``lateness`` behind the latest record.
+
+    Events dated over a minute after their own record are left out: one of them
+    would move the watermark past every open window.
+    """
     logins = records.where(F.col("topic") == "user_login")
     recharges = records.where(F.col("topic") == "user_recharge")
-    events = tag_events(parse_logins(logins), parse_recharges(recharges)).withWatermark("ts", lateness)
+    possible = F.unix_millis("ts") <= F.col("ts_ms") + AHEAD_MS
+    events = tag_events(parse_logins(logins, keep=("ts_ms",)).where(possible),
+                        parse_recharges(recharges, keep=("ts_ms",)).where(possible)).withWatermark("ts", lateness)
     return activity_summary(events, size="5 seconds", sentinels=True)
 
 
