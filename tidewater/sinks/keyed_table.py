@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidewater.operators.changelog import keyed_events, last_state
+from tidewater.sinks.catalog import write_marker
 
 
 def _versions(spark: SparkSession, path: str) -> list[int]:
@@ -30,14 +31,15 @@ def _versions(spark: SparkSession, path: str) -> list[int]:
 
 def apply_to_table(spark: SparkSession, path: str, changes: DataFrame, key: str, position: str = "seq") -> int:
     """Apply ``changes`` to the table at ``path``; returns the new version number."""
-    from tidewater.sinks.catalog import write_marker
+    events = keyed_events(changes, key, carry=[position]).withColumnRenamed(position, "_pos")
+    return apply_events(spark, path, events)
 
+
+def apply_events(spark: SparkSession, path: str, events: DataFrame) -> int:
+    """Apply keyed events (``_key, _delete, _image, _pos``) to the table at ``path``; returns the new version number."""
     versions = _versions(spark, path)
-    events = keyed_events(changes, key, carry=[position]).select(
-        "_key", "_delete", "_image", F.col(position).alias("_pos"))
     if versions:
-        stored = spark.read.parquet(f"{path}/v={versions[-1]}")
-        events = stored.unionByName(events)
+        events = spark.read.parquet(f"{path}/v={versions[-1]}").unionByName(events)
     rec = F.struct("_delete", "_image", "_pos")
     last = events.groupBy("_key").agg(F.max_by(rec, F.col("_pos")).alias("_w")).select("_key", "_w.*")
     version = (versions[-1] + 1) if versions else 0
