@@ -21,7 +21,8 @@ def test_round_trip_and_reproducible(spark):
     once = encoded(docs.repartition(3), MODEL, power=0.5)
     back = {r.doc_id: r.text for r in once.select("doc_id", decoded("pieces", MODEL).alias("text")).collect()}
     assert back == {i: t or "" for i, t in enumerate(TEXTS)} | {None: "lost id"}
-    again = encoded(docs.coalesce(1), MODEL, power=0.5)
+    again = encoded(docs.coalesce(1), MODEL, power=0.5, decode=True)
+    assert {r.doc_id: r.decoded for r in again.collect()} == back
     assert {r.doc_id: r.pieces for r in once.collect()} == {r.doc_id: r.pieces for r in again.collect()}
     assert encoded(docs.limit(0), MODEL).collect() == []
 

@@ -191,9 +191,16 @@ def segmented(column: pa.Array, keys: np.ndarray, pieces: Vocabulary, power: flo
         yield from (out[i:j] for i, j in zip(cuts[:-1].tolist(), cuts[1:].tolist()))
 
 
-def encoded(docs: DataFrame, model: str, power: float = 1.0, seed: int = 0) -> DataFrame:
+def _text(ids: np.ndarray, known: list[bytes]) -> str:
+    """The text that was cut into these pieces; the first begins with a space that was not in it."""
+    return b"".join(map(known.__getitem__, ids.tolist()))[1:].decode()
+
+
+def encoded(docs: DataFrame, model: str, power: float = 1.0, seed: int = 0, decode: bool = False) -> DataFrame:
     """``(doc_id, pieces)``: a sampled segmentation of each text, seeded by ``doc_id`` and ``seed``.
 
+    With ``decode``, a column ``decoded`` holds the text put together again from the
+    pieces, to verify them without sending them to a second Python worker.
     Null and empty texts have no pieces.  Rows with the same ``doc_id`` and text, and
     those without a ``doc_id``, are cut alike.  Other columns are ignored.
     """
@@ -205,9 +212,13 @@ def encoded(docs: DataFrame, model: str, power: float = 1.0, seed: int = 0) -> D
                 rows = batch.slice(at, 2000)
                 found = list(segmented(rows.column("text"), keys[at:at + 2000], known, power))
                 ends = np.concatenate(([0], np.cumsum([len(f) for f in found]))).astype(np.int32)
-                yield pa.RecordBatch.from_arrays([rows.column("doc_id"), pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate(found)))], ["doc_id", "pieces"])
+                out = {"doc_id": rows.column("doc_id"), "pieces": pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate(found)))}
+                if decode:
+                    out["decoded"] = pa.array([_text(ids, known.bytes) for ids in found], pa.string())
+                yield pa.RecordBatch.from_pydict(out)
 
-    return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInArrow(encode, "doc_id long, pieces array<int>")
+    columns = "doc_id long, pieces array<int>" + (", decoded string" if decode else "")
+    return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInArrow(encode, columns)
 
 
 def decoded(pieces: Column, model: str) -> Column:
@@ -215,6 +226,6 @@ def decoded(pieces: Column, model: str) -> Column:
     def decode(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         known = vocabulary(model).bytes
         for batch in batches:
-            yield pd.Series([b"".join(map(known.__getitem__, ids.tolist()))[1:].decode() if ids is not None else "" for ids in batch], dtype=object)
+            yield pd.Series([_text(ids, known) if ids is not None else "" for ids in batch], dtype=object)
 
     return F.pandas_udf(decode, "string")(pieces)

@@ -94,5 +94,5 @@ def licences_found(spark: SparkSession, folder: str) -> DataFrame:
 
 def sampled_pieces(spark: SparkSession, folder: str) -> DataFrame:
     """A sampled segmentation of each document, and a digest of the text decoded from it."""
-    found = pieces.encoded(_documents(spark, folder), piece_model())
-    return found.select("doc_id", "pieces", F.sha2(pieces.decoded("pieces", piece_model()), 256).alias("decoded_sha256"))
+    found = pieces.encoded(_documents(spark, folder), piece_model(), decode=True)
+    return found.select("doc_id", "pieces", F.sha2("decoded", 256).alias("decoded_sha256"))
