@@ -35,5 +35,28 @@ def test_one_occurrence_of_each_group_stays(spark):
     assert out == {5: (f"{long[0]}\nonly here\n", [3]), 7: (long[2], [0, 2]), 2: (f"{long[1]}\n...", []), 9: ("", [0]), 8: (None, []), 11: ("", []), None: (long[1], [])}
 
 
+def _edited_lines_found(spark, rng, lines):
+    """The share of ``lines`` that go from a copy of them with one letter changed, by those that a comparison of all pairs links."""
+    def edited(line):
+        at = rng.choice([i for i, c in enumerate(line) if c != " "])
+        return line[:at] + rng.choice("bcdfg".replace(line[at], "")) + line[at + 1:]
+
+    pairs = [(line, edited(line)) for line in lines]
+    assert all(similar(a, b) for a, b in pairs)
+    docs = spark.createDataFrame([(0, "\n".join(a for a, _ in pairs)), (1, "\n".join(b for _, b in pairs))], "doc_id long, text string")
+    first, second = without_repeated_lines(docs).orderBy("doc_id").collect()
+    assert first.dropped == []
+    return len(second.dropped) / len(pairs)
+
+
+def _made_up(rng, words):
+    return " ".join("".join(rng.choice("aeioulmnrst") for _ in range(rng.randrange(3, 9))) for _ in range(words))
+
+
+def test_long_lines_with_one_edit_are_found(spark):
+    rng = random.Random(3)
+    assert _edited_lines_found(spark, rng, [_made_up(rng, rng.randrange(8, 41)) for _ in range(400)]) > 0.98
+
+
 def test_empty_table(spark):
     assert without_repeated_lines(spark.createDataFrame([], "doc_id long, text string")).collect() == []

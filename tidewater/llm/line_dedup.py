@@ -1,14 +1,12 @@
 """Lines that repeat across documents, exactly or with small edits.
 
-Lines are compared in lower case, by their letters and digits, with every digit as
-0.  A SimHash of 256 bits is cut into eight blocks; lines that differ in at most
-seven bits agree in one block at least, and lines that agree in a block are
-candidates.  Candidates are linked if their edit similarity is high enough, and of
-each connected group the first occurrence stays.
-
-Only words of five bytes or more count in a SimHash, since lines of any content share
-the short ones.  Lines with fewer than six such words repeat only if they are equal
-in the normalised form.
+Lines are compared in lower case, by their letters and digits, with every digit as 0.  Each line has a MinHash
+of its overlapping character grams, cut into keys of a few registers; lines that agree
+in a key are candidates.  Candidates are linked if their edit similarity is high enough,
+and of each connected group the first occurrence stays.
+
+A SimHash is no help here: one changed word in ten flips an eighth of its bits, so blocks
+that such lines surely share would be a few bits wide, and any two lines would share some.
 """
 
 from __future__ import annotations
@@ -26,34 +24,57 @@ from tidewater.llm.arrays import MARK, blocks, byte_sums, mix, powers, span_hash
 from tidewater.llm.components import components
 from tidewater.llm.tables import saved
 
-BLOCKS = 8
-LONG_WORD, LONG_WORDS = 5, 6
+#: Registers that make up a key.
+ROWS = 4
+#: Bytes of a gram, keys of a line by such grams, and the fewest and most bytes of the lines that have them.
+GRAMS = ((6, 16, 32, 1 << 40),)
 SIMILAR = 0.9
 #: Most lines of a group of candidates that one task compares with each other.
 GROUP_LINES = 2000
 
 _DIGITS = np.arange(256, dtype=np.uint8)
 _DIGITS[48:58] = 48
-#: Each bit of a byte as a byte of its own, so that one addition counts eight bits.
-_LANES = np.unpackbits(np.arange(256, dtype=np.uint8)[:, None], axis=1, bitorder="little").view(np.uint64).ravel()
-_LANE_MAX = 255
+_EMPTY = np.uint32(0xFFFFFFFF)
+#: For each register, all registers in an order of its own.
+_LENDERS = {n: np.argsort(np.random.default_rng(n).random((n * ROWS, n * ROWS)), axis=1) for _, n, _, _ in GRAMS}
+
 
+def gram_keys(letters: np.ndarray, lengths: np.ndarray, width: int, count: int) -> np.ndarray:
+    """``count`` integers for each line; ``letters`` holds the bytes of all lines, ``lengths`` how many each has.
 
-def simhashes(words: np.ndarray, first: np.ndarray, counts: np.ndarray) -> np.ndarray:
-    """256 bits for each line, as eight integers: in each bit, the majority of its words' hashes."""
-    bits = np.stack([mix(words ^ np.uint64(0xA0761D6478BD642F * k & (1 << 64) - 1)) for k in range(1, 5)], axis=1).view(np.uint8)
-    # A lane holds up to 255, so longer lines are counted in parts.
-    parts = -(-counts // _LANE_MAX)
-    line = np.repeat(np.arange(len(counts)), parts)
-    nth = np.arange(len(line)) - np.repeat(np.cumsum(parts) - parts, parts)
-    sums = np.add.reduceat(_LANES[bits], first[line] + nth * _LANE_MAX, axis=0).view(np.uint8)
-    if len(line) > len(counts):
-        sums = np.add.reduceat(sums.astype(np.int64), np.cumsum(parts) - parts, axis=0)
-    return np.packbits(2 * sums.astype(np.int64) > counts[:, None], axis=1, bitorder="little").view(np.int32)
+    Each gram falls into one register, which keeps the smallest hash.  An empty register
+    is lent the value of the first filled one in its order.
+    """
+    size = count * ROWS
+    padded = np.concatenate((letters, np.zeros(8, np.uint8)))
+    grams = np.ndarray(len(letters), np.uint64, padded, strides=(1,)) & np.uint64((1 << 8 * width) - 1)
+    line = np.repeat(np.arange(len(lengths)), lengths)
+    left = np.cumsum(lengths)[line] - np.arange(len(line))
+    # A line shorter than a gram is one gram, without what follows it.
+    short = np.flatnonzero((lengths < width)[line])
+    grams[short] &= (np.uint64(1) << (8 * left[short]).astype(np.uint64)) - np.uint64(1)
+    whole = (left >= width) | (left == lengths[line])
+    hashes, line = mix(grams[whole] + np.uint64(width << 56)), line[whole]
+    register = ((hashes >> np.uint64(32)) * np.uint64(size) >> np.uint64(32)).astype(np.int64)
+    least = np.full(len(lengths) * size, _EMPTY)
+    np.minimum.at(least, line * size + register, hashes.astype(np.uint32))
+    least = least.reshape(-1, size)
+    filled = least.copy()
+    row, column = np.nonzero(least == _EMPTY)
+    for k in range(size):
+        if not len(row):
+            break
+        lent = least[row, _LENDERS[count][column, k]]
+        filled[row, column] = lent
+        row, column = row[lent == _EMPTY], column[lent == _EMPTY]
+    keys = np.zeros((len(lengths), count), np.uint64)
+    for k in range(ROWS):
+        keys = mix(keys * np.uint64(0x9E3779B97F4A7C15) + filled[:, k::ROWS] + np.uint64(1))
+    return keys.astype(np.uint32).view(np.int32)
 
 
 def _lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    names = ["doc_id", "line_no", "line", *(f"block{k}" for k in range(BLOCKS))]
+    names = ["doc_id", "line_no", "line", "band", "keys"]
     for batch in batches:
         for at, data, offsets in blocks(pc.utf8_lower(batch.column("text").cast(pa.string())), 1 << 20):
             start, end, row = word_spans(data, offsets, MARK[data])
@@ -66,21 +87,28 @@ def _lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             words = span_hashes(byte_sums(_DIGITS[data]), start, end)
             up, down = powers(1 << max(21, len(words).bit_length()))
             key = mix(np.add.reduceat(words * up[:len(words)], first) * down[first] + counts.astype(np.uint64))
-            long = end - start >= LONG_WORD
-            longs = np.add.reduceat(long.astype(np.int64), first)
-            fuzzy = longs >= LONG_WORDS
-            kept = words[long & np.repeat(fuzzy, counts)]
-            hashes = np.zeros((len(first), BLOCKS), np.int32)
-            if len(kept):
-                hashes[fuzzy] = simhashes(kept, np.cumsum(longs[fuzzy]) - longs[fuzzy], longs[fuzzy])
+
+            # Equal lines have equal keys, so one of them in a block is enough.
+            once = np.zeros(len(first), bool)
+            once[np.unique(key, return_index=True)[1]] = True
+            letters, lengths = _DIGITS[data[~MARK[data]]], np.add.reduceat(end - start, first)
+            lines, keys = [], []
+            for width, count, low, high in GRAMS:
+                own = once & (lengths >= low) & (lengths <= high)
+                lines.append(np.repeat(np.flatnonzero(own), count))
+                keys.append(gram_keys(letters[np.repeat(own, lengths)], lengths[own], width, count).ravel())
+            line = np.concatenate(lines)
+            ends = np.searchsorted(np.sort(line), np.arange(len(first) + 1))
+            flat = np.concatenate(keys)[np.argsort(line, kind="stable")]
+            band = np.where(lengths <= GRAMS[0][3], 0, GRAMS[0][1])
             yield pa.RecordBatch.from_arrays(
                 [batch.column("doc_id").take(pa.array(row[first] + at)), pa.array(number[first].astype(np.int32)), pa.array(key.view(np.int64)),
-                 *(pa.array(np.ascontiguousarray(hashes[:, k]), mask=~fuzzy) for k in range(BLOCKS))], names)
+                 pa.array(band.astype(np.int32)), pa.ListArray.from_arrays(pa.array(ends.astype(np.int32)), pa.array(flat))], names)
 
 
 def normalised(line: str) -> str:
     """Lower-case letters and digits of ``line``, digits as 0, one space between words."""
-    return " ".join(re.sub("[0-9]", "0", re.sub(r"[\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+", " ", line.lower())).split(" ")).strip()
+    return re.sub("[0-9]", "0", re.sub(r"[\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+", " ", line.lower())).strip()
 
 
 def _common(a: str, b: str) -> int:
@@ -116,23 +144,41 @@ def similar(a: str, b: str, least: float = SIMILAR) -> bool:
     return 2 * (i + j + len(a) - state.bit_count()) >= least * total
 
 
+def links(keys: list[int], texts: list[str], least: float = SIMILAR) -> list[tuple[int, int]]:
+    """Pairs of keys whose texts are similar, as many as connect all that similar pairs connect."""
+    counts = np.stack([np.bincount(np.frombuffer(t.encode("utf-32-le", "surrogatepass"), np.uint32) % 64, minlength=64) for t in texts])
+    sizes = counts.sum(axis=1)
+    group = np.arange(len(keys))
+    found = []
+    for i in range(1, len(keys)):
+        # Letters that one text has more of than the other are in no common subsequence.
+        apart = np.abs(counts[:i] - counts[i]).sum(axis=1)
+        for j in np.flatnonzero(apart <= (1 - least) * (sizes[:i] + sizes[i]) + 1e-6).tolist():
+            if group[j] != group[i] and similar(texts[i], texts[j], least):
+                found.append((keys[i], keys[j]))
+                group[group == group[j]] = group[i]
+    return found
+
+
 def _linked(least: float):
-    def links(table: pa.Table) -> pa.Table:
-        lines = sorted(zip(table.column("line").to_pylist(), map(normalised, table.column("text").to_pylist())))
-        groups: list[list[tuple[int, str]]] = []
-        found: list[tuple[int, int]] = []
-        for key, text in lines:
-            near = []
-            for g in groups:
-                for other, written in g:
-                    if similar(text, written, least):
-                        found.append((key, other))
-                        near.append(g)
-                        break
-            groups = [g for g in groups if not any(g is x for x in near)] + [sum(near, []) + [(key, text)]]
-        return pa.table({"a": pa.array([a for a, _ in found], pa.int64()), "b": pa.array([b for _, b in found], pa.int64())})
-
-    return links
+    def linked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        def batch_of(found: list[tuple[int, int]]) -> pa.RecordBatch:
+            return pa.RecordBatch.from_arrays([pa.array([a for a, _ in found], pa.int64()), pa.array([b for _, b in found], pa.int64())], ["a", "b"])
+
+        place, keys, texts = None, [], []
+        for batch in batches:
+            found = []
+            for *at, key, text in zip(*(batch.column(c).to_pylist() for c in ("component", "i", "j", "line", "text"))):
+                if at != place:
+                    found += links(keys, texts, least) if len(keys) > 1 else []
+                    place, keys, texts = at, [], []
+                keys.append(key)
+                texts.append(normalised(text))
+            yield batch_of(found)
+        if len(keys) > 1:
+            yield batch_of(links(keys, texts, least))
+
+    return linked
 
 
 def repeated_lines(docs: DataFrame, least: float = SIMILAR) -> DataFrame:
@@ -141,23 +187,26 @@ def repeated_lines(docs: DataFrame, least: float = SIMILAR) -> DataFrame:
     The first occurrence of a group is that of the smallest ``doc_id`` and line number.
     """
     docs = docs.where("doc_id is not null").select(F.col("doc_id").cast("long"), "text")
-    lines = saved(docs.mapInArrow(_lines, "doc_id long, line_no int, line long, " + ", ".join(f"block{k} int" for k in range(BLOCKS))), "lines")
-    # A block's number stands above its bits, so that one value names both.
-    values = F.array(*(F.lit(k << 32) + F.col(f"block{k}") for k in range(BLOCKS)))
-    cut = lines.where("block0 is not null").drop("doc_id", "line_no").distinct().select("line", F.explode(values).alias("value")).repartition("value")
-    meeting = cut.groupBy("value").agg(F.min("line").alias("b"), F.max("line").alias("last")).where("last > b")
-    groups = components(cut.join(meeting, "value").select(F.col("line").alias("a"), "b")).select(F.col("node").alias("line"), "component")
+    lines = saved(docs.mapInArrow(_lines, "doc_id long, line_no int, line long, band int, keys array<int>"), "lines")
+    # A key's number stands above its bits, so that one value names both.
+    cut = lines.select("line", "band", F.posexplode("keys").alias("k", "key")).select("line", F.expr("shiftleft(cast(band + k as long), 32) + key").alias("value")).where("value is not null").repartition("value")
+    # Most groups of candidates meet in several keys, and are compared once.
+    met = cut.groupBy("value").agg(F.min("line").alias("least"), F.max("line").alias("most"), F.count("*").alias("n"), F.sum(F.hash("line").cast("long")).alias("sum"))
+    meeting = met.where("most > least").groupBy("least", "most", "n", "sum").agg(F.min("value").alias("value")).select("value")
+    groups = saved(cut.join(meeting, "value").select("line", F.col("value").alias("component")).distinct(), "candidates")
 
     # One occurrence of each candidate line is read again for its text, and sent to each task that compares it.
     tiles = groups.groupBy("component").agg(F.ceil(F.count("*") / (GROUP_LINES / 2)).alias("tiles"))
     tiles = tiles.withColumn("tiles", F.when(F.col("tiles") <= 2, 1).otherwise(F.col("tiles")))
-    shown = lines.join(groups.join(tiles, "component"), "line").groupBy("line", "component", "tiles").agg(F.min(F.struct("doc_id", "line_no")).alias("at"))
+    places = lines.groupBy("line").agg(F.min(F.struct("doc_id", "line_no")).alias("at"))
+    shown = places.join(groups.join(tiles, "component"), "line")
     wanted = shown.groupBy("at.doc_id").agg(F.collect_list(F.struct("line", "component", "tiles", "at.line_no")).alias("wanted"))
     texts = docs.join(wanted, "doc_id").select(F.split("text", "\n").alias("lines"), F.explode("wanted").alias("w")).select("w.*", F.expr("get(lines, w.line_no)").alias("text"))
     own = F.pmod(F.xxhash64("line"), F.col("tiles"))
     placed = texts.select("line", "component", "text", "tiles", own.alias("own"), F.explode(F.sequence(F.lit(0), F.col("tiles") - 1)).alias("other")).where("tiles = 1 or own <> other")
-    links = placed.groupBy("component", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j")).applyInArrow(_linked(least), "a long, b long")
-    same = components(links).select(F.col("node").alias("line"), "component")
+    placed = placed.select("component", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"), "line", "text")
+    compared = placed.repartition("component", "i", "j").sortWithinPartitions("component", "i", "j")
+    same = components(compared.mapInArrow(_linked(least), "a long, b long")).select(F.col("node").alias("line"), "component")
 
     every = lines.join(same, "line", "left").select("doc_id", "line_no", F.coalesce("component", "line").alias("component"))
     first = every.groupBy("component").agg(F.min(F.struct("doc_id", "line_no")).alias("first"), F.count("*").alias("times")).where("times > 1")
