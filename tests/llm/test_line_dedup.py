@@ -58,5 +58,11 @@ def test_long_lines_with_one_edit_are_found(spark):
     assert _edited_lines_found(spark, rng, [_made_up(rng, rng.randrange(8, 41)) for _ in range(400)]) > 0.98
 
 
+def test_short_lines_with_one_edit_are_found(spark):
+    rng = random.Random(4)
+    lines = ["".join(rng.choice("明月光地上霜举头望低思故乡春眠不觉晓") for _ in range(rng.randrange(12, 30))) for _ in range(200)]
+    assert _edited_lines_found(spark, rng, lines + [_made_up(rng, rng.randrange(3, 6)) for _ in range(200)]) > 0.95
+
+
 def test_empty_table(spark):
     assert without_repeated_lines(spark.createDataFrame([], "doc_id long, text string")).collect() == []

@@ -26,8 +26,10 @@ from tidewater.llm.tables import saved
 
 #: Registers that make up a key.
 ROWS = 4
-#: Bytes of a gram, keys of a line by such grams, and the fewest and most bytes of the lines that have them.
-GRAMS = ((6, 16, 32, 1 << 40),)
+#: Bytes of a gram, keys of a line by such grams, and the fewest and most bytes of the lines that have them.  An edit
+#: spoils too many long grams of a short line, and long lines share short grams by chance.  Lines in both ranges have
+#: both kinds of keys, so similar lines always have a kind in common.
+GRAMS = ((3, 32, 1, 48), (6, 16, 32, 1 << 40))
 SIMILAR = 0.9
 #: Most lines of a group of candidates that one task compares with each other.
 GROUP_LINES = 2000
