@@ -64,5 +64,10 @@ def test_short_lines_with_one_edit_are_found(spark):
     assert _edited_lines_found(spark, rng, lines + [_made_up(rng, rng.randrange(3, 6)) for _ in range(200)]) > 0.95
 
 
+def test_lines_with_other_figures_stay(spark):
+    docs = spark.createDataFrame([(1, "12.50\ntotal 310 of 977"), (2, "99.99\ntotal 845 of 122"), (3, "12.50")], "doc_id long, text string")
+    assert {r.doc_id: r.dropped for r in without_repeated_lines(docs).collect()} == {1: [], 2: [], 3: [0]}
+
+
 def test_empty_table(spark):
     assert without_repeated_lines(spark.createDataFrame([], "doc_id long, text string")).collect() == []

@@ -1,6 +1,6 @@
 """Lines that repeat across documents, exactly or with small edits.
 
-Lines are compared in lower case, by their letters and digits, with every digit as 0.  Each line has a MinHash
+Lines are compared in lower case, by their letters and digits.  Each line has a MinHash
 of its overlapping character grams, cut into keys of a few registers; lines that agree
 in a key are candidates.  Candidates are linked if their edit similarity is high enough,
 and of each connected group the first occurrence stays.
@@ -34,8 +34,6 @@ SIMILAR = 0.9
 #: Most lines of a group of candidates that one task compares with each other.
 GROUP_LINES = 2000
 
-_DIGITS = np.arange(256, dtype=np.uint8)
-_DIGITS[48:58] = 48
 _EMPTY = np.uint32(0xFFFFFFFF)
 #: For each register, all registers in an order of its own.
 _LENDERS = {n: np.argsort(np.random.default_rng(n).random((n * ROWS, n * ROWS)), axis=1) for _, n, _, _ in GRAMS}
@@ -86,14 +84,14 @@ def _lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             number = breaks[start] - breaks[offsets[row]]
             first = np.flatnonzero((np.diff(row, prepend=-1) != 0) | (np.diff(number, prepend=-1) != 0))
             counts = np.diff(np.append(first, len(start)))
-            words = span_hashes(byte_sums(_DIGITS[data]), start, end)
+            words = span_hashes(byte_sums(data), start, end)
             up, down = powers(1 << max(21, len(words).bit_length()))
             key = mix(np.add.reduceat(words * up[:len(words)], first) * down[first] + counts.astype(np.uint64))
 
             # Equal lines have equal keys, so one of them in a block is enough.
             once = np.zeros(len(first), bool)
             once[np.unique(key, return_index=True)[1]] = True
-            letters, lengths = _DIGITS[data[~MARK[data]]], np.add.reduceat(end - start, first)
+            letters, lengths = data[~MARK[data]], np.add.reduceat(end - start, first)
             lines, keys = [], []
             for width, count, low, high in GRAMS:
                 own = once & (lengths >= low) & (lengths <= high)
@@ -109,8 +107,8 @@ def _lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def normalised(line: str) -> str:
-    """Lower-case letters and digits of ``line``, digits as 0, one space between words."""
-    return re.sub("[0-9]", "0", re.sub(r"[\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+", " ", line.lower())).strip()
+    """Lower-case letters and digits of ``line``, one space between words."""
+    return re.sub(r"[\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+", " ", line.lower()).strip()
 
 
 def _common(a: str, b: str) -> int:
