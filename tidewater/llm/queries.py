@@ -7,14 +7,17 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidewater.llm import language_id, pieces, toxicity
+from tidewater.llm import language_id, merkle, pieces, toxicity
 from tidewater.llm.licences import licences
 from tidewater.llm.line_dedup import without_repeated_lines
 from tidewater.llm.near_dups import near_duplicates
 from tidewater.llm.packing import packed
+from tidewater.llm.prefix_trie import prefix_tree
 from tidewater.llm.quality import quality
 from tidewater.llm.secret_scan import BASE_KINDS, without_secrets
 from tidewater.llm.spotsigs import compared_with_next
+from tidewater.llm.warc import read_archives, write_archives
+from tidewater.session import shared_dir
 
 #: A third of the documents, by id, which no model learns from.
 HELD_OUT = "crc32(cast(cast(doc_id as string) as binary)) % 3 = 1"
@@ -96,3 +99,31 @@ def sampled_pieces(spark: SparkSession, folder: str) -> DataFrame:
     """A sampled segmentation of each document, and a digest of the text decoded from it."""
     found = pieces.encoded(_documents(spark, folder), piece_model(), decode=True)
     return found.select("doc_id", "pieces", F.sha2("decoded", 256).alias("decoded_sha256"))
+
+
+def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """Archive each page, read the archives back, and tell how each page is stored there."""
+    path = shared_dir(spark, "page-archives")
+    write_archives(spark.read.parquet(f"{folder}/pages.parquet"), path)
+    number = "cast(substring_index({}, ':', -1) as long)"
+    return read_archives(spark, path).select(
+        F.expr(number.format("record_id")).alias("page_id"), "payload_bytes", "payload_digest", "record_type",
+        F.expr(number.format("refers_to")).alias("refers_to"), "problem")
+
+
+def document_proofs(spark: SparkSession, folder: str) -> DataFrame:
+    """Prove each document against the digest of all, and see which proofs fail once line breaks are lost from half of the texts."""
+    docs = _documents(spark, folder)
+    fields = [F.col(c) for c in ("doc_id", "source", "lang", "n_chars")]
+    changed = F.expr("if(crc32(cast(cast(doc_id as string) as binary)) % 2 = 0, replace(text, '\n', ''), text)")
+    leaves = docs.select("doc_id", "source", merkle.digest(*fields, F.col("text")).alias("leaf"), merkle.digest(*fields, changed).alias("changed_leaf"))
+    proofs = merkle.manifest(leaves, "leaf", "source", "doc_id")
+    siblings = F.array_join(F.transform("path", lambda step: F.concat(step["left"], step["right"])), "")
+    return proofs.select("row.doc_id", "row.leaf", "subroot", "root", F.sha2(siblings, 256).alias("proof_sha256"),
+                         merkle.folded(F.col("row.changed_leaf"), F.col("path")).alias("folded_root")).withColumn("verified", F.expr("folded_root = root"))
+
+
+def conversation_tree(spark: SparkSession, folder: str) -> DataFrame:
+    """What the conversations share once each starts with up to five turns of the first one of its hundred."""
+    turns = spark.read.parquet(f"{folder}/conversations.parquet")
+    return prefix_tree(turns, base="conv_id - conv_id % 100", head="crc32(cast(cast(conv_id as string) as binary)) % 6", longest=5)
