@@ -84,3 +84,22 @@ def test_keyed_table_replays_and_deletes(spark, folder, tmp_path):
     from tests.oracle import assert_same, spark_rows
 
     assert_same(spark_rows(got), spark_rows(want))
+
+
+def test_rows_within_a_millisecond_of_the_switch_are_kept(spark, tmp_path):
+    rows = [(1, "2026-03-09 00:00:00"), (2, "2026-03-09 00:00:00.000999"), (3, "2026-03-09 00:00:00.001")]
+    spark.createDataFrame(rows, "seq long, at string").selectExpr("seq", "cast(at as timestamp) as arrival_ts").write.parquet(str(tmp_path / "actions.parquet"))
+    got = loads.backfill_then_live(spark, str(tmp_path)).collect()
+    assert sorted((r.seq, r.source) for r in got) == [(1, "history"), (2, "history"), (3, "live")]
+
+
+def test_lake_keeps_the_change_logged_last_whatever_its_day(spark, tmp_path):
+    from tidewater.sinks.lake import commit_changes, current_rows
+
+    day = 86_400_000
+    image = "struct<id:long,name:string,age:int,phone:string,email:string,address:string>"
+    rows = [(5, "CREATE", None, (1, "old", 1, "", "", ""), 3 * day), (9, "UPDATE", None, (1, "new", 1, "", "", ""), 2 * day), (7, "CREATE", None, (2, "b", 1, "", "", ""), 3 * day)]
+    changes = spark.createDataFrame([("d", "t", *r) for r in rows], f"database string, table string, seq long, op string, before {image}, after {image}, ts_ms long")
+    path = commit_changes(spark, changes, str(tmp_path / "lake"))
+    assert sorted((r.id, r.name, str(r.commit)) for r in current_rows(spark, path).collect()) == [(1, "new", "1970-01-03"), (2, "b", "1970-01-04")]
+    assert [r.id for r in current_rows(spark, path, since="1970-01-03").collect()] == [2]

@@ -19,10 +19,10 @@ def test_a_day_archived_again_adds_nothing(spark, tmp_path):
     # Made-up messages: a late one for an earlier date folder, a null, and one without a date.
     day, ms = date(2026, 3, 3), 1_772_496_000_000
     rows = [(ms, '{"log_ts": "2026-03-03 00:00:00.000"}'), (ms + 86_400_000, '{"log_ts": "2026-03-03 23:59:59.000"}'),
-            (ms + 5, None), (ms + 86_399_999, "no date")]
+            (ms + 5, None), (ms + 86_399_999, "no date\nin \x1btwo lines")]
     records = spark.createDataFrame(rows, "ts_ms long, value string")
     for run in (day, date(2026, 3, 4), day):
         logs.archive_run(records, str(tmp_path / "archive"), run)
     got = sorted((r.bucket, str(r.run_day), r.value) for r in logs.archived_messages(spark, str(tmp_path / "archive")).collect())
-    assert got == [("1970-01-01", "2026-03-03", ""), ("1970-01-01", "2026-03-03", "no date"),
+    assert got == [("1970-01-01", "2026-03-03", ""), ("1970-01-01", "2026-03-03", rows[3][1]),
                    ("2026-03-03", "2026-03-03", rows[0][1]), ("2026-03-03", "2026-03-04", rows[1][1])]

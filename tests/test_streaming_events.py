@@ -74,7 +74,7 @@ def test_backfill_then_live_stream(spark, sf, tmp_path):
     switch = F.to_timestamp(F.lit("2026-03-09 00:00:00"))
     stream = _stream_files(spark, acts, "seq", 2, str(tmp_path / "src"))
     live = stream.where(F.col("arrival_ts") >= switch + F.expr("INTERVAL 1 MILLISECOND"))
-    sev.backfill_then_live(spark, acts.where(F.col("arrival_ts") <= switch), live, str(tmp_path / "stage"),
+    sev.backfill_then_live(spark, acts.where(F.col("arrival_ts") < switch + F.expr("INTERVAL 1 MILLISECOND")), live, str(tmp_path / "stage"),
                            str(tmp_path / "ck")).awaitTermination()
     got = spark.read.parquet(str(tmp_path / "stage/history")).unionByName(spark.read.parquet(str(tmp_path / "stage/live")))
     assert_same(spark_rows(got), spark_rows(backfill_then_live(spark, sf)))
@@ -93,11 +93,9 @@ def test_writers(spark, sf, tmp_path):
 
     files = logs.date_bucketed_files(spark, sf)
     write_bucketed_text(files, str(tmp_path / "text"), max_rows=50)
-    written = {os.path.basename(d).split("=", 1)[1]: sum(len(open(f, encoding="utf-8").read().splitlines())
-                                                         for f in glob.glob(d + "/part-*"))
-               for d in glob.glob(str(tmp_path / "text/bucket=*"))}
-    want = {r.bucket: r["count"] for r in files.groupBy("bucket").count().collect()}
-    assert written == want
+    written = spark.read.schema("value string, bucket string, batch int").option("lineSep", "\n").text(str(tmp_path / "text"))
+    assert_same(spark_rows(written.select("bucket", "value")), spark_rows(files.select("bucket", F.coalesce("value", F.lit("")))))
+    assert max(len(open(f, encoding="utf-8").readlines()) for f in glob.glob(str(tmp_path / "text/*/*/part-*"))) <= 50
     tagged = columns.split_stream_routes(spark, sf)
     write_routes(tagged, str(tmp_path / "routes"))
     for route in ("le_100", "gt_100", "no_amount"):

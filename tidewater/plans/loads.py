@@ -254,18 +254,18 @@ SELECT event_id, seq, user_id, item_id, amount, ts_ms FROM {ONCE} WHERE action =
 
 
 def backfill_then_live(spark: SparkSession, folder: str, switch: str = "2026-03-09 00:00:00") -> DataFrame:
-    """History rows up to the switch time, then live rows from the switch plus 1 ms."""
+    """History rows up to the switch time, then all later ones; the log counts whole milliseconds, so the next one starts the live rows."""
     df = read_table(spark, folder, "actions")
-    at = F.to_timestamp(F.lit(switch))
-    history = df.where(F.col("arrival_ts") <= at).withColumn("source", F.lit("history"))
-    live = df.where(F.col("arrival_ts") >= at + F.expr("INTERVAL 1 MILLISECOND")).withColumn("source", F.lit("live"))
+    after = F.to_timestamp(F.lit(switch)) + F.expr("INTERVAL 1 MILLISECOND")
+    history = df.where(F.col("arrival_ts") < after).withColumn("source", F.lit("history"))
+    live = df.where(F.col("arrival_ts") >= after).withColumn("source", F.lit("live"))
     return history.unionByName(live)
 
 
 BACKFILL_THEN_LIVE_SQL = """
-SELECT *, 'history' AS source FROM actions WHERE arrival_ts <= TIMESTAMPTZ '2026-03-09 00:00:00+00'
+SELECT *, 'history' AS source FROM actions WHERE epoch_ms(arrival_ts) <= 1773014400000
 UNION ALL
-SELECT *, 'live' FROM actions WHERE arrival_ts >= TIMESTAMPTZ '2026-03-09 00:00:00.001+00'
+SELECT *, 'live' FROM actions WHERE epoch_ms(arrival_ts) > 1773014400000
 """
 
 

@@ -36,15 +36,26 @@ def write_load_files(lines: DataFrame, path: str, max_rows: int = 1_000_000) ->
      .option("lineSep", ROW_SEP).text(path))
 
 
+def on_one_line(value: Column) -> Column:
+    """Text without line breaks: a break becomes ESC and ``n``, an ESC itself ESC and ``e``.  Other text stays as it is."""
+    return F.replace(F.replace(value, F.lit("\x1b"), F.lit("\x1be")), F.lit("\n"), F.lit("\x1bn"))
+
+
+def as_written(line: Column) -> Column:
+    """Undo :func:`on_one_line`."""
+    return F.replace(F.replace(line, F.lit("\x1bn"), F.lit("\n")), F.lit("\x1be"), F.lit("\x1b"))
+
+
 def write_bucketed_text(df: DataFrame, path: str, bucket: str = "bucket", value: str = "value",
                         max_rows: int = 1_000_000, batch: int = 0) -> None:
     """Write ``value`` as text lines in one folder per ``bucket`` and, below it, per ``batch``.
 
     Files roll at ``max_rows`` lines.  A later batch adds to a bucket; re-running a
     batch replaces exactly the folders it wrote, so a retried run does not duplicate
-    lines.  A null value is written as an empty line.
+    lines.  A null value is written as an empty line, and line breaks are escaped
+    (see :func:`as_written`).
     """
-    (df.select(F.coalesce(F.col(value), F.lit("")).alias("value"), F.col(bucket), F.lit(batch).alias("batch"))
+    (df.select(F.coalesce(on_one_line(F.col(value)), F.lit("")).alias("value"), F.col(bucket), F.lit(batch).alias("batch"))
      .hint("rebalance", bucket).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .option("maxRecordsPerFile", max_rows).partitionBy(bucket, "batch").text(path))
 
