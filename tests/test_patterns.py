@@ -11,6 +11,7 @@ CASES = [
     (patterns.followed_by_any, patterns.FOLLOWED_BY_ANY_SQL),
     (patterns.negation_patterns, patterns.NEGATION_PATTERNS_SQL),
     (patterns.until_segments, patterns.UNTIL_SEGMENTS_SQL),
+    (patterns.purchase_journeys, patterns.PURCHASE_JOURNEYS_SQL),
 ]
 
 

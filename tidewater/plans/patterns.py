@@ -1,11 +1,13 @@
 """Event pattern jobs over user events: failure streaks, adjacent sequences,
-repeated and relaxed loops, followed-by, negations and loops with a stop."""
+repeated and relaxed loops, followed-by, negations, loops with a stop and patterns
+given as steps."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidewater.operators.matcher import Step, match_steps
 from tidewater.operators.patterns import adjacent_sequence, band_pairs, first_later, run_numbers, streaks
 from tidewater.operators.scan import neighbours, prefix_scan, prepare, running_count, running_max
 from tidewater.sources.tables import actions_rows
@@ -171,3 +173,37 @@ j AS (SELECT o.*, l.action AS b_action, l.v AS b_v FROM o JOIN o l ON l.user_id
 SELECT user_id, b.s AS login_seq, seq AS last_view_seq, (v - b_v)::INT AS views FROM j
 WHERE action = 'view' AND b_action = 'login'
 """
+
+
+#: From looking at items to paying: some views, perhaps a cart, an order and a payment, each directly after the other.
+PURCHASE = (Step("view", "action = 'view'", most=None, greedy=True), Step("cart", "action = 'cart'", least=0),
+            Step("order", "action = 'order'"), Step("pay", "action = 'pay'"))
+JOURNEY_KINDS = ["view", "cart", "order", "pay", "logout"]
+
+
+def purchase_journeys(spark: SparkSession, folder: str, pattern: tuple[Step, ...] = PURCHASE, within_ms: int = 1_800_000) -> DataFrame:
+    """Every way of a user from the first view to a payment by ``pattern``, within half an hour.
+
+    Only views, carts, orders, payments and logouts take part, so any of them out of turn
+    ends an attempt.  An event sent again counts once.  ``pattern`` may have other conditions
+    and counts, but names its steps view, cart, order and pay.
+    """
+    events = actions_rows(spark, folder, *JOURNEY_KINDS, cols=["event_id", "seq", "user_id", "ts_ms", "action"])
+    events = events.groupBy("event_id").agg(F.min(F.struct("seq", "user_id", "ts_ms", "action")).alias("e")).select("e.*")
+    found = match_steps(events, "user_id", "ts_ms", "seq", list(pattern), within_ms)
+    first = lambda step: F.expr(f"rows['{step}'][0]")
+    return found.select("user_id", first("view").alias("start_seq"), F.size(F.col("rows")["view"]).cast("long").alias("views"), first("cart").alias("cart_seq"),
+                        first("order").alias("order_seq"), first("pay").alias("pay_seq"), (F.col("end_ms") - F.col("start_ms")).alias("duration_ms"))
+
+
+PURCHASE_JOURNEYS_SQL = """
+WITH e AS (SELECT event_id, min(seq) AS seq, any_value(user_id) AS user_id, any_value(ts_ms) AS ts_ms, any_value(action) AS action
+           FROM actions WHERE action IN ('view', 'cart', 'order', 'pay', 'logout') GROUP BY event_id),
+o AS (SELECT *, row_number() OVER w AS i, lag(action) OVER w AS a1, lag(seq) OVER w AS s1, lag(action, 2) OVER w AS a2, lag(seq, 2) OVER w AS s2,
+             lag(action, 3) OVER w AS a3, row_number() OVER w - row_number() OVER (PARTITION BY user_id, action ORDER BY ts_ms, seq) AS run
+      FROM e WINDOW w AS (PARTITION BY user_id ORDER BY ts_ms, seq)),
+p AS (SELECT *, CASE WHEN a2 = 'view' THEN i - 2 WHEN a2 = 'cart' AND a3 = 'view' THEN i - 3 END AS last_view FROM o WHERE action = 'pay' AND a1 = 'order')
+SELECT p.user_id, v.seq AS start_seq, l.i - v.i + 1 AS views, CASE WHEN p.a2 = 'cart' THEN p.s2 END AS cart_seq, p.s1 AS order_seq, p.seq AS pay_seq, p.ts_ms - v.ts_ms AS duration_ms
+FROM p JOIN o l ON l.user_id = p.user_id AND l.i = p.last_view JOIN o v ON v.user_id = l.user_id AND v.action = 'view' AND v.run = l.run AND v.i <= l.i
+WHERE p.ts_ms - v.ts_ms < 1800000
+"""
