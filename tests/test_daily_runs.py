@@ -8,7 +8,8 @@ from tests.oracle import check
 from tidewater.plans import runs
 from tidewater.sinks.commits import commit, commits, read_published, stage
 
-JOBS = [(runs.recharge_billing_runs, runs.RECHARGE_BILLING_RUNS_SQL), (runs.order_store_commits, runs.ORDER_STORE_COMMITS_SQL)]
+JOBS = [(runs.recharge_billing_runs, runs.RECHARGE_BILLING_RUNS_SQL), (runs.order_store_commits, runs.ORDER_STORE_COMMITS_SQL),
+        (runs.recharge_report_rebuilds, runs.RECHARGE_REPORT_REBUILDS_SQL)]
 
 
 @pytest.mark.parametrize("job,sql", JOBS, ids=[j[0].__name__ for j in JOBS])

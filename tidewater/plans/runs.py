@@ -1,4 +1,5 @@
-"""Jobs in daily runs that publish each run once: bills that read on from committed positions, and an order store of three tables."""
+"""Jobs in daily runs that publish each run once: bills that read on from committed positions,
+a report that rebuilds only the days that change, and an order store of three tables."""
 
 from __future__ import annotations
 
@@ -87,6 +88,52 @@ FROM w JOIN r ON r."partition" = w."partition" AND r."offset" > since AND r."off
 """
 
 
+# ---------------------------------------------------------------- report of days that change
+
+RECHARGES = "user_id string, amount double, report_day date, run_day date"
+
+
+def rebuild_report(spark: SparkSession, records: DataFrame, root: str, day: date) -> None:
+    """Take in the recharges recorded on ``day`` and rebuild the report of the days they were paid on; running a day again changes nothing.
+
+    Recharges are stored by the day they were paid, so a run reads and replaces only the days
+    that its records touch.  ``history`` keeps each of them as the run left it.
+    """
+    def replace(df: DataFrame, table: str, *by: str) -> None:
+        df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*by).parquet(f"{root}/{table}")
+
+    field = lambda name: F.get_json_object("value", f"$.{name}")
+    of_day = records.where(F.col("ts_ms").between(_ends_ms(day) - DAY_MS, _ends_ms(day) - 1) & is_json_object(F.col("value")))
+    new = of_day.select(field("user_id").alias("user_id"), field("amount").try_cast("double").alias("amount"), F.to_date(F.timestamp_millis(field("paid_ms").try_cast("long"))).alias("report_day"), F.lit(day).alias("run_day"))
+    replace(new.where("user_id is not null and report_day is not null"), "recharges", "report_day", "run_day")
+    taken = spark.read.schema(RECHARGES).parquet(f"{root}/recharges").where(F.col("run_day") <= F.lit(day))
+    touched = [r.report_day for r in taken.where(F.col("run_day") == F.lit(day)).select("report_day").distinct().collect()]
+    report = taken.where(F.col("report_day").isin(touched)).groupBy("report_day").agg(
+        F.count_if(F.col("run_day") == F.lit(day)).alias("new_records"), F.count("*").alias("records"), F.countDistinct("user_id").alias("payers"), F.coalesce(F.sum("amount"), F.lit(0.0)).alias("amount"))
+    replace(report, "report", "report_day")
+    rebuilt = spark.read.schema(report.schema).parquet(f"{root}/report").where(F.col("report_day").isin(touched))
+    replace(rebuilt.withColumn("run_day", F.lit(day)), "history", "run_day")
+
+
+def recharge_report_rebuilds(spark: SparkSession, folder: str) -> DataFrame:
+    """The daily recharge report as each daily run has rebuilt it, for the days that late records touch."""
+    records = log_records(spark, folder, topic="user_recharge").select("value", "ts_ms")
+    root = shared_dir(spark, "recharge_report")
+    for day in _days(records, "ts_ms"):
+        rebuild_report(spark, records, root, day)
+    columns = "run_day date, report_day date, new_records long, records long, payers long, amount double"
+    return spark.read.schema(columns).parquet(f"{root}/history").select("run_day", "report_day", "new_records", "records", "payers", "amount")
+
+
+RECHARGE_REPORT_REBUILDS_SQL = """
+WITH j AS (SELECT ts_ms // 86400000 AS run, value FROM log_records WHERE topic = 'user_recharge' AND CASE WHEN json_valid(value) THEN json_type(value) = 'OBJECT' END),
+r AS (SELECT run, json_extract_string(value, '$.user_id') AS u, TRY_CAST(json_extract_string(value, '$.paid_ms') AS BIGINT) // 86400000 AS rep, TRY_CAST(json_extract_string(value, '$.amount') AS DOUBLE) AS amount FROM j),
+g AS (SELECT * FROM r WHERE u IS NOT NULL AND rep IS NOT NULL)
+SELECT DATE '1970-01-01' + t.run::INT AS run_day, DATE '1970-01-01' + t.rep::INT AS report_day, count(*) FILTER (g.run = t.run) AS new_records, count(*) AS records, count(DISTINCT u) AS payers, coalesce(sum(amount), 0) AS amount
+FROM (SELECT DISTINCT run, rep FROM g) t JOIN g ON g.rep = t.rep AND g.run <= t.run GROUP BY 1, 2, t.run
+"""
+
+
 # ---------------------------------------------------------------- order store
 
 ORDER = ["database", "table", "order_id"]
