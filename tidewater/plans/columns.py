@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 from tidewater.functions.columns import first_token, local_text, millis_to_second_ts, millis_to_ts
 from tidewater.operators.rules import apply_rule_table, label_by_versioned_rule, route
+from tidewater.session import shared_dir
+from tidewater.sinks.export import write_routes
 from tidewater.sources.tables import actions, actions_of, read_table
 
 ONCE = "(SELECT DISTINCT * FROM actions)"
@@ -57,10 +59,12 @@ FROM {ONCE}
 
 
 def split_stream_routes(spark: SparkSession, folder: str) -> DataFrame:
-    """Money events routed by amount: le_100, gt_100 or no_amount."""
+    """Money events written to a table for each route of amounts, le_100, gt_100 or no_amount, and read back."""
     df = actions_of(spark, folder, "order", "pay", "recharge", cols=["seq", "action", "amount"])
     amount = F.col("amount")
-    return route(df, [("no_amount", amount.isNull()), ("le_100", amount <= 100)], "gt_100")
+    path = shared_dir(spark, "routes")
+    write_routes(route(df, [("no_amount", amount.isNull()), ("le_100", amount <= 100)], "gt_100"), path)
+    return spark.read.schema("seq long, action string, amount decimal(12,2), route string").parquet(path)
 
 
 SPLIT_STREAM_ROUTES_SQL = f"""

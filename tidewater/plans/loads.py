@@ -90,9 +90,10 @@ def load_order_log(spark: SparkSession, records: DataFrame, path: str, table: st
 
 
 def order_log_hourly_partitions(spark: SparkSession, folder: str) -> DataFrame:
-    """Order-log rows as written to their day and hour partitions."""
-    rows, _ = parse_order_log(log_records(spark, folder, topic="order_log"))
-    return rows
+    """Order-log rows written to day and hour partitions, of which those that the watermark has passed are published, and read back."""
+    records, path = log_records(spark, folder, topic="order_log"), shared_dir(spark, "order_log")
+    load_order_log(spark, records, path, f"{DATABASE}.{unique_name('order_log')}")
+    return spark.read.schema(parse_order_log(records)[0].schema).parquet(f"{path}/data")
 
 
 ORDER_LOG_HOURLY_PARTITIONS_SQL = r"""
@@ -150,14 +151,6 @@ WHERE action = 'pay' AND CAST(epoch_ms(ts_ms) AS DATE) = DATE '2026-03-05'
 """
 
 
-def retention_summary(df: DataFrame, as_of: str, back_days: int, ahead_days: int) -> DataFrame:
-    """Rows per day and whether the day is inside the retained range."""
-    lo = F.date_sub(F.lit(as_of).cast("date"), back_days)
-    hi = F.date_add(F.lit(as_of).cast("date"), ahead_days)
-    per_day = df.groupBy("dt").agg(F.count(F.lit(1)).alias("rows"))
-    return per_day.withColumn("kept", (F.col("dt") >= lo) & (F.col("dt") <= hi))
-
-
 def retain_partitions(spark: SparkSession, df: DataFrame, path: str, table: str, as_of: str,
                       back_days: int = 31, ahead_days: int = 3) -> None:
     """Keep daily partitions from ``as_of - back_days`` to ``as_of + ahead_days``.
@@ -183,9 +176,13 @@ def retain_partitions(spark: SparkSession, df: DataFrame, path: str, table: str,
 
 
 def partition_retention(spark: SparkSession, folder: str, as_of: str = "2026-03-16") -> DataFrame:
-    """Rows per UTC event day and whether the day is kept (31 days back to 3 ahead)."""
+    """Keep the partitions of 31 days back to 3 ahead, set other rows apart, and count both tables by UTC event day."""
     df = actions(spark, folder, cols=["seq", "ts_ms"]).withColumn("dt", F.to_date(F.timestamp_millis("ts_ms")))
-    return retention_summary(df, as_of, 31, 3)
+    path, table = shared_dir(spark, "retention"), f"{DATABASE}.{unique_name('daily_events')}"
+    retain_partitions(spark, df, path, table, as_of)
+    kept = spark.table(table).select(F.col("dt").cast("date").alias("dt"), F.lit(True).alias("kept"))
+    apart = spark.read.schema(df.schema).parquet(f"{path}/out_of_range").select("dt", F.lit(False).alias("kept"))
+    return kept.unionByName(apart).groupBy("dt", "kept").agg(F.count(F.lit(1)).alias("rows")).select("dt", "rows", "kept")
 
 
 PARTITION_RETENTION_SQL = f"""

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidewater.session import shared_dir
 from tidewater.sources.tables import read_table
 from tidewater.sources.text import parse_delimited, split_tokens, words
 
@@ -51,9 +52,12 @@ def parse_score_lines(spark: SparkSession, folder: str) -> tuple[DataFrame, Data
 
 
 def landed_file_ingest(spark: SparkSession, folder: str) -> DataFrame:
-    """Typed rows of the landed score files; bad lines go to the quarantine."""
-    rows, _ = parse_score_lines(spark, folder)
-    return rows
+    """Typed rows of the landed score files, as stored; bad lines are stored in a quarantine beside them."""
+    rows, bad = parse_score_lines(spark, folder)
+    path = shared_dir(spark, "scores")
+    rows.write.parquet(f"{path}/rows")
+    bad.write.parquet(f"{path}/quarantine")
+    return spark.read.schema(rows.schema).parquet(f"{path}/rows")
 
 
 LANDED_FILE_INGEST_SQL = """
