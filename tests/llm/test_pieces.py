@@ -49,3 +49,32 @@ def test_segmentations_are_drawn_by_their_weight():
     assert set(found) <= set(every)
     for path, weight in every.items():
         assert abs(found[path] / n - weight / total) < 0.02
+
+
+def test_long_words_are_drawn_whole():
+    pieces, n, size = vocabulary(MODEL), 2000, 700
+    word = b" " + b"x" * size
+    known = {b: float(pieces.weights[i]) for i, b in enumerate(pieces.bytes) if b and i not in pieces.byte_ids and b.strip(b" x") == b""}
+
+    def totals(text):
+        """Weight of all segmentations of each beginning; the bytes have a factor that keeps the sums in range."""
+        found = [1.0]
+        for end in range(1, len(text) + 1):
+            found.append(sum(found[end - len(b)] * w * 100.0 ** len(b) for b, w in known.items() if text[:end].endswith(b)))
+            if found[-1] > 1e100:
+                found = [f / found[-1] for f in found]
+        return found
+
+    # The chance of a cut after 256 bytes, from the weights on both sides of it; a run of x reads the same from its end.
+    cut = Counter()
+    for drawn in segmented(pa.array([word[1:].decode()] * n), np.arange(n, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15), pieces):
+        ends = np.cumsum([len(pieces.bytes[i]) for i in drawn.tolist()])
+        assert ends[-1] == len(word)
+        cut.update(p for p in (255, 256, 257) if p in ends)
+    after = totals(b"x" * 445)
+    before = totals(word[:256])
+    through = sum(before[256 - i] * after[445 - (len(b) - i)] * w * 100.0 ** len(b) for b, w in known.items() for i in range(1, len(b)) if b.strip(b"x") == b"")
+    chance = before[256] * after[445] / (before[256] * after[445] + through)
+    assert 0.05 < chance < 0.99
+    for p in (255, 256, 257):
+        assert abs(cut[p] / n - chance) < 0.05

@@ -23,9 +23,9 @@ from pyspark.sql import functions as F
 
 from tidewater.llm.arrays import blocks, byte_sums, mix, span_hashes
 
-#: Longer words are cut into parts of this many bytes, between characters.
-LONGEST = 256
 _BLOCK = 1 << 20
+#: Bits of a hash that lead to its neighbourhood among sorted ones.
+LEADING = 16
 
 
 class Vocabulary:
@@ -50,13 +50,13 @@ class Vocabulary:
         sums = byte_sums(data)
         hashes = span_hashes(sums, starts, ends)
         sizes, ids = ends - starts, np.array(plain)
-        #: For each length, the hashes of all beginnings of pieces, and the piece that ends there or -1.
+        #: For each length, the sorted hashes of all beginnings of pieces, where those with each leading bits start, and the piece that ends there or -1.
         self.begins = []
         for n in range(1, int(sizes.max()) + 1):
             known = np.unique(span_hashes(sums, starts[sizes >= n], starts[sizes >= n] + n))
             whole = np.full(len(known), -1)
             whole[np.searchsorted(known, hashes[sizes == n])] = ids[sizes == n]
-            self.begins.append((known, whole))
+            self.begins.append((known, np.searchsorted(known, np.arange(1 << LEADING, dtype=np.uint64) << np.uint64(64 - LEADING)), whole))
 
 
 @lru_cache(maxsize=2)
@@ -64,6 +64,18 @@ def vocabulary(path: str) -> Vocabulary:
     return Vocabulary(path)
 
 
+def _first(values: np.ndarray, at: np.ndarray, last: np.ndarray, reached) -> np.ndarray:
+    """From each place ``at`` on, the first of ``values`` that is ``reached``, or ``last``.
+
+    The places are close to it, so a few steps find it sooner than a binary search of all values.
+    """
+    left = np.arange(len(at))
+    while len(left):
+        left = left[(at[left] < last[left]) & ~reached(values[at[left]], left)]
+        at[left] += 1
+    return at
+
+
 def _order(values: np.ndarray) -> np.ndarray:
     """A stable order of small values; sorting them with their places packed in is much faster than ``argsort``."""
     return np.sort(values << 32 | np.arange(len(values))) & (1 << 32) - 1
@@ -82,11 +94,12 @@ def lattice(data: np.ndarray, first: np.ndarray, last: np.ndarray, pieces: Vocab
     live, limit = at, last[word]
     number = word
     single = np.zeros(len(data) + 1, dtype=bool)
-    for n, (begins, ids) in enumerate(pieces.begins, 1):
+    for n, (begins, leading, ids) in enumerate(pieces.begins, 1):
         fits = live + n <= limit
         live, limit, number = live[fits], limit[fits], number[fits]
         hashes = span_hashes(sums, live, live + n)
-        at_hash = np.minimum(np.searchsorted(begins, hashes), len(begins) - 1)
+        near = np.minimum(leading[hashes >> np.uint64(64 - LEADING)], len(begins) - 1)
+        at_hash = _first(begins, near, np.full(len(near), len(begins) - 1), lambda found, i: found >= hashes[i])
         fits = begins[at_hash] == hashes
         live, limit, number, piece = live[fits], limit[fits], number[fits], ids[at_hash[fits]]
         whole = piece >= 0
@@ -104,22 +117,23 @@ def lattice(data: np.ndarray, first: np.ndarray, last: np.ndarray, pieces: Vocab
     found.append(pieces.byte_ids[data[at[spelt]]])
 
     start, end, piece = map(np.concatenate, (starts, ends, found))
-    # Paths of a word cover the same bytes, so a factor for each byte leaves their chances alone and keeps sums in range.
-    weight = pieces.weights[piece] ** power * 12.0 ** ((end - start) * power)
+    # Logarithms keep the sums of words of any length in range.
+    weight = power * np.log(pieces.weights[piece])
     size = len(data) + len(first) + 1
-    total = np.zeros(size)
-    total[first + np.arange(len(first))] = 1
+    total = np.full(size, -np.inf)
+    total[first + np.arange(len(first))] = 0
     origin = np.zeros(size, np.int64)
     origin[first + np.arange(len(first))] = first + np.arange(len(first))
     step = start - np.maximum.accumulate(origin)[start]
     order = _order(step)
     bounds = np.searchsorted(step[order], np.arange(step.max(initial=0) + 2))
     for i, j in zip(bounds[:-1], bounds[1:]):
+        # Edges that begin equally far into their words end in different places.
         now = order[i:j]
-        np.add.at(total, end[now], total[start[now]] * weight[now])
+        total[end[now]] = np.logaddexp(total[end[now]], total[start[now]] + weight[now])
     order = _order(end)
     start, end, piece, weight = start[order], end[order], piece[order], weight[order]
-    share = total[start] * weight / total[end]
+    share = np.exp(total[start] + weight - total[end])
     into = np.searchsorted(end, np.arange(size + 1))
     running = np.cumsum(share)
     running -= np.concatenate(([0], running))[into[end]]
@@ -139,14 +153,6 @@ def _spaced_words(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np
     begins[1:-1] = space[1:] & ~space[:-1]
     begins[offsets] = True
     bounds = np.flatnonzero(begins)
-    for i in np.flatnonzero(np.diff(bounds) > LONGEST).tolist():
-        at = bounds[i]
-        while bounds[i + 1] - at > LONGEST:
-            at += LONGEST
-            while (data[at] & 0xC0) == 0x80:
-                at -= 1
-            begins[at] = True
-    bounds = np.flatnonzero(begins)
     return bounds, np.searchsorted(offsets, bounds[:-1], "right") - 1
 
 
@@ -176,7 +182,8 @@ def segmented(column: pa.Array, keys: np.ndarray, pieces: Vocabulary, power: flo
         while len(live):
             seed = mix(seed + np.uint64(0xD1B54A32D192ED03))
             chance = (seed >> np.uint64(11)) * 2.0 ** -53
-            edge = np.minimum(np.maximum(np.searchsorted(running, place + chance, "right"), into[place]), into[place + 1] - 1)
+            drawn_at = place + chance
+            edge = _first(running, into[place], into[place + 1] - 1, lambda found, i: found > drawn_at[i])
             drawn.append(piece[edge])
             owner.append(live)
             place = start[edge]
