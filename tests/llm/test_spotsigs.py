@@ -33,7 +33,7 @@ def test_neighbours_and_likeness(spark):
         for found, x in ((r.near_edited, edited), (r.near_next, other)):
             a, b = signatures(text), signatures(x)
             want = len(a & b) / len(a | b)
-            assert abs(found - want) < 1e-9 or (found == 0 and want < 0.1)
+            assert abs(found - want) < 1e-9
 
 
 def test_odd_rows(spark):
@@ -43,3 +43,9 @@ def test_odd_rows(spark):
     assert len(compared_with_next(spark.createDataFrame(rows, schema)).collect()) == 5
     a, b = fingerprints(pa.array(["of the same words", "of the same words"]))
     assert np.array_equal(a, b) and likeness(a, b) == 1
+
+
+def test_a_short_text_beside_a_long_one_keeps_its_small_likeness():
+    long = np.arange(400, dtype=np.uint32)
+    assert likeness(long[:2], long) == 2 / 400
+    assert likeness(long[:2], long, least=0.5) == 0 and likeness(long[:300], long, least=0.5) == 0.75

@@ -26,8 +26,6 @@ ANCHORS = ("a an and are as at be by can do for from had has have he in is it of
            "al como con del el es las lo los más no para por se su una y").split()
 #: Content words of a chain.
 CHAIN = 2
-#: Fingerprints whose lengths rule out this likeness are not compared.
-LEAST = 0.1
 
 
 def _hashes(column: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray, int]]:
@@ -66,14 +64,14 @@ def fingerprints(column: pa.Array) -> Iterator[np.ndarray]:
             yield np.unique(own)
 
 
-def length_range(size: int, least: float = LEAST) -> int:
+def length_range(size: int, least: float) -> int:
     """Sets whose ranges are more than one apart cannot reach the likeness ``least``."""
     return int(math.log(size, 1 / least))
 
 
-def likeness(a: np.ndarray, b: np.ndarray, least: float = LEAST) -> float:
-    """The Jaccard similarity of two fingerprints; 0 if their lengths show that it is under ``least``."""
-    if abs(length_range(len(a), least) - length_range(len(b), least)) > 1 or min(len(a), len(b)) < least * max(len(a), len(b)):
+def likeness(a: np.ndarray, b: np.ndarray, least: float = 0) -> float:
+    """The Jaccard similarity of two fingerprints.  With ``least``, it is 0 if their lengths show that it is less than that."""
+    if least and (abs(length_range(len(a), least) - length_range(len(b), least)) > 1 or min(len(a), len(b)) < least * max(len(a), len(b))):
         return 0.0
     shared = len(np.intersect1d(a, b, assume_unique=True))
     return shared / (len(a) + len(b) - shared)
