@@ -28,3 +28,13 @@ def test_changed_words_lower_the_coverage(spark):
 
 def test_empty_table(spark):
     assert licences(spark.createDataFrame([], "doc_id long, text string")).collect() == []
+
+
+def test_variants_and_versions_get_their_own_name(spark):
+    texts = {
+        "Licensed under CC BY 4.0": "CC-BY-4.0 short", "licensed under CC BY-ND 4.0.": "CC-BY-ND-4.0 short", "Licensed under CC BY-NC-SA 3.0": "CC-BY-NC-SA-3.0 short", "Licensed under CC BY 9.0": None,
+        "This work is licensed under the GNU General Public License, version 2": "GPL-2.0", "This work is licensed under the GNU Lesser General Public License, version 2.1": "LGPL-2.1",
+        TEMPLATES["GPL-2.0 notice"]: "GPL-2.0 notice", TEMPLATES["AGPL-3.0 notice"]: "AGPL-3.0 notice",
+        TEMPLATES["BSD-2-Clause text"].replace("Redistributions of", "1. Redistributions of"): "BSD-2-Clause text", TEMPLATES["BSD-3-Clause text"]: "BSD-3-Clause text"}
+    out = licences(spark.createDataFrame([(t,) for t in texts], "text string")).collect()
+    assert {r.text: [m.licence for m in r.licences] for r in out} == {t: [n] if n else [] for t, n in texts.items()}

@@ -25,19 +25,36 @@ BAND = 8
 COVERAGE = 0.8
 MATCHES = "array<struct<licence:string,start:int,end:int,coverage:double>>"
 
+#: Words that tell licences of one family apart, besides the numbers of versions.
+TELLING = ["nc", "nd", "sa", "noncommercial", "noderivatives", "sharealike", "lesser", "library", "affero"]
+DIGITS = list("0123456789")
+#: Families whose notices differ in the variant or version only.
+CREATIVE_COMMONS = {"BY": "Attribution", "BY-SA": "Attribution-ShareAlike", "BY-ND": "Attribution-NoDerivatives", "BY-NC": "Attribution-NonCommercial",
+                    "BY-NC-SA": "Attribution-NonCommercial-ShareAlike", "BY-NC-ND": "Attribution-NonCommercial-NoDerivatives"}
+GNU = {"GPL-2.0": ("General", "2"), "GPL-3.0": ("General", "3"), "LGPL-2.1": ("Lesser General", "2.1"), "LGPL-3.0": ("Lesser General", "3"), "AGPL-3.0": ("Affero General", "3")}
+
 #: Public licence notices and short licence texts, by name.
 TEMPLATES = {
+    **{f"CC-{k}-{v} short": f"Licensed under CC {k} {v}" for k in CREATIVE_COMMONS for v in ("3.0", "4.0")},
+    **{f"CC-{k}-4.0": f"This work is licensed under a Creative Commons {name} 4.0 International License" for k, name in CREATIVE_COMMONS.items()},
+    **{k: f"This work is licensed under the GNU {name} Public License, version {v}" for k, (name, v) in GNU.items()},
+    **{f"{k} notice": f"""you can redistribute it and/or modify it under the terms of the GNU {name} Public License as published by the Free Software
+        Foundation, either version {v} of the License, or (at your option) any later version.""" for k, (name, v) in GNU.items()},
     "Apache-2.0": "Licensed under the Apache License, Version 2.0",
     "Apache-2.0 notice": """Licensed under the Apache License, Version 2.0 (the "License"); you may not use this file except in compliance with the
         License. You may obtain a copy of the License at http://www.apache.org/licenses/LICENSE-2.0 Unless required by applicable law or agreed to
         in writing, software distributed under the License is distributed on an "AS IS" BASIS, WITHOUT WARRANTIES OR CONDITIONS OF ANY KIND, either
         express or implied. See the License for the specific language governing permissions and limitations under the License.""",
-    "CC-BY-4.0": "This work is licensed under a Creative Commons Attribution 4.0 International License",
-    "CC-BY-NC-4.0": "Licensed under CC BY-NC 4.0",
-    "CC-BY-SA-4.0": "Licensed under CC BY-SA 4.0",
-    "GPL-3.0": "This work is licensed under the GNU General Public License, version 3",
-    "GPL-3.0 notice": """This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public License as
-        published by the Free Software Foundation, either version 3 of the License, or (at your option) any later version.""",
+    "BSD-2-Clause text": (BSD := """Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following
+        conditions are met: Redistributions of source code must retain the above copyright notice, this list of conditions and the following disclaimer.
+        Redistributions in binary form must reproduce the above copyright notice, this list of conditions and the following disclaimer in the documentation
+        and/or other materials provided with the distribution."""),
+    "BSD-3-Clause text": f"""{BSD} Neither the name of the copyright holder nor the names of its contributors may be used to endorse or promote products
+        derived from this software without specific prior written permission.""",
+    "ISC text": """Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted, provided that the
+        above copyright notice and this permission notice appear in all copies.""",
+    "MPL-2.0 notice": """This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a copy of the MPL was not distributed with
+        this file, You can obtain one at https://mozilla.org/MPL/2.0""",
     "MIT": "Released under the MIT License",
     "MIT text": """Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files
         (the "Software"), to deal in the Software without restriction, including without limitation the rights to use, copy, modify, merge, publish,
@@ -93,6 +110,10 @@ class _Index:
         data, offsets = next((d, o) for _, d, o in blocks(pa.array([templates[n] for n in self.names]), 1 << 30))
         words, _, _, row = _words(data, offsets)
         self.words = [words[row == i] for i in range(len(self.names))]
+        telling, digits = ({int(w) for w in _words(*next((d, o) for _, d, o in blocks(pa.array([" ".join(listed)]))))[0]} for listed in (TELLING, DIGITS))
+        #: Of the words that tell licences apart, those to look for and those that must be there; versions only count where a template names one.
+        self.telling = [telling | digits if digits & {*w.tolist()} else telling for w in self.words]
+        self.needed = [look & {*w.tolist()} for look, w in zip(self.telling, self.words)]
         found = [(run, i, at) for i, w in enumerate(self.words) for runs in [_runs(w)] for at in winnowed(runs).tolist() for run in [int(runs[at])]]
         found.sort()
         self.runs, self.template, self.place = np.array([f[0] for f in found], np.uint64), [f[1] for f in found], [f[2] for f in found]
@@ -111,7 +132,7 @@ class _Index:
             for offset in sorted(places):
                 if last is None or offset - last > BAND:
                     count, first, end = aligned(self.words[t], words, offset)
-                    if count >= COVERAGE * len(self.words[t]):
+                    if count >= COVERAGE * len(self.words[t]) and self.telling[t] & {*words[first:end + 1].tolist()} == self.needed[t]:
                         found.append((count, t, first, end))
                     last = offset
         kept: list[tuple[int, int, int, int]] = []
@@ -147,7 +168,8 @@ def _scanned(templates: dict[str, str]):
 def licences(docs: DataFrame, templates: dict[str, str] = TEMPLATES) -> DataFrame:
     """All columns of ``docs`` and ``licences``: name, span in code points and coverage of each template found in ``text``.
 
-    Coverage is the share of the template's words found in order.  Of overlapping
+    Coverage is the share of the template's words found in order; words that tell a
+    variant or version must all be there, and no others of their kind between them.  Of overlapping
     matches the one with the most words stays, so a full notice hides the short one
     within it.  Null and empty texts have no licences; an existing column named
     ``licences`` is replaced.  A template needs three words at least.
