@@ -2,6 +2,9 @@
 
 import random
 
+import pyarrow as pa
+
+from tidewater.llm import line_dedup
 from tidewater.llm.line_dedup import normalised, similar, without_repeated_lines
 
 WORDS = "amber basalt cedar delta ember fjord garnet harbor island juniper kelp lagoon meadow nectar".split()
@@ -24,6 +27,16 @@ def test_similarity_counts_the_longest_common_subsequence():
             assert similar(a, b, least) == (2 * common(a, b) >= least * (len(a) + len(b)))
 
 
+def test_a_pair_that_meets_in_many_places_is_compared_once(monkeypatch):
+    compared = []
+    monkeypatch.setattr(line_dedup, "similar", lambda a, b, least: compared.append((a, b)) or similar(a, b, least))
+    rows = [(place, 0, 0, key, text) for place in range(40) for key, text in ((7, "amber basalt cedar"), (8, "amber basalt cedars"))]
+    batch = pa.RecordBatch.from_arrays([pa.array(c) for c in zip(*rows)], ["component", "i", "j", "line", "text"])
+    found = [pair for out in line_dedup._linked(0.9)(iter([batch])) for pair in out.to_pylist()]
+    assert {frozenset(pair.values()) for pair in found} == {frozenset((7, 8))}
+    assert len(compared) <= 2
+
+
 def test_one_occurrence_of_each_group_stays(spark):
     rng = random.Random(6)
     long = [" ".join(rng.choice(WORDS) + rng.choice(WORDS) for _ in range(60)) for _ in range(6)]
