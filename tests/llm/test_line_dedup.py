@@ -2,6 +2,7 @@
 
 import random
 
+import numpy as np
 import pyarrow as pa
 
 from tidewater.llm import line_dedup
@@ -37,6 +38,27 @@ def test_a_pair_that_meets_in_many_places_is_compared_once(monkeypatch):
     assert len(compared) <= 2
 
 
+def test_the_likeliest_pairs_spare_the_others_of_their_group(monkeypatch):
+    def edited(line, at):
+        """``line`` with three letters replaced and four pairs of neighbours swapped from ``at`` on."""
+        letters = list(line)
+        for k in range(at, at + 9, 3):
+            letters[k] = "x"
+        for k in range(at + 9, at + 25, 4):
+            letters[k:k + 2] = letters[k + 1], letters[k]
+        return "".join(letters)
+
+    first = "abcdefghijklmnopqrstuvw" * 5
+    middle = edited(first, 10)
+    last = edited(middle, 60)
+    assert similar(first, middle, 0.92) and similar(middle, last, 0.92) and not similar(first, last, 0.92)
+    compared = []
+    monkeypatch.setattr(line_dedup, "similar", lambda a, b, least: compared.append((a, b)) or similar(a, b, least))
+    found = line_dedup.links(np.zeros(3, int), np.array([1, 2, 3]), [first, last, middle], 0.92)
+    assert {frozenset(pair) for pair in found} == {frozenset((1, 3)), frozenset((2, 3))}
+    assert len(compared) == 2
+
+
 def test_one_occurrence_of_each_group_stays(spark):
     rng = random.Random(6)
     long = [" ".join(rng.choice(WORDS) + rng.choice(WORDS) for _ in range(60)) for _ in range(6)]
