@@ -5,6 +5,18 @@ from pyspark.sql import functions as F
 from tidewater.operators import scan
 
 
+def test_what_crosses_buckets_is_dealt_out_like_the_rows(spark, monkeypatch):
+    monkeypatch.setattr(scan, "TASK_ROWS", 200)
+    # Many users with few rows each, so that nearly every row is alone in its bucket.
+    df = spark.range(4000).selectExpr("concat('u', id % 500) AS user", "id * 37 % 4000 AS at")
+    staged, order = scan.prepare(df, ["user"], ["at"])
+    for scanned in (scan.prefix_scan(staged, order, {"n": scan.running_count()}), scan.neighbours(staged, order, [], before=1)):
+        plan = scanned._jdf.queryExecution().executedPlan().toString()
+        assert "hashpartitioning(_scan_k0" in plan
+        by_key = [line for line in plan.splitlines() if "hashpartitioning(_scan_k0" in line and "_scan_bucket" not in line]
+        assert by_key and all(", 20)" in line for line in by_key)
+
+
 def test_no_task_gets_much_more_than_its_share(spark, monkeypatch):
     monkeypatch.setattr(scan, "TASK_ROWS", 200)
     # Every third row is of one busy key, and some rows have none.
