@@ -3,6 +3,7 @@
 from pyspark.sql import functions as F
 
 from tidewater.operators import scan
+from tidewater.operators.patterns import first_later
 
 
 def test_what_crosses_buckets_is_dealt_out_like_the_rows(spark, monkeypatch):
@@ -33,3 +34,13 @@ def test_no_task_gets_much_more_than_its_share(spark, monkeypatch):
         expected.add((user, at, seen[user]))
     found = [tuple(r) for r in numbered.select("user", "at", "n").collect()]
     assert len(found) == 4000 and set(found) == expected
+
+
+def _few_rows_a_user(spark, monkeypatch):
+    monkeypatch.setattr(scan, "TASK_ROWS", 200)
+    return spark.range(4000).selectExpr("concat('u', id % 500) AS user", "id * 37 % 4000 AS at", "id AS seq")
+
+
+def test_the_search_for_later_rows_is_dealt_out_by_rows(spark, monkeypatch):
+    found = first_later(_few_rows_a_user(spark, monkeypatch), ["user"], "at", "seq", F.col("seq") % 2 == 0, [])
+    assert found.rdd.getNumPartitions() == 20

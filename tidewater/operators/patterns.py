@@ -23,7 +23,6 @@ from pyspark.sql import functions as F
 from tidewater.operators.joins import interval_join
 from tidewater.operators.scan import (
     neighbours,
-    ordering,
     prefix_scan,
     prepare,
     running_count,
@@ -73,8 +72,8 @@ def first_later(df: DataFrame, keys: list[str], ts: str, tie: str, target: Colum
     """
     staged = df.withColumn("_nts", -F.col(ts)).withColumn("_ntie", -F.col(tie))
     rec = F.when(target, F.struct(F.col(ts).alias("ts"), F.col(tie).alias("tie"), *[F.col(c) for c in carry]))
-    o = ordering(staged, keys, ["_nts", "_ntie"])
-    return prefix_scan(staged, o, {name: running_min(rec)}, inclusive=False).drop("_nts", "_ntie")
+    staged, o = prepare(staged, keys, ["_nts", "_ntie"])
+    return prefix_scan(staged, o, {name: running_min(rec)}, inclusive=False).drop("_nts", "_ntie", *o.part)
 
 
 def band_pairs(left: DataFrame, right: DataFrame, keys: list[str], ts: str, tie: str, within_ms: int,
