@@ -4,6 +4,7 @@ from pyspark.sql import functions as F
 
 from tidewater.operators import scan
 from tidewater.operators.patterns import first_later
+from tidewater.operators.windows import session_numbers
 
 
 def test_what_crosses_buckets_is_dealt_out_like_the_rows(spark, monkeypatch):
@@ -44,3 +45,9 @@ def _few_rows_a_user(spark, monkeypatch):
 def test_the_search_for_later_rows_is_dealt_out_by_rows(spark, monkeypatch):
     found = first_later(_few_rows_a_user(spark, monkeypatch), ["user"], "at", "seq", F.col("seq") % 2 == 0, [])
     assert found.rdd.getNumPartitions() == 20
+
+
+def test_sessions_are_gathered_by_as_many_tasks_as_share_the_rows(spark, monkeypatch):
+    found = session_numbers(_few_rows_a_user(spark, monkeypatch), ["user"], "at", "seq", 3)
+    assert found.rdd.getNumPartitions() == 20
+    assert found.groupBy("user", "session_no").count().rdd.getNumPartitions() == 20

@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tidewater.operators.scan import neighbours, prepare, prefix_scan, running_count, running_sum
+from tidewater.operators.scan import dealt, neighbours, prepare, prefix_scan, running_count, running_sum
 
 
 def event_time(ms: str = "ts_ms") -> Column:
@@ -51,7 +51,7 @@ def session_numbers(df: DataFrame, keys: list[str], ts_ms: str, tie: str, gap_ms
         "_start", F.when(F.size("_prev") == 0, 1).when(F.col(ts_ms) - prev_ts > gap_ms, 1).otherwise(0)
     ).drop("_prev")
     out = prefix_scan(flagged, order, {"session_no": running_sum("_start")})
-    return out.drop("_start", *order.part)
+    return dealt(out.drop("_start", *order.part), order, [*keys, "session_no"])
 
 
 def sessions(df: DataFrame, keys: list[str], ts_ms: str, tie: str, gap_ms: int, aggs: list[Column],
