@@ -4,7 +4,7 @@ from pyspark.sql import functions as F
 
 from tidewater.operators import scan
 from tidewater.operators.patterns import first_later
-from tidewater.operators.windows import session_numbers
+from tidewater.operators.windows import count_windows, session_numbers
 
 
 def test_what_crosses_buckets_is_dealt_out_like_the_rows(spark, monkeypatch):
@@ -51,3 +51,9 @@ def test_sessions_are_gathered_by_as_many_tasks_as_share_the_rows(spark, monkeyp
     found = session_numbers(_few_rows_a_user(spark, monkeypatch), ["user"], "at", "seq", 3)
     assert found.rdd.getNumPartitions() == 20
     assert found.groupBy("user", "session_no").count().rdd.getNumPartitions() == 20
+
+
+def test_count_windows_are_gathered_by_as_many_tasks_as_share_the_rows(spark, monkeypatch):
+    found = count_windows(_few_rows_a_user(spark, monkeypatch), ["user"], ["at"], 2).groupBy("user", "window_no").count()
+    assert found.rdd.getNumPartitions() == 20
+    assert {r["count"] for r in found.collect()} == {2}

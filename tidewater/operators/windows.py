@@ -71,8 +71,9 @@ def row_numbers(df: DataFrame, keys: list[str], order: list[str], name: str = "r
 
 def count_windows(df: DataFrame, keys: list[str], order: list[str], n: int, dedupe: bool = False) -> DataFrame:
     """Add ``window_no``: every ``n`` consecutive rows of a key form one window."""
-    numbered = row_numbers(df, keys, order, "_rn", dedupe=dedupe)
-    return numbered.withColumn("window_no", F.floor((F.col("_rn") - 1) / n).cast("long") + 1).drop("_rn")
+    staged, o = prepare(df, keys, order, dedupe=dedupe)
+    numbered = prefix_scan(staged, o, {"_rn": running_count()}).drop(*o.part)
+    return dealt(numbered.withColumn("window_no", F.floor((F.col("_rn") - 1) / n).cast("long") + 1).drop("_rn"), o, [*keys, "window_no"])
 
 
 def window_apply(df: DataFrame, keys: list[str], ts: Column, size: str, fn, schema: str) -> DataFrame:
