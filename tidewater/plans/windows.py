@@ -168,8 +168,7 @@ def evicting_window(spark: SparkSession, folder: str, every: int = 2, evict: str
     """Per user and 3 s window, panes of ``every`` rows; ``evict`` rows removed after numbering."""
     df = actions_rows(spark, folder, cols=["user_id", "seq", "action", "ts_ms"]).select("user_id", "seq", "action",
                                        F.window(event_time(), "3 seconds").start.alias("window_start"))
-    numbered = row_numbers(df, ["user_id", "window_start"], ["seq"], "_rn", dedupe=True)
-    panes = numbered.withColumn("pane_no", F.floor((F.col("_rn") - 1) / every).cast("long") + 1)
+    panes = count_windows(df, ["user_id", "window_start"], ["seq"], every, dedupe=True).withColumnRenamed("window_no", "pane_no")
     kept = panes.where(F.col("action") != evict)
     return kept.groupBy("user_id", "window_start", "pane_no").agg(F.sort_array(F.collect_list("seq")).alias("seqs"))
 
