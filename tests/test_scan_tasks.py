@@ -3,7 +3,7 @@
 from pyspark.sql import functions as F
 
 from tidewater.operators import scan
-from tidewater.operators.patterns import first_later
+from tidewater.operators.patterns import first_later, run_numbers
 from tidewater.operators.windows import count_windows, session_numbers
 
 
@@ -57,3 +57,9 @@ def test_count_windows_are_gathered_by_as_many_tasks_as_share_the_rows(spark, mo
     found = count_windows(_few_rows_a_user(spark, monkeypatch), ["user"], ["at"], 2).groupBy("user", "window_no").count()
     assert found.rdd.getNumPartitions() == 20
     assert {r["count"] for r in found.collect()} == {2}
+
+
+def test_runs_are_joined_by_as_many_tasks_as_share_the_rows(spark, monkeypatch):
+    runs = run_numbers(_few_rows_a_user(spark, monkeypatch), ["user"], ["at"], F.col("seq") % 3 > 0).where("_member")
+    pairs = runs.join(runs.select("user", "_run", F.col("_pos").alias("later")), ["user", "_run"])
+    assert pairs.rdd.getNumPartitions() == 20

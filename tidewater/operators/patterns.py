@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 
 from tidewater.operators.joins import interval_join
 from tidewater.operators.scan import (
+    dealt,
     neighbours,
     prefix_scan,
     prepare,
@@ -95,8 +96,10 @@ def run_numbers(df: DataFrame, keys: list[str], order: list[str], member: Column
                 dedupe: bool = False) -> DataFrame:
     """Add ``_run`` (count of non-members so far) and ``_pos`` (running row count).
 
-    Consecutive member rows share ``_run``; their ``_pos`` values are consecutive.
+    Consecutive member rows share ``_run``; their ``_pos`` values are consecutive.  The rows
+    of a large input are dealt out by run, ready to be joined or grouped.
     """
     staged, o = prepare(df.withColumn("_member", member), keys, order, dedupe=dedupe)
-    return prefix_scan(staged, o, {"_run": running_sum(F.when(~F.col("_member"), 1).otherwise(0)),
-                                   "_pos": running_count()}).drop(*o.part)
+    numbered = prefix_scan(staged, o, {"_run": running_sum(F.when(~F.col("_member"), 1).otherwise(0)),
+                                       "_pos": running_count()}).drop(*o.part)
+    return dealt(numbered, o, [*keys, "_run"])
