@@ -41,3 +41,20 @@ def test_a_reader_goes_on_where_it_has_committed(spark, tmp_path):
     assert runs.bill_day(spark, records, root, date(2026, 3, 6))
     bills = read_published(spark, commits(spark, root), "bills", runs.BILLS)
     assert sorted(tuple(r) for r in bills.collect()) == [(0, 6, 7, 2, 2.5), (0, 8, 8, 1, 4.0), (1, 0, 0, 1, 0.0)]
+
+
+def test_an_order_that_changes_moves_its_customers_without_a_join(spark, tmp_path):
+    def elements(id, *rows):
+        rows = [(None, "orders", type, id, id, i, {"order_id": order, "user_id": user, "amount": amount}) for i, (type, order, user, amount) in enumerate(rows)]
+        return spark.createDataFrame(rows, "database string, table string, type string, es long, id long, i int, row map<string,string>")
+
+    root = str(tmp_path / "orders")
+    assert runs.load_orders(spark, elements(1, ("INSERT", "1", "a", "5"), ("INSERT", "2", "a", "7"), ("INSERT", "3", "b", None)), root, date(2026, 3, 3))
+    # One order goes to another user, one is deleted, and one change comes after a later one.
+    changes = elements(2, ("UPDATE", "1", "c", "6"), ("DELETE", "2", "a", "7")).unionByName(elements(0, ("UPDATE", "3", "a", "9")))
+    plan = runs.order_tables(spark, changes, commits(spark, root))["customers"]._jdf.queryExecution().executedPlan().toString()
+    assert "Join" not in plan and "BroadcastExchange" not in plan
+    assert runs.load_orders(spark, changes, root, date(2026, 3, 4))
+    tables = runs.published_orders(spark, commits(spark, root))
+    assert sorted((r.user_id, r.orders, float(r.amount)) for r in tables["customers"].collect()) == [("b", 1, 0.0), ("c", 1, 6.0)]
+    assert tables["orders"].count() == 2

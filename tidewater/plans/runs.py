@@ -156,13 +156,16 @@ def order_tables(spark: SparkSession, elements: DataFrame, known: list[dict]) ->
     the tables are read by adding up.
     """
     row = F.col("row")
-    new = _last(elements.select("database", "table", row["order_id"].alias("order_id"), row["user_id"].alias("user_id"), row["status"].alias("status"),
-                                row["amount"].try_cast("decimal(12,2)").cast(MONEY).alias("amount"), (F.col("type") == "DELETE").alias("deleted"), F.struct("es", "id", "i").alias("position")))
-    before = _last(read_published(spark, known, "orders", ORDERS).join(new.select(*ORDER), ORDER, "left_semi"))
-    count = lambda orders, sign: orders.where("not deleted").select("user_id", F.lit(sign).cast("long").alias("orders"), (F.coalesce("amount", F.lit(0)) * sign).cast(MONEY).alias("amount"))
-    after = _last(before.unionByName(new))
-    customers = count(before, -1).unionByName(count(after, 1)).groupBy("user_id").agg(F.sum("orders").alias("orders"), F.sum("amount").cast(MONEY).alias("amount"))
-    return {"orders": new, "changes": elements.select("database", "table", row["order_id"].alias("order_id"), "type", "es"), "customers": customers}
+    new = elements.select("database", "table", row["order_id"].alias("order_id"), row["user_id"].alias("user_id"), row["status"].alias("status"),
+                          row["amount"].try_cast("decimal(12,2)").cast(MONEY).alias("amount"), (F.col("type") == "DELETE").alias("deleted"), F.struct("es", "id", "i").alias("position"))
+    # Stored and new changes meet in one grouping: a join would send the keys of a large batch through the driver to all tasks.
+    both = read_published(spark, known, "orders", ORDERS).withColumn("new", F.lit(False)).unionByName(new.withColumn("new", F.lit(True)))
+    state = F.struct("user_id", "amount", "deleted")
+    touched = both.groupBy(*ORDER).agg(F.max_by(state, F.when(~F.col("new"), F.col("position"))).alias("before"), F.max_by(state, "position").alias("after"), F.bool_or("new").alias("new")).where("new")
+    signed = lambda order, sign: F.struct(F.col(order).alias("order"), F.lit(sign).cast("long").alias("sign"))
+    counted = touched.select(F.inline(F.array(signed("before", -1), signed("after", 1)))).where("not order.deleted")
+    customers = counted.groupBy("order.user_id").agg(F.sum("sign").alias("orders"), F.sum((F.coalesce("order.amount", F.lit(0)) * F.col("sign")).cast(MONEY)).cast(MONEY).alias("amount"))
+    return {"orders": _last(new), "changes": elements.select("database", "table", row["order_id"].alias("order_id"), "type", "es"), "customers": customers}
 
 
 def published_orders(spark: SparkSession, known: list[dict]) -> dict[str, DataFrame]:
