@@ -1,5 +1,9 @@
 """Ordered scans of inputs that are large for one task."""
 
+import re
+from bisect import bisect_right
+
+import pytest
 from pyspark.sql import functions as F
 
 from tidewater.operators import scan
@@ -63,3 +67,15 @@ def test_runs_are_joined_by_as_many_tasks_as_share_the_rows(spark, monkeypatch):
     runs = run_numbers(_few_rows_a_user(spark, monkeypatch), ["user"], ["at"], F.col("seq") % 3 > 0).where("_member")
     pairs = runs.join(runs.select("user", "_run", F.col("_pos").alias("later")), ["user", "_run"])
     assert pairs.rdd.getNumPartitions() == 20
+
+
+@pytest.mark.parametrize("count", [1, 64, 65, 399, 863])
+def test_buckets_are_found_by_code_that_is_small_enough_to_be_compiled(spark, capsys, count):
+    points = [10**17 + i * i for i in range(count)]
+    values = [None, -5, 10**18, *(p + d for p in points for d in (-1, 0, 1))]
+    found = spark.createDataFrame([(v,) for v in values], "v long").select(scan.bucket_of(F.col("v"), points).alias("b"))
+    assert [r.b for r in found.collect()] == [count if v is None else bisect_right(points, v) for v in values]
+    found.explain("codegen")
+    sizes = [int(s) for s in re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out)]
+    # The JVM only interprets methods of more than 8,000 bytes.
+    assert sizes and max(sizes) < 8000
