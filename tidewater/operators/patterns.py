negation_patterns: shuffle users with few rows only once

Symptom: negation_patterns shuffled 270 MB and read 452 MB of shuffled data for 0.06 GB of input, in 1,593 task seconds a GB.
Evidence: The search for the next order shuffled all rows again, and finding cut points for it ran the steps before it twice more. Summaries of buckets were made and joined for every user, though only one user has too many rows for a task.
Fix: Users with few rows stay whole in one shuffle by user, and plain windows do the rest. Only users with more than a bucket's share of the rows are cut into buckets. The next order is found by scanning the same rows backwards, and both patterns come from one pass.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1106 -> 453 s, shuffle 2.90 -> 0.37 GB, spill 0.00 -> 0.00 GB, read 0.77 -> 0.59 GB, longest task 7 -> 4 s, peak JVM execution memory of a task 181 -> 238 MB; at 6 GB of input CPU 4673 -> 1113 s, shuffle 17.11 -> 2.24 GB, spill 0.00 -> 0.00 GB, read 4.61 -> 3.57 GB, longest task 14 -> 5 s, peak JVM execution memory of a task 522 -> 336 MB; with hot keys, at 1 GB of input CPU 1186 -> 467 s, shuffle 2.86 -> 0.37 GB, spill 0.00 -> 0.00 GB, read 0.76 -> 0.59 GB, longest task 13 -> 4 s, peak JVM execution memory of a task 181 -> 240 MB.

@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 
 from tidewater.operators.joins import interval_join
 from tidewater.operators.scan import (
+    Ordering,
     dealt,
     neighbours,
     prefix_scan,
@@ -65,16 +66,17 @@ def adjacent_sequence(df: DataFrame, keys: list[str], order: list[str], steps: l
 
 
 def first_later(df: DataFrame, keys: list[str], ts: str, tie: str, target: Column, carry: list[str],
-                name: str = "_later") -> DataFrame:
+                name: str = "_later", order: Ordering | None = None) -> DataFrame:
     """Add ``name``: the first later row (in (ts, tie) order) where ``target`` holds.
 
-    A running minimum over the key's rows taken in reverse order; ``name`` is a
-    struct of ``ts``, ``tie`` and ``carry`` columns, or null.
+    A running minimum over the key's rows taken from the last to the first; ``name`` is a
+    struct of ``ts``, ``tie`` and ``carry`` columns, or null.  A frame that is staged in
+    (ts, tie) order comes with its ``order`` and is not shuffled again.
     """
-    staged = df.withColumn("_nts", -F.col(ts)).withColumn("_ntie", -F.col(tie))
+    staged, o = (df, order) if order else prepare(df, keys, [ts, tie])
     rec = F.when(target, F.struct(F.col(ts).alias("ts"), F.col(tie).alias("tie"), *[F.col(c) for c in carry]))
-    staged, o = prepare(staged, keys, ["_nts", "_ntie"])
-    return prefix_scan(staged, o, {name: running_min(rec)}, inclusive=False).drop("_nts", "_ntie", *o.part)
+    found = prefix_scan(staged, o, {name: running_min(rec)}, inclusive=False, backwards=True)
+    return found if order else found.drop(*o.part)
 
 
 def band_pairs(left: DataFrame, right: DataFrame, keys: list[str], ts: str, tie: str, within_ms: int,

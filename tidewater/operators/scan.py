@@ -25,12 +25,16 @@ once by (key, bucket) -- removing redelivered copies in the same shuffle when
 asked -- and any number of scans over that frame then add no shuffle of the
 big input; the summaries have at most ``buckets`` rows per key, which bounds
 anything broadcast.
+
+Where most keys are small, :func:`by_key_size` keeps each of them in one piece,
+which needs no summaries, and cuts only the large ones into buckets.
 """
 
 from __future__ import annotations
 
 import math
-from dataclasses import dataclass
+from collections.abc import Callable
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -54,7 +58,8 @@ class Ordering:
     ``staged`` marks an ordering made by :func:`prepare`: the frame already
     carries the key and bucket columns and is partitioned by them, so scans
     over it add no shuffle and keep those columns for the next scan.  ``tasks``
-    is how many tasks share a large input.
+    is how many tasks share a large input.  ``whole`` marks a staged frame with
+    all rows of a key in one task; it has no bucket and no added columns.
     """
 
     keys: tuple[str, ...]
@@ -62,14 +67,15 @@ class Ordering:
     bucket: Column
     staged: bool = False
     tasks: int | None = None
+    whole: bool = False
 
     @property
     def key_cols(self) -> list[str]:
-        return [c for i in range(len(self.keys)) for c in (f"_scan_k{i}", f"_scan_n{i}")]
+        return [] if self.whole else [c for i in range(len(self.keys)) for c in (f"_scan_k{i}", f"_scan_n{i}")]
 
     @property
     def part(self) -> list[str]:
-        return [*self.key_cols, _B]
+        return [] if self.whole else [*self.key_cols, _B]
 
 
 _POINTS: dict[tuple[str, int, int], list[int]] = {}
@@ -101,7 +107,10 @@ def task_count(df: DataFrame, column: str) -> int | None:
     Spark joins shuffled partitions by their packed size, which says little about the
     memory that narrow rows need once they are unpacked.
     """
-    rows = df.select(column).count()
+    return _tasks_for(df.select(column).count(), df)
+
+
+def _tasks_for(rows: int, df: DataFrame) -> int | None:
     return max(int(df.sparkSession.conf.get("spark.sql.shuffle.partitions", "200")), -(-rows // TASK_ROWS)) if rows > 2 * TASK_ROWS else None
 
 
@@ -109,8 +118,9 @@ def dealt(df: DataFrame, order: Ordering, by: list[str]) -> DataFrame:
     """``df`` with rows that are equal in ``by`` in one task, by as many tasks as share the input of ``order``; a small one is left as it is.
 
     For rows that grow with the input: Spark would deal them to a fixed number of tasks.
+    Keys that are whole stay where they are.
     """
-    return df.repartition(order.tasks, *by) if order.tasks and by else df
+    return df.repartition(order.tasks, *by) if order.tasks and by and not order.whole else df
 
 
 def ordering(df: DataFrame, keys: list[str] | tuple[str, ...], order: list[str] | tuple[str, ...],
@@ -165,23 +175,74 @@ def _unstage(df: DataFrame, order: Ordering) -> DataFrame:
     return df if order.staged else df.drop(*order.part)
 
 
+@dataclass(frozen=True)
+class KeySizes:
+    """Which ``keys`` have too many rows for one task, as hashes, and ``points`` that cut the rows of those into buckets.
+
+    Like all cut points they only decide how rows spread over tasks.
+    """
+
+    keys: tuple[str, ...]
+    large: tuple[int, ...]
+    points: tuple[int, ...]
+    tasks: int | None
+
+    def is_large(self) -> Column:
+        return F.xxhash64(*self.keys).isin(*self.large)
+
+
+def key_sizes(df: DataFrame, keys: list[str], column: str) -> KeySizes:
+    """Find the keys that have more than a bucket's share of all rows, and cut points of ``column`` for them.
+
+    A hundredth of what a task should sort is never too much for it, however many buckets there are.
+    Measure a stored table: one derived from it would be computed for this alone.
+    """
+    rows = df.select(column).count()
+    tasks = _tasks_for(rows, df)
+    buckets = max(default_buckets(df), 4 * (tasks or 0))
+    counts = df.groupBy(F.xxhash64(*keys).alias("key")).count()
+    large = tuple(r.key for r in counts.where(F.col("count") > max(rows / buckets, TASK_ROWS / 100)).collect())
+    sizes = KeySizes(tuple(keys), large, (), tasks)
+    return replace(sizes, points=tuple(cut_points(df.where(sizes.is_large()), column, buckets))) if large else sizes
+
+
 def prepare(df: DataFrame, keys: list[str] | tuple[str, ...], order: list[str] | tuple[str, ...],
-            dedupe: bool = False, buckets: int | None = None) -> tuple[DataFrame, Ordering]:
+            dedupe: bool = False, buckets: int | None = None, sizes: KeySizes | None = None,
+            whole: bool = False) -> tuple[DataFrame, Ordering]:
     """Shuffle ``df`` once by (key, bucket) for any number of scans.
 
     With ``dedupe`` whole-row copies are removed in the same shuffle (copies
     share their key and bucket, so they meet in one partition); every column
     must then be groupable (no maps).  Returns the
     staged frame and its :class:`Ordering`; scans over it keep the staging
-    columns, which a final ``select`` drops.
+    columns, which a final ``select`` drops.  With ``sizes`` nothing is
+    measured here.  ``whole`` shuffles by key alone, for keys that fit a task.
     """
-    tasks = task_count(df, order[0])
-    plain = ordering(df, keys, order, buckets or max(default_buckets(df), 4 * (tasks or 0)))
-    staged = _stage(df, plain)
-    staged = staged.repartition(tasks, *plain.part) if tasks else staged.repartition(*plain.part)
+    tasks = sizes.tasks if sizes else task_count(df, order[0])
+    if whole:
+        plain, staged, by = Ordering(tuple(keys), tuple(order), F.lit(0), whole=True), df, list(keys)
+    else:
+        plain = Ordering(tuple(keys), tuple(order), bucket_of(F.col(order[0]), list(sizes.points))) if sizes else \
+            ordering(df, keys, order, buckets or max(default_buckets(df), 4 * (tasks or 0)))
+        staged, by = _stage(df, plain), plain.part
+    staged = staged.repartition(tasks, *by) if tasks else staged.repartition(*by)
     if dedupe:
         staged = staged.distinct()
-    return staged, Ordering(plain.keys, plain.order, F.col(_B), staged=True, tasks=tasks)
+    return staged, replace(plain, bucket=F.col(_B), staged=True, tasks=tasks)
+
+
+def by_key_size(df: DataFrame, sizes: KeySizes, order: list[str], job: Callable[[DataFrame, Ordering], DataFrame],
+                dedupe: bool = False) -> DataFrame:
+    """All that ``job(staged, ordering)`` finds, for jobs that look at one key at a time.
+
+    Small keys are shuffled once and stay whole, so scans over them add no summaries
+    and no joins.  Only large keys are cut into buckets.
+    """
+    small = df.where(~sizes.is_large()) if sizes.large else df
+    found = job(*prepare(small, sizes.keys, order, dedupe, sizes=sizes, whole=True))
+    if not sizes.large:
+        return found
+    return found.unionByName(job(*prepare(df.where(sizes.is_large()), sizes.keys, order, dedupe, sizes=sizes)))
 
 
 @dataclass(frozen=True)
@@ -235,22 +296,26 @@ def _join_carry(left: DataFrame, carry: DataFrame, order: Ordering) -> DataFrame
     return left.join(carry, order.part, "left")
 
 
-def prefix_scan(df: DataFrame, order: Ordering, values: dict[str, Running], inclusive: bool = True) -> DataFrame:
+def prefix_scan(df: DataFrame, order: Ordering, values: dict[str, Running], inclusive: bool = True,
+                backwards: bool = False) -> DataFrame:
     """Add one column per ``values`` entry: its running value per key in order.
 
     ``order.order`` must make rows of a key unique.  ``inclusive=False`` gives
     the value over strictly earlier rows (null, or 0 for counts, at a key's
-    first row).
+    first row).  ``backwards`` runs from the last row to the first.
     """
     keys, part = order.key_cols, order.part
+    columns, buckets = ([F.desc(c) for c in order.order], F.desc(_B)) if backwards else (order.order, _B)
+    upto = 0 if inclusive else -1
+    within = Window.partitionBy(*(order.keys if order.whole else part)).orderBy(*columns).rowsBetween(Window.unboundedPreceding, upto)
+    if order.whole:
+        return df.select("*", *[v.local().over(within).alias(n) for n, v in values.items()])
     staged = _stage(df, order)
     totals = staged.groupBy(*part).agg(*[v.local().alias(n) for n, v in values.items()])
     # Most keys have few rows in a bucket, so there are nearly as many totals as rows.
     totals = dealt(totals, order, keys)
-    earlier = Window.partitionBy(*keys).orderBy(_B).rowsBetween(Window.unboundedPreceding, -1)
+    earlier = Window.partitionBy(*keys).orderBy(buckets).rowsBetween(Window.unboundedPreceding, -1)
     carry = totals.select(*part, *[v.merge(n).over(earlier).alias(f"_carry_{n}") for n, v in values.items()])
-    upto = 0 if inclusive else -1
-    within = Window.partitionBy(*part).orderBy(*order.order).rowsBetween(Window.unboundedPreceding, upto)
     out = _join_carry(staged, carry, order)
     for n, v in values.items():
         out = out.withColumn(n, v.combine(F.col(f"_carry_{n}"), v.local().over(within)))
@@ -271,6 +336,10 @@ def neighbours(df: DataFrame, order: Ordering, fields: list[str], before: int =
     """
     keys, part = order.key_cols, order.part
     rec = F.struct(*[F.col(c) for c in order.order], *[F.col(c) for c in fields if c not in order.order])
+    if order.whole:
+        w = Window.partitionBy(*order.keys).orderBy(*order.order)
+        sides = [(before, prev_col, -before, -1), (after, next_col, 1, after)]
+        return df.select("*", *[F.collect_list(rec).over(w.rowsBetween(low, high)).alias(name) for n, name, low, high in sides if n])
     staged = _stage(df, order).withColumn("_rec", rec)
     w = Window.partitionBy(*part).orderBy(*order.order)
     staged = staged.withColumn("_pos", F.row_number().over(w)).withColumn(

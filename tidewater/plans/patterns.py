@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tidewater.operators.matcher import Step, match_steps
 from tidewater.operators.patterns import adjacent_sequence, band_pairs, first_later, run_numbers, streaks
-from tidewater.operators.scan import neighbours, prefix_scan, prepare, running_count, running_max
+from tidewater.operators.scan import Ordering, by_key_size, key_sizes, neighbours, prefix_scan, prepare, running_count, running_max
 from tidewater.sources.tables import actions_rows
 
 ONCE = "(SELECT DISTINCT * FROM actions)"
@@ -114,21 +114,20 @@ def negation_patterns(spark: SparkSession, folder: str, within_ms: int = 60_000)
     """Carts followed by an order within ``within_ms`` with no view between
     (``not_followed_by``), and carts not directly followed by a view (``not_next``)."""
     df = actions_rows(spark, folder, cols=["user_id", "seq", "ts_ms", "action"])
-    staged, o = prepare(df, ["user_id"], ORDER, dedupe=True)
-    a = F.col("action")
-    views = prefix_scan(staged, o, {"_views": running_count(F.when(a == "view", F.lit(1)))}, inclusive=False)
-    nxt = first_later(views.drop(*o.part), ["user_id"], "ts_ms", "seq", a == "order", ["_views"])
-    carts = nxt.where(a == "cart")
-    order = F.col("_later")
-    ok = order.isNotNull() & (order["ts"] - F.col("ts_ms") < within_ms) & (order["_views"] == F.col("_views"))
-    nfb = carts.where(ok).select(F.lit("not_followed_by").alias("pattern"), "user_id",
-                                 F.col("seq").alias("cart_seq"), order["tie"].alias("order_seq"))
-    with_next = neighbours(staged, o, ["action"], after=1).drop(*o.part)
-    follower = F.element_at("_next", 1)
-    nn = with_next.where((a == "cart") & (F.size("_next") == 1) & (follower["action"] != "view")) \
-        .select(F.lit("not_next").alias("pattern"), "user_id", F.col("seq").alias("cart_seq"),
-                F.lit(None).cast("long").alias("order_seq"))
-    return nfb.unionByName(nn)
+    a, order = F.col("action"), F.col("_later")
+
+    def found(staged: DataFrame, o: Ordering) -> DataFrame:
+        rows = neighbours(staged, o, ["action"], after=1)
+        rows = prefix_scan(rows, o, {"_views": running_count(F.when(a == "view", F.lit(1)))}, inclusive=False)
+        carts = first_later(rows, ["user_id"], "ts_ms", "seq", a == "order", ["_views"], order=o).where(a == "cart")
+        followed = (order["ts"] - F.col("ts_ms") < within_ms) & (order["_views"] == F.col("_views"))
+        not_viewed = F.get("_next", F.lit(0))["action"] != "view"
+        matches = F.array(F.when(followed, F.struct(F.lit("not_followed_by").alias("pattern"), order["tie"].alias("order_seq"))),
+                          F.when(not_viewed, F.struct(F.lit("not_next").alias("pattern"), F.lit(None).cast("long").alias("order_seq"))))
+        return carts.select("user_id", F.col("seq").alias("cart_seq"), F.inline(F.array_compact(matches)))
+
+    matched = by_key_size(df, key_sizes(df, ["user_id"], "ts_ms"), ORDER, found, dedupe=True)
+    return matched.select("pattern", "user_id", "cart_seq", "order_seq")
 
 
 NEGATION_PATTERNS_SQL = f"""
