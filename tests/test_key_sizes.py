@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from tidewater.operators import scan
 from tidewater.operators.patterns import first_later
 from tidewater.operators.scan import by_key_size, key_sizes, neighbours, prefix_scan, running_count
-from tidewater.plans import patterns
+from tidewater.plans import joins, patterns
 
 ACTIONS = "event_id long, seq long, user_id string, action string, amount decimal(12,2), ts_ms long"
 
@@ -64,3 +64,9 @@ def test_negation_patterns_shuffle_small_users_once(spark, few_actions_a_user):
     found = patterns.negation_patterns(spark, few_actions_a_user)
     assert _shuffles(found) == 1
     assert {r.pattern: r["count"] for r in found.groupBy("pattern").count().collect()} == {"not_followed_by": 100, "not_next": 100}
+
+
+def test_sessions_of_small_users_are_grouped_where_they_are_numbered(spark, few_actions_a_user):
+    found = joins.sessionized_engagement(spark, few_actions_a_user)
+    assert _shuffles(found) == 3  # by event, by user, and with the profiles
+    assert {(r.events, r.views, r.pays, r.paid_amount, r.region) for r in found.collect()} == {(4, 1, 1, Decimal(1), "north")}

@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tidewater.operators.scan import ordering, prefix_scan, running_max
+from tidewater.operators.scan import KeySizes, ordering, prefix_scan, prepare, running_max
 
 
 def window_join(left: DataFrame, right: DataFrame, keys: list[str], window_col: str, how: str = "inner") -> DataFrame:
@@ -47,12 +47,15 @@ def interval_join(left: DataFrame, right: DataFrame, keys: list[str], left_ms: s
 
 
 def as_of(facts: DataFrame, versions: DataFrame, keys: list[str], fact_time: Column, version_time: Column,
-          payload: list[str], tie: str, name: str = "_asof") -> DataFrame:
+          payload: list[str], tie: str, name: str = "_asof", sizes: KeySizes | None = None) -> DataFrame:
     """Attach to each fact the newest version with ``version_time <= fact_time``.
 
     Times must be integral (epoch ms or µs).  ``name`` is a struct of
     ``_vt`` (the version time) and ``payload``, null when no version is in
     force.  ``tie`` is a column that orders facts with equal time and key.
+
+    With ``sizes`` all rows of a key meet in one task, by a single shuffle and without
+    cut points.  That suits keys whose facts and versions stay few however large the tables.
     """
     vstruct = F.struct(version_time.cast("long").alias("_vt"), *[F.col(c) for c in payload])
     vtype = versions.select(vstruct.alias("v")).schema["v"].dataType
@@ -63,7 +66,9 @@ def as_of(facts: DataFrame, versions: DataFrame, keys: list[str], fact_time: Col
     v = versions.select(*keys, version_time.cast("long").alias("_t"), F.lit(0).alias("_k"), F.lit(0).cast("long").alias("_i"),
                         F.lit(None).cast(ftype).alias("_f"), vstruct.alias("_v"))
     both = f.unionByName(v)
-    scanned = prefix_scan(both, ordering(both, keys, ["_t", "_k", "_i"]), {name: running_max("_v")})
+    by = ["_t", "_k", "_i"]
+    staged, order = prepare(both, keys, by, sizes=sizes, whole=True) if sizes else (both, ordering(both, keys, by))
+    scanned = prefix_scan(staged, order, {name: running_max("_v")})
     out = scanned.where(F.col("_k") == 1)
     return out.select(*keys, *[F.col(f"_f.{c}").alias(c) for c in fcols], F.col(name))
 

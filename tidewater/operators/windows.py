@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tidewater.operators.scan import dealt, neighbours, prepare, prefix_scan, running_count, running_sum
+from tidewater.operators.scan import KeySizes, Ordering, by_key_size, dealt, neighbours, prepare, prefix_scan, running_count, running_sum
 
 
 def event_time(ms: str = "ts_ms") -> Column:
@@ -36,15 +36,16 @@ def hop(df: DataFrame, keys: list[str], ts: Column, size: str, slide: str, aggs:
 
 
 def session_numbers(df: DataFrame, keys: list[str], ts_ms: str, tie: str, gap_ms: int,
-                    dedupe: bool = False) -> DataFrame:
+                    dedupe: bool = False, order: Ordering | None = None) -> DataFrame:
     """Add ``session_no``: sessions split where consecutive rows are more than ``gap_ms`` apart.
 
     A row starts a session when its predecessor in (``ts_ms``, ``tie``) order
     is missing or more than ``gap_ms`` earlier; the session number is the
     running count of starts.  Both steps run over one (key, bucket) shuffle;
-    ``dedupe`` removes whole-row copies in that same shuffle.
+    ``dedupe`` removes whole-row copies in that same shuffle.  A frame that is
+    staged in (``ts_ms``, ``tie``) order comes with its ``order``.
     """
-    staged, order = prepare(df, keys, [ts_ms, tie], dedupe=dedupe)
+    staged, order = (df, order) if order else prepare(df, keys, [ts_ms, tie], dedupe=dedupe)
     with_prev = neighbours(staged, order, [], before=1)
     prev_ts = F.element_at(F.col("_prev"), -1)[ts_ms]
     flagged = with_prev.withColumn(
@@ -55,11 +56,17 @@ def session_numbers(df: DataFrame, keys: list[str], ts_ms: str, tie: str, gap_ms
 
 
 def sessions(df: DataFrame, keys: list[str], ts_ms: str, tie: str, gap_ms: int, aggs: list[Column],
-             dedupe: bool = False) -> DataFrame:
-    """One row per session with ``session_start_ms``, ``session_last_ms`` and ``aggs``."""
-    numbered = session_numbers(df, keys, ts_ms, tie, gap_ms, dedupe=dedupe)
-    return numbered.groupBy(*keys, "session_no").agg(
-        F.min(ts_ms).alias("session_start_ms"), F.max(ts_ms).alias("session_last_ms"), *aggs)
+             dedupe: bool = False, sizes: KeySizes | None = None) -> DataFrame:
+    """One row per session with ``session_start_ms``, ``session_last_ms`` and ``aggs``.
+
+    With the ``sizes`` of the keys, small ones are numbered and grouped in a single shuffle.
+    """
+    def found(rows: DataFrame, order: Ordering | None = None) -> DataFrame:
+        numbered = session_numbers(rows, keys, ts_ms, tie, gap_ms, dedupe=dedupe, order=order)
+        return numbered.groupBy(*keys, "session_no").agg(
+            F.min(ts_ms).alias("session_start_ms"), F.max(ts_ms).alias("session_last_ms"), *aggs)
+
+    return by_key_size(df, sizes, [ts_ms, tie], found, dedupe=dedupe) if sizes else found(df)
 
 
 def row_numbers(df: DataFrame, keys: list[str], order: list[str], name: str = "row_no",

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidewater.operators.joins import as_of, interval_join, window_join
+from tidewater.operators.scan import key_sizes
 from tidewater.operators.windows import event_time
 from tidewater.plans.warehouse import parse_logins, parse_recharges
 from tidewater.sources.tables import actions_of, log_records, newest_snapshot, read_table
@@ -241,15 +242,17 @@ def sessionized_engagement(spark: SparkSession, folder: str, gap_ms: int = 1_800
     first = raw.groupBy("event_id").agg(
         F.min_by(F.struct("seq", "user_id", "action", "amount", "ts_ms"), F.col("seq")).alias("r"))
     df = first.select("r.*")
+    sizes = key_sizes(raw, ["user_id"], "ts_ms")
     out = sessions(df, ["user_id"], "ts_ms", "seq", gap_ms, [
         F.count(F.lit(1)).alias("events"),
         F.count_if(F.col("action") == "view").alias("views"),
         F.count_if(F.col("action") == "pay").alias("pays"),
         F.coalesce(F.sum(F.when(F.col("action") == "pay", F.col("amount"))), F.lit(0)).cast(MONEY).alias("paid_amount"),
-    ])
+    ], sizes=sizes)
     profiles = read_table(spark, folder, "profile_snapshots").select("user_id", "snapshot_ts", "region")
+    # Sessions of a user lie more than the gap apart, so even the busiest user has few.
     with_region = as_of(out, profiles, ["user_id"], F.col("session_start_ms") * 1000, F.unix_micros("snapshot_ts"),
-                        ["region"], "session_no")
+                        ["region"], "session_no", sizes=sizes)
     return with_region.select(
         "user_id", F.timestamp_millis("session_start_ms").alias("session_start"),
         F.timestamp_millis("session_last_ms").alias("session_end"), "events", "views", "pays", "paid_amount",
