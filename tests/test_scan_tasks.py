@@ -41,6 +41,14 @@ def test_no_task_gets_much_more_than_its_share(spark, monkeypatch):
     assert len(found) == 4000 and set(found) == expected
 
 
+def test_rows_and_summaries_share_one_shuffle(spark):
+    df = spark.createDataFrame([("a", 1), ("a", 2), (None, 3), (None, 4), ("\0", 5)], "user string, at long")
+    staged, order = scan.prepare(df, ["user"], ["at"])
+    found = scan.neighbours(staged, order, [], before=1).select("user", "at", F.size("_prev"))
+    assert sorted(map(tuple, found.collect()), key=lambda r: r[1]) == [("a", 1, 0), ("a", 2, 1), (None, 3, 0), (None, 4, 1), ("\0", 5, 0)]
+    assert "ReusedExchange" in found._jdf.queryExecution().executedPlan().toString()
+
+
 def _few_rows_a_user(spark, monkeypatch):
     monkeypatch.setattr(scan, "TASK_ROWS", 200)
     return spark.range(4000).selectExpr("concat('u', id % 500) AS user", "id * 37 % 4000 AS at", "id AS seq")
